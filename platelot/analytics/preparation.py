@@ -10,7 +10,7 @@ from platelot.functions.categories import critical_indicator, score_category
 from platelot.functions.dates import building_age
 from platelot.functions.text import trimmed_lower, trimmed_upper
 from platelot.operators.ordered import number_rows
-from platelot.operators.rows import ascending, first_per_key
+from platelot.operators.rows import ascending, first_per_key, one_of_each
 from platelot.operators.skew import balanced_join
 from platelot.schemas import ANALYSIS, INSPECTIONS
 
@@ -168,8 +168,10 @@ def analysis_data(
     since: date = FIRST_DAY,
 ) -> DataFrame:
     """The table behind every report, straight from the landed tables."""
-    cleaned_lots = clean_lots(lots.distinct(), as_of_year)
-    return attach_buildings(clean_at_grain(inspections, grain), cleaned_lots, since, inspections)
+    usable = inspections.where(is_complete() & in_period(since))
+    by_visit = Grain(grain) is Grain.VISIT
+    cleaned = clean_visits(usable) if by_visit else clean_inspections(one_of_each(usable))
+    return attach_buildings(cleaned, clean_lots(lots.distinct(), as_of_year), since, inspections)
 
 
 def assessed_inspections(

@@ -2,9 +2,9 @@
 
 Left to itself ``from_json`` has three habits that a feed cannot afford:
 
-* It stops after the first value and ignores the rest. So the text is parsed as the first element
-  of an array whose second element is a seal, the text's own hash. The seal is found in second
-  place only if the text was exactly one value.
+* It ignores whatever follows the first value, and carries on after some syntax errors. So the text
+  is parsed as an array element between two seals, and any error counts. A seal is the text's own
+  hash, so both are found in their places only if the text was exactly one value.
 * It passes bare fractions through a double, which changes their digits. So they are parsed as
   marked strings and unmarked afterwards.
 * It returns a string and the text of any other value alike. Where the difference matters, the
@@ -19,17 +19,25 @@ from pyspark.sql import types as T
 
 from platelot.schemas import TEXT, schema_of
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+Transform = Callable[[Column], Column]
+
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damage",
+}
 _SEAL_FIELD = "_seal"
 _NUMBER_MARK = "~bare-number-5f1c9e~"
 
 # The quantifiers are possessive, which keeps matching linear and off the stack in long texts.
 _STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
-_UP_TO_NEXT_FRACTION = rf'(?:"{_STRING_BODY}"|[^"\d-]++|-?\d++(?![.eE]))*+'
+_NAME_OR_STRING = rf'("{_STRING_BODY}"\s*+:)|("){_STRING_BODY}(")'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_UP_TO_NEXT_FRACTION = rf'(?:"{_STRING_BODY}"|[^"\d-]++|-?\d++(?![.eE]))*+'
 _BARE_FRACTION = rf"\G({_UP_TO_NEXT_FRACTION})({_NUMBER})(?=\s*+[,}}\]])"
 _MARKED_FRACTION = rf'"{_NUMBER_MARK}({_NUMBER})"|\A{_NUMBER_MARK}'
-_NAME_OR_STRING = rf'("{_STRING_BODY}"\s*+:)|("){_STRING_BODY}(")'
+# A double as Java prints it, an infinite one, or a nested value.
+_MAY_HOLD_DOUBLE = r'\A(?:-?\d{1,7}\.(?:0|\d*[1-9])(?:E-?\d+)?\z|"-?Infinity|[\[{])'
 
 
 def utf8_text(payload: Column) -> Column:
@@ -39,25 +47,29 @@ def utf8_text(payload: Column) -> Column:
 
 def is_json(text: Column) -> Column:
     """Whether the text is exactly one strict JSON value. False for null."""
-    parsed = F.from_json(_sealed(text, "", ""), T.ArrayType(TEXT), _STRICT)
-    return F.get(parsed, 1).eqNullSafe(_seal(text))
+    return _parse(text, TEXT, "%s", lambda seal: seal, lambda _: F.lit(True)).isNotNull()
 
 
 def object_fields(text: Column, names: Sequence[str]) -> Column:
-    """The named top-level fields as a struct of text, or null unless the text is one object.
+    """The named top-level fields as an array of text, or null unless the text is one object.
 
     Names are case-sensitive and the last of a repeated name counts. A missing field and a JSON
     null give null, and any other value that is not a string gives its JSON text.
     """
-    record = schema_of(**dict.fromkeys([*names, _SEAL_FIELD], TEXT))
-    sealed = _mark_fractions(_sealed(text, f'{{"{_SEAL_FIELD}":', "}"))
+    record_type = schema_of(**dict.fromkeys([*names, _SEAL_FIELD], TEXT))
 
-    def unseal(pair: Column) -> Column:
-        value = F.get(pair, 0)
-        intact = (F.get(pair, 1)[_SEAL_FIELD] == _seal(text)) & value.isNotNull()
-        return F.when(intact, F.struct(*(_unmark(value[name]).alias(name) for name in names)))
+    def values(record: Column) -> Column:
+        return F.when(record.isNotNull(), F.array(*(record[name] for name in names)))
 
-    return _using(F.from_json(sealed, T.ArrayType(record), _STRICT), unseal)
+    def with_exact_digits(found: Column) -> Column:
+        # Marking costs as much as parsing, so it is kept for the few records that need it.
+        marked = _using(F.from_json(_mark_fractions(text), record_type), values)
+        doubtful = F.exists(found, lambda value: value.rlike(_MAY_HOLD_DOUBLE))
+        return F.when(doubtful, F.transform(marked, _unmark)).otherwise(found)
+
+    seal_json = f'{{"{_SEAL_FIELD}":%s}}'
+    found = _parse(text, record_type, seal_json, lambda seal: seal[_SEAL_FIELD], values)
+    return _using(found, with_exact_digits)
 
 
 def array_objects(text: Column) -> Column:
@@ -65,20 +77,21 @@ def array_objects(text: Column) -> Column:
 
     An element that is an object gives its JSON text, and any other element gives null.
     """
-    # Only a string that starts with a brace, perhaps an escaped one, could pass for an object.
-    ambiguous = text.contains('"{') | text.contains('"\\u007')
+    texts = T.ArrayType(TEXT)
 
     def keep_object(element: Column, shape: Column) -> Column:
         return F.when(shape.startswith("{"), _unmark(element))
 
-    def unseal(pair: Column) -> Column:
-        elements = F.get(pair, 0)
-        shapes = F.when(ambiguous, F.from_json(_empty_strings(text), T.ArrayType(TEXT)))
-        objects = F.zip_with(elements, shapes.otherwise(elements), keep_object)
-        return F.when(F.get(F.get(pair, 1), 0) == _seal(text), objects)
+    def objects(elements: Column) -> Column:
+        # Only a string that starts with a brace, perhaps an escaped one, could pass for an object.
+        ambiguous = text.contains('"{') | text.contains('"\\u007')
+        shapes = F.when(ambiguous, F.from_json(_empty_strings(text), texts)).otherwise(elements)
+        return F.zip_with(elements, shapes, keep_object)
+
+    def parse(marked: Column) -> Column:
+        return _parse(marked, texts, "[%s]", lambda seal: F.get(seal, 0), objects)
 
-    sealed = _mark_fractions(_sealed(text, "[", "]"))
-    return _using(F.from_json(sealed, T.ArrayType(T.ArrayType(TEXT)), _STRICT), unseal)
+    return _using(_mark_fractions(text), parse)
 
 
 def field_types(text: Column) -> Column:
@@ -114,12 +127,25 @@ def encode_record(*columns: Column | str) -> Column:
     return F.encode(F.to_json(F.struct(*columns)), "UTF-8")
 
 
-def _seal(text: Column) -> Column:
-    return F.xxhash64(text).cast("string")
+def _parse(
+    text: Column, kind: T.DataType, seal_json: str, open_seal: Transform, then: Transform
+) -> Column:
+    """``then`` of the text's value if it is exactly one value of type ``kind``, else null.
+
+    ``seal_json`` dresses a seal as a value of that type, and ``open_seal`` takes it out again.
+    """
+    seal = F.xxhash64(text).cast("string")
+    before, after = seal_json.split("%s")
+    dressed = F.concat(F.lit(before), seal, F.lit(after))
+    envelope = F.concat(F.lit('{"sealed":['), dressed, F.lit(","), text, F.lit(","), dressed)
+    envelope_type = schema_of(sealed=T.ArrayType(kind), damage=TEXT)
 
+    def unseal(parsed: Column) -> Column:
+        first, value, last = (F.get(parsed["sealed"], place) for place in range(3))
+        intact = parsed["damage"].isNull() & (open_seal(first) == seal) & (open_seal(last) == seal)
+        return F.when(intact, then(value))
 
-def _sealed(text: Column, opening: str, closing: str) -> Column:
-    return F.concat(F.lit("["), text, F.lit("," + opening), _seal(text), F.lit(closing + "]"))
+    return _using(F.from_json(F.concat(envelope, F.lit("]}")), envelope_type, _STRICT), unseal)
 
 
 def _mark_fractions(text: Column) -> Column:
@@ -135,6 +161,6 @@ def _empty_strings(text: Column) -> Column:
     return F.regexp_replace(text, _NAME_OR_STRING, "$1$2$3")
 
 
-def _using(value: Column, body: Callable[[Column], Column]) -> Column:
+def _using(value: Column, body: Transform) -> Column:
     """``body(value)`` with ``value`` evaluated once, however often ``body`` mentions it."""
     return F.get(F.transform(F.array(value), body), 0)

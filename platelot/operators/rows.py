@@ -52,6 +52,19 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFra
     return top_per_key(rows, keys, order, 1, "_place").drop("_place")
 
 
+def one_of_each(rows: DataFrame) -> DataFrame:
+    """``rows.distinct()`` for a plan that goes on to read only some of the columns.
+
+    ``distinct`` has to shuffle every column, however long. Here rows are compared by a 128-bit
+    digest, so Spark shuffles just the columns that are read later. Among a trillion rows, the
+    chance that any two different ones share a digest is about 1 in 10**15.
+    """
+    # Spark's hash skips nulls, so their places are hashed too.
+    content = [*rows.columns, *map(F.isnull, rows.columns)]
+    digest = {f"_digest_{half}": F.xxhash64(F.lit(half), *content) for half in (1, 2)}
+    return first_per_key(rows.withColumns(digest), list(digest), [F.lit(0)]).drop(*digest)
+
+
 def unseen_rows(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """The distinct ``incoming`` rows that a much larger ``stored`` table does not hold.
 

@@ -1,40 +1,65 @@
 """Every stage in order, from the fetched pages of both feeds to the findings."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import SparkSession
 
 from platelot.analytics.preparation import Grain
-from platelot.plans.analysis import exports_folder, run_analysis
+from platelot.plans.analysis import AnalysisRun, exports_folder, run_analysis
 from platelot.plans.insights import Insights, run_insights
-from platelot.plans.load import landed_table, load_feed
-from platelot.plans.prepare import distinct_tables, prepare
-from platelot.schemas import FEEDS
+from platelot.plans.load import FeedLoader
+from platelot.plans.prepare import Preparation, distinct_tables, prepare
+from platelot.schemas import FEEDS, Feed
 from platelot.session import map_concurrently
+from platelot.sources.topics import Topic
 
 STAGES = ("load", "prepare", "analyse", "insights")
 
 
-def feeds_to_findings(
-    spark: SparkSession,
-    inspection_pages: str,
-    lot_pages: str,
-    folder: str,
-    as_of_year: int | None = None,
-    grain: Grain = Grain.VIOLATION,
-    start_at: str = STAGES[0],
-) -> Insights:
-    """Run the stages from ``start_at`` on. Each reads only what the one before it stored."""
-    if start_at not in STAGES:
-        raise ValueError(f"start_at must be one of {', '.join(STAGES)}")
-    due = STAGES[STAGES.index(start_at) :]
-    landed, prepared, analysed = f"{folder}/landed", f"{folder}/prepared", f"{folder}/analysis"
-
-    if "load" in due:
-        pages = dict(zip(FEEDS, (inspection_pages, lot_pages)))
-        map_concurrently(spark, lambda feed: load_feed(spark, pages[feed], feed, landed), FEEDS)
-    if "prepare" in due:
-        inspections, lots = (landed_table(spark, feed, landed).rows() for feed in FEEDS)
-        prepare(inspections, lots, prepared)
-    if "analyse" in due:
-        inspections, lots = (table.read() for table in distinct_tables(spark, prepared))
-        run_analysis(inspections, lots, analysed, as_of_year, grain, deduplicated=True)
-    return run_insights(spark, exports_folder(analysed), f"{folder}/insights")
+@dataclass(frozen=True)
+class Workspace:
+    """A folder for the outputs of all stages. Each stage reads only what the one before stored."""
+
+    spark: SparkSession
+    folder: str
+
+    def loader(self, feed: Feed, topic: Topic | None = None) -> FeedLoader:
+        """The producer and consumer that land a feed here."""
+        return FeedLoader(self.spark, feed, f"{self.folder}/landed/{feed.name}", topic)
+
+    def prepare(self) -> Preparation:
+        """Store the landed tables without copies, and their join."""
+        inspections, lots = (self.loader(feed).table.rows() for feed in FEEDS)
+        return prepare(inspections, lots, f"{self.folder}/prepared")
+
+    def analyse(self, as_of_year: int | None = None, grain: Grain = Grain.VIOLATION) -> AnalysisRun:
+        """Store the cleaned tables and the analysis table, and export the reports."""
+        prepared = [table.read() for table in distinct_tables(self.spark, f"{self.folder}/prepared")]
+        folder = f"{self.folder}/analysis"
+        return run_analysis(*prepared, folder, as_of_year, grain, deduplicated=True)
+
+    def insights(self) -> Insights:
+        """Store the chart data and the findings."""
+        exports = exports_folder(f"{self.folder}/analysis")
+        return run_insights(self.spark, exports, f"{self.folder}/insights")
+
+    def feeds_to_findings(
+        self,
+        inspection_pages: str,
+        lot_pages: str,
+        as_of_year: int | None = None,
+        grain: Grain = Grain.VIOLATION,
+        start_at: str = STAGES[0],
+    ) -> Insights:
+        """Run the stages from ``start_at`` on, given the folders of fetched pages."""
+        if start_at not in STAGES:
+            raise ValueError(f"start_at must be one of {', '.join(STAGES)}")
+        due = STAGES[STAGES.index(start_at) :]
+        if "load" in due:
+            pages = dict(zip(FEEDS, (inspection_pages, lot_pages)))
+            map_concurrently(self.spark, lambda feed: self.loader(feed).load(pages[feed]), FEEDS)
+        if "prepare" in due:
+            self.prepare()
+        if "analyse" in due:
+            self.analyse(as_of_year, grain)
+        return self.insights()

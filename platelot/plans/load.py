@@ -1,7 +1,7 @@
 """Loading a feed: fetched pages to topic to typed table."""
 
 import logging
-from dataclasses import dataclass
+from collections import Counter
 
 from pyspark.sql import SparkSession
 
@@ -14,39 +14,35 @@ from platelot.streaming.producer import publish_pages
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class Load:
-    """The landed table, and how many records this run sent, landed and quarantined."""
+class FeedLoader:
+    """The producer and the consumer of one feed. Without a ``topic``, a folder serves as one.
 
-    table: LandedTable
-    sent: int
-    landed: int
-    quarantined: int
-
-
-def landed_table(spark: SparkSession, feed: Feed, folder: str) -> LandedTable:
-    """The table that ``load_feed`` fills in ``folder``."""
-    return LandedTable(spark, f"{folder}/{feed.name}/table", feed)
-
-
-def load_feed(
-    spark: SparkSession,
-    pages_path: str,
-    feed: Feed,
-    folder: str,
-    topic: Topic | None = None,
-    batch_size: int | None = None,
-) -> Load:
-    """Publish the pages that are new since the last run, then consume them into the feed's table.
-
-    Both halves keep their own position, so a run that stopped anywhere can simply be repeated.
-    Without a ``topic``, a folder serves as one.
+    Each keeps its own position in ``folder``. So they can run side by side or one after the other,
+    and a run that stopped anywhere can simply be repeated.
     """
-    topic = topic or FolderTopic(f"{folder}/{feed.name}/topic")
-    table = landed_table(spark, feed, folder)
-    with stage(f"publish {feed.name}"):
-        counts = publish_pages(spark, pages_path, feed, topic, f"{folder}/{feed.name}/producer")
-    with stage(f"ingest {feed.name}"):
-        counts.update(consume(topic, table, batch_size))
-    log.info("loaded %s: %s", feed.name, dict(counts))
-    return Load(table, counts["sent"], counts["accepted"], counts["quarantined"])
+
+    def __init__(self, spark: SparkSession, feed: Feed, folder: str, topic: Topic | None = None):
+        self.spark = spark
+        self.feed = feed
+        self.topic = topic or FolderTopic(f"{folder}/topic")
+        self.table = LandedTable(spark, f"{folder}/table", feed)
+        self._producer_checkpoint = f"{folder}/producer"
+
+    def publish(self, pages_path: str, drain: bool = True) -> Counter:
+        """Send the records of the pages that are new since the last run."""
+        with stage(f"publish {self.feed.name}"):
+            return publish_pages(
+                self.spark, pages_path, self.feed, self.topic, self._producer_checkpoint, drain
+            )
+
+    def ingest(self, batch_size: int | None = None, drain: bool = True) -> Counter:
+        """Land the messages that are new since the last run."""
+        with stage(f"ingest {self.feed.name}"):
+            return consume(self.topic, self.table, batch_size, drain=drain)
+
+    def load(self, pages_path: str, batch_size: int | None = None) -> Counter:
+        """Publish, then ingest. Counts the records ``sent``, ``accepted`` and ``quarantined``."""
+        counts = self.publish(pages_path)
+        counts.update(self.ingest(batch_size))
+        log.info("loaded %s: %s", self.feed.name, dict(counts))
+        return counts

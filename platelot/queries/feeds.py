@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from platelot.operators.rows import stack_named
 from platelot.operators.skew import spread_if_small
-from platelot.plans.load import load_feed
+from platelot.plans.load import FeedLoader
 from platelot.queries.snapshot import Snapshot
 from platelot.schemas import FEEDS, INSPECTION_FEED, LOT_FEED, Feed
 from platelot.session import map_concurrently
@@ -138,5 +138,6 @@ def _ingest(source: Snapshot, feed: Feed) -> LandedTable:
 
 
 def _load(source: Snapshot, feed: Feed) -> DataFrame:
-    folder = scratch_folder(source.spark, "load")
-    return load_feed(source.spark, source.pages_path(feed), feed, folder).table.rows()
+    loader = FeedLoader(source.spark, feed, scratch_folder(source.spark, "load"))
+    loader.load(source.pages_path(feed))
+    return loader.table.rows()

@@ -135,8 +135,8 @@ def run_insights(spark: SparkSession, data_dir: str) -> DataFrame:
 def feeds_to_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every stage, from the fetched pages of both feeds to the findings."""
     pages = map(Snapshot(spark, data_dir).pages_path, FEEDS)
-    folder = scratch_folder(spark, "all-stages")
-    return end_to_end.feeds_to_findings(spark, *pages, folder, AS_OF_YEAR).findings
+    workspace = end_to_end.Workspace(spark, scratch_folder(spark, "workspace"))
+    return workspace.feeds_to_findings(*pages, AS_OF_YEAR).findings
 
 
 def _analyse(spark: SparkSession, data_dir: str, grain: Grain) -> analysis.Exports:

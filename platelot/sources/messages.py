@@ -31,13 +31,16 @@ def decode(
     read in the same parse but never reject a message.
     """
     kinds = {field.name: field.dataType for field in feed.schema} | dict(extra_fields or {})
-    text = utf8_text(F.col("msg_value"))
-    raw = F.col("_fields")
+    text, fields = F.col("_text"), F.col("_fields")
+    raw = {name: fields[position] for position, name in enumerate(kinds)}
     typed = F.struct(*(convert(raw[name], kind).alias(name) for name, kind in kinds.items()))
     # Spark pushes a filter through a projection by repeating its expressions, which would parse
     # each message again for every field tested. It does not push one through a generator.
-    parsed = messages.withColumn("_fields", F.explode(F.array(object_fields(text, list(kinds)))))
-    converted = parsed.select("*", F.inline(F.array(typed)))
+    converted = (
+        messages.withColumn("_text", utf8_text(F.col("msg_value")))
+        .withColumn("_fields", F.explode(F.array(object_fields(text, list(kinds)))))
+        .select("*", F.inline(F.array(typed)))
+    )
 
     failures = [
         F.when(raw[field.name].isNotNull() & F.col(field.name).isNull(), field.name)
@@ -46,8 +49,9 @@ def decode(
     ]
     bad_field = F.coalesce(*failures, F.lit(None).cast(TEXT))
     no_object = F.when(is_json(text), NOT_OBJECT).otherwise(INVALID_JSON)
-    reason = F.when(raw.isNull(), no_object).when(bad_field.isNotNull(), BAD_FIELD)
-    return converted.withColumns({"reason": reason, "bad_field": bad_field}).drop("_fields")
+    reason = F.when(fields.isNull(), no_object).when(bad_field.isNotNull(), BAD_FIELD)
+    judged = converted.withColumns({"reason": reason, "bad_field": bad_field})
+    return judged.drop("_text", "_fields")
 
 
 def is_accepted() -> Column:
@@ -88,9 +92,9 @@ def encode(rows: DataFrame, feed: Feed) -> DataFrame:
 
 def field_census(messages: DataFrame, feed: Feed) -> DataFrame:
     """Count the top-level fields and JSON types that messages carry, to show schema drift."""
-    fields = field_types(utf8_text(F.col("msg_value")))
     return (
-        messages.select("msg_offset", F.inline(fields))
+        messages.withColumn("text", utf8_text(F.col("msg_value")))
+        .select("msg_offset", F.inline(field_types(F.col("text"))))
         .groupBy("field_name", "json_type")
         .agg(F.count("*").alias("num_messages"), F.min("msg_offset").alias("first_offset"))
         .withColumn("is_column", F.col("field_name").isin(feed.schema.names))
