@@ -16,7 +16,7 @@ from platelot.analytics.preparation import (
 from platelot.analytics.reports import GRADES
 from platelot.functions.categories import UNKNOWN_SCORE
 from platelot.functions.measures import restaurant_count
-from platelot.operators.rows import union_all
+from platelot.operators.rows import one_of_each, union_all
 from platelot.operators.skew import balanced_join
 from platelot.schemas import DOUBLE, TEXT, schema_of
 from platelot.sources.scratch import small_frame
@@ -62,7 +62,7 @@ def table_summary(inspections: DataFrame, lots: DataFrame) -> DataFrame:
 
 def _inspections_per_lot(inspections: DataFrame) -> DataFrame:
     return (
-        inspections.distinct()
+        one_of_each(inspections)
         .groupBy("bbl")
         .agg(
             F.count("*").alias("rows"),
@@ -80,7 +80,7 @@ def join_success(joined: DataFrame, value: str = "assesstot") -> DataFrame:
 def join_coverage(inspections: DataFrame, lots: DataFrame) -> DataFrame:
     """For each borough, the distinct inspection rows that find an assessed lot, and why not."""
     known_lots = lots.groupBy("bbl").agg((F.count("assesstot") > 0).alias("assessed"))
-    rows = inspections.distinct()
+    rows = one_of_each(inspections)
     outcome = (
         F.when(F.col("bbl").isNull(), "no_bbl")
         .when(F.col("assessed").isNull(), "no_lot")

@@ -61,15 +61,12 @@ def balanced_join(
 ) -> DataFrame:
     """``left.join(right, keys, how)`` without any task receiving the whole of a hot key.
 
-    A right side within Spark's broadcast threshold needs no shuffle and so no care. Otherwise
-    each hot key, null included, is cut into a grid: its left rows are dealt over the grid's lines
-    and copied along them, its right rows likewise over the columns, so that every pair meets in
-    exactly one cell. Other keys are not copied. Adaptive execution alone would not do: it splits
-    neither a side that was just aggregated nor the right side of a left join, and is off in
-    stateful streams.
-
-    Hot keys are counted in ``left``, which evaluates it once more, or in ``left_keys``, any
-    cheaper frame with about the same keys. A stream needs the latter. It affects only speed.
+    A right side within Spark's broadcast threshold needs no shuffle and so no care. Beyond it, hot
+    keys are counted and joined on a grid. Adaptive execution alone would not do: it splits neither
+    a side that was just aggregated nor the right side of a left join.
+
+    Counting evaluates both sides once more. ``left_keys`` can stand in for the left one: any
+    cheaper frame with about the same keys. A stream needs it. It affects only speed.
     """
     keys = list(keys)
     if how not in ("inner", "left", "left_semi", "left_anti"):
@@ -79,22 +76,41 @@ def balanced_join(
 
     for key in keys:
         right = right.where(F.col(key).isNotNull())
-    sizes = hot_keys(left if left_keys is None else left_keys, keys)
-    sizes = sizes.select("hot_key", F.col("hot_rows").alias("left"), F.lit(0).alias("right"))
-    if how in ("inner", "left"):
-        sizes = sizes.union(hot_keys(right, keys).select("hot_key", F.lit(0), "hot_rows"))
-    else:
+    only_tests = how in ("left_semi", "left_anti")
+    if only_tests:
         right = right.select(*keys).distinct()
+    left_keys = left if left_keys is None else left_keys
+    grid = materialize(plan_grid(left_keys, right.limit(0) if only_tests else right, keys))
+    return left.join(right, keys, how) if grid.isEmpty() else grid_join(left, right, keys, grid, how)
+
+
+def plan_grid(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Into how many pieces to split each side of each hot key, null included.
+
+    It has at most ``MAX_HOT_KEYS`` rows for either side.
+    """
     spark = left.sparkSession
-    grid = materialize(
-        sizes.groupBy("hot_key").agg(
-            _pieces(spark, F.max("left")).alias("_lines"),
-            _pieces(spark, F.max("right")).alias("_columns"),
+    on_left = hot_keys(left, keys).withColumnRenamed("hot_rows", "left_rows")
+    on_right = hot_keys(right, keys).withColumnRenamed("hot_rows", "right_rows")
+    return (
+        on_left.unionByName(on_right, allowMissingColumns=True)
+        .groupBy("hot_key")
+        .agg(
+            _pieces(spark, F.max("left_rows")).alias("_lines"),
+            _pieces(spark, F.max("right_rows")).alias("_columns"),
         )
     )
-    if grid.isEmpty():
-        return left.join(right, keys, how)
 
+
+def grid_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], grid: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """Join batches or streams, spreading the keys of a stored ``plan_grid`` over many tasks.
+
+    A hot key's left rows are dealt over the lines of its grid and copied along them, and its right
+    rows likewise over the columns, so that every pair meets in exactly one cell. Other keys are
+    not copied.
+    """
     left = _place_in_grid(left, keys, grid, dealt="_line", copied="_column")
     right = _place_in_grid(right, keys, grid, dealt="_column", copied="_line")
     right = right.drop("_lines", "_columns").withColumn("_matched", F.lit(True))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from platelot.analytics.preparation import analysis_data, has_lot_number, in_period, is_complete
 from platelot.analytics.reports import monthly_trends
 from platelot.functions.dates import month_label
-from platelot.operators.rows import first_per_key, unseen_rows
+from platelot.operators.rows import first_per_key, union_all, unseen_rows
 from platelot.operators.skew import balanced_join, spread_if_small
 from platelot.schemas import (
     ANALYSIS,
@@ -27,6 +27,7 @@ from platelot.schemas import (
     Feed,
     schema_of,
 )
+from platelot.sources.folders import VersionedFolder
 from platelot.sources.messages import (
     accepted_rows,
     decode,
@@ -34,12 +35,14 @@ from platelot.sources.messages import (
     rejected_messages,
 )
 from platelot.sources.scratch import materialize
-from platelot.sources.tables import PartitionedTable, Table
+from platelot.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
 KEPT, REPLACED, INSERTED = "kept", "replaced", "inserted"
 
+_MONTH = ["inspection_year", "inspection_month"]
+
 
 def take_in(messages: DataFrame, feed: Feed, quarantine: Table) -> DataFrame:
     """Decode messages once, add new rejects to ``quarantine``, and return the accepted rows."""
@@ -104,56 +107,65 @@ class MonthlyAnalysis:
     """The analysis table by month and its monthly report, refreshed only where rows are gained.
 
     ``inspections`` and ``lots`` are the landed tables that it is built from. They are not copied:
-    only the rows that came later are kept beside them.
+    only the rows that came later are kept. A refresh stores those rows, their analysis rows and
+    the new report as one version, so the three always agree.
     """
 
     def __init__(
         self, inspections: DataFrame, lots: DataFrame, folder: str, as_of_year: int | None = None
     ):
-        spark = inspections.sparkSession
+        self.spark = inspections.sparkSession
         self.inspections, self.lots, self.as_of_year = inspections, lots, as_of_year
-        self._month = month_label("inspection_year", "inspection_month")
-        self.analysis = PartitionedTable(spark, f"{folder}/analysis_data", ANALYSIS, self._month)
-        self.report = Table(spark, f"{folder}/monthly_trends", MONTHLY_REPORT)
-        self.arrivals = Table(spark, f"{folder}/arrivals", INSPECTIONS)
-        self.quarantine = Table(spark, f"{folder}/quarantine", QUARANTINE)
+        self.versions = VersionedFolder(self.spark, folder)
+
+    def analysis(self) -> DataFrame:
+        """The stored analysis table. A filter on year and month reads only those months."""
+        return union_all(map(self._analysis_in, self.versions.required()))
 
-    def build(self) -> DataFrame:
-        """Store every month of the analysis table, and store and return the report."""
-        analysis = self.analysis.replace(self._analyse(self._known_rows()))
-        return self.report.replace(monthly_trends(analysis))
+    def report(self) -> DataFrame:
+        """The stored monthly report."""
+        newest = self.versions.required()[-1]
+        return self.spark.read.schema(MONTHLY_REPORT).parquet(f"{newest}/monthly_trends")
+
+    def build(self) -> None:
+        """Start over from the landed tables alone, storing every month and the report."""
+        with self.versions.next_version() as version:
+            analysis = self._store_analysis(self.inspections, version)
+            monthly_trends(analysis).write.parquet(f"{version}/monthly_trends")
 
     def refresh(self, messages: DataFrame) -> DataFrame:
         """Take in inspection messages, and return the report with each month's ``rows_added``."""
-        known, before = self._known_rows(), self.report.read()
-        incoming = take_in(messages, INSPECTION_FEED, self.quarantine).drop("msg_offset")
-        gained = materialize(unseen_rows(incoming.where(is_complete() & in_period()), known))
-
-        # The calendar bounds this list.
-        month_start = F.trunc("inspection_date", "month")
-        starts = gained.agg(F.collect_set(F.unix_date(month_start))).first()[0]
-        log.info("%d months gain rows", len(starts))
-        after = before
-        if starts:
-            earliest = F.date_from_unix_date(F.lit(min(starts)))
-            touched = (F.col("inspection_date") >= earliest) & F.unix_date(month_start).isin(starts)
-            rebuilt = self._analyse(known.where(touched).unionByName(gained))
-            months = monthly_trends(self.analysis.replace_partitions(rebuilt))
-            first_day = F.make_date("inspection_year", "inspection_month", F.lit(1))
-            others = before.where(~F.unix_date(first_day).isin(starts))
-            after = self.report.replace(others.unionByName(months))
-            # Rows count as known only now, so a run that stopped earlier is redone in full.
-            self.arrivals.append(gained)
-
-        month = ["inspection_year", "inspection_month"]
-        sizes = before.select(*month, F.col("num_inspections").alias("rows_before"))
-        added = F.col("num_inspections") - F.coalesce("rows_before", F.lit(0))
-        return after.join(sizes, month, "left").select(*after.columns, added.alias("rows_added"))
-
-    def _known_rows(self) -> DataFrame:
-        if not self.arrivals.exists():
-            return self.inspections
-        return self.inspections.unionByName(self.arrivals.read())
-
-    def _analyse(self, inspections: DataFrame) -> DataFrame:
-        return analysis_data(inspections, self.lots, as_of_year=self.as_of_year)
+        before = self.report()
+        quarantine = Table(self.spark, f"{self.versions.path}/quarantine", QUARANTINE)
+        incoming = take_in(messages, INSPECTION_FEED, quarantine).drop("msg_offset")
+        gained = materialize(unseen_rows(incoming.where(is_complete() & in_period()), self._known()))
+        if not gained.isEmpty():
+            with self.versions.next_version(delta=True) as version:
+                gained.write.parquet(f"{version}/arrivals")
+                added = self._store_analysis(gained, version)
+                # The calendar bounds this list, and as literals it prunes the stored months.
+                months = added.agg(F.collect_set(month_label(*_MONTH))).first()[0]
+                log.info("months that gain rows: %s", ", ".join(sorted(months)))
+                touched = month_label(*_MONTH).isin(months)
+                revised = monthly_trends(self.analysis().where(touched).unionByName(added))
+                before.where(~touched).union(revised).write.parquet(f"{version}/monthly_trends")
+
+        sizes = before.select(*_MONTH, F.col("num_inspections").alias("rows_before"))
+        growth = F.col("num_inspections") - F.coalesce("rows_before", F.lit(0))
+        compared = self.report().join(sizes, _MONTH, "left").withColumn("rows_added", growth)
+        return compared.drop("rows_before").orderBy(*_MONTH)
+
+    def _known(self) -> DataFrame:
+        _, *refreshes = self.versions.required()
+        reader = self.spark.read.schema(INSPECTIONS)
+        return union_all([self.inspections, *(reader.parquet(f"{v}/arrivals") for v in refreshes)])
+
+    def _store_analysis(self, inspections: DataFrame, version: str) -> DataFrame:
+        rows = analysis_data(inspections, self.lots, as_of_year=self.as_of_year)
+        # Rebalancing gives a small month one file and splits a large one between tasks.
+        rows.hint("rebalance", *_MONTH).write.partitionBy(*_MONTH).parquet(f"{version}/analysis")
+        return self._analysis_in(version)
+
+    def _analysis_in(self, version: str) -> DataFrame:
+        stored = self.spark.read.schema(ANALYSIS).parquet(f"{version}/analysis")
+        return stored.select(*ANALYSIS.names)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platelot.analytics import preparation
 from platelot.analytics.preparation import Grain
+from platelot.operators.rows import one_of_each
 from platelot.schemas import INSPECTION_FEED, INSPECTIONS, LOT_FEED, LOTS, MESSAGES, RESPONSES, Feed
 from platelot.sources.messages import accepted_rows, decode
 from platelot.sources.topics import FolderTopic
@@ -64,7 +65,7 @@ class Snapshot:
 
     def cleaned_inspections(self) -> DataFrame:
         """The distinct inspection rows, cleaned."""
-        return preparation.clean_inspections(self.inspections().distinct())
+        return preparation.clean_inspections(one_of_each(self.inspections()))
 
     def cleaned_lots(self) -> DataFrame:
         """The distinct lot rows, cleaned."""

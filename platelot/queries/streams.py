@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from platelot.queries.snapshot import Snapshot
-from platelot.schemas import INSPECTION_FEED, INSPECTIONS, LOT_FEED
+from platelot.schemas import FEEDS, INSPECTION_FEED, INSPECTIONS
+from platelot.sources.messages import skim_lot_numbers
 from platelot.sources.scratch import materialize, scratch_folder
 from platelot.sources.topics import stream_parquet
 from platelot.streaming import live_tables
@@ -45,8 +46,9 @@ def stream_restaurant_anomalies(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_join_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair inspection messages with assessed lot messages, whichever comes first."""
     source = Snapshot(spark, data_dir)
-    inspections, lots = source.arriving_rows(INSPECTION_FEED), source.arriving_rows(LOT_FEED)
-    return live_tables.join_topics(inspections, lots, scratch_folder(spark, "pairs"))
+    inspections, lots = map(source.arriving_rows, FEEDS)
+    history = tuple(skim_lot_numbers(source.messages(feed)) for feed in FEEDS)
+    return live_tables.join_topics(inspections, lots, history, scratch_folder(spark, "pairs"))
 
 
 def stream_current_grades(spark: SparkSession, data_dir: str) -> DataFrame:

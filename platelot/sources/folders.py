@@ -55,6 +55,13 @@ class VersionedFolder:
                     break
         return found[::-1]
 
+    def required(self) -> list[str]:
+        """The live versions, of which there has to be one."""
+        live = self.live()
+        if not live:
+            raise FileNotFoundError(f"no table is stored at {self.path}")
+        return live
+
     def superseded(self) -> list[str]:
         """The versions older than the live ones, for a retention job to remove."""
         live = self.live()

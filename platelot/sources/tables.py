@@ -1,22 +1,20 @@
 """Parquet tables in which every change happens wholly or not at all."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from platelot.operators.rows import first_per_key, same_values, union_all
-from platelot.sources.folders import VersionedFolder, child_names
-from platelot.sources.scratch import small_frame
+from platelot.sources.folders import VersionedFolder
 
-_PARTITION = "part"
 _REMOVED = "_removed"
 _AGE = "_age"
 
 
 class _StoredRows:
-    """What all kinds of table share. Without a schema, that of the stored files is used."""
+    """What both kinds of table share. Without a schema, that of the stored files is used."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
         self.spark = spark
@@ -28,15 +26,19 @@ class _StoredRows:
         """Whether a write to the table has ever finished."""
         return bool(self.versions.live())
 
-    def _live(self) -> list[str]:
-        live = self.versions.live()
-        if not live:
-            raise FileNotFoundError(f"no table is stored at {self.path}")
-        return live
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows``, which may be derived from this table, and return them as stored."""
+        return self._write(rows, delta=False)
+
+    def _write(self, rows: DataFrame, *extra: Column, delta: bool) -> DataFrame:
+        self.schema = self.schema or rows.schema
+        with self.versions.next_version(delta) as folder:
+            rows.select(*self.schema.names, *extra).write.parquet(folder)
+        return self._scan([folder])
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.option("recursiveFileLookup", True)
-        return (reader.schema(self.schema) if self.schema else reader).parquet(*folders)
+        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
+        return reader.parquet(*folders)
 
 
 class Table(_StoredRows):
@@ -44,64 +46,12 @@ class Table(_StoredRows):
 
     def read(self) -> DataFrame:
         """The rows as they are now."""
-        return self._scan(self._live())
-
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Store ``rows``, which may be derived from this table, and return them as stored."""
-        self.schema = self.schema or rows.schema
-        with self.versions.next_version() as folder:
-            rows.select(*self.schema.names).write.parquet(folder)
-        return self._scan([folder])
+        return self._scan(self.versions.required())
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add ``rows``, creating the table if needed, and return the added rows as stored."""
-        self.schema = self.schema or rows.schema
-        with self.versions.next_version(delta=True) as folder:
-            rows.select(*self.schema.names).write.parquet(folder)
-        return self._scan([folder])
-
-
-class PartitionedTable(_StoredRows):
-    """A table whose partitions are replaced one by one, leaving the files of the others alone.
-
-    ``partition`` derives a plain non-null name, such as ``2024-03``, from the table's columns.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition: Column):
-        super().__init__(spark, path, schema)
-        self.partition = partition
-
-    def folders(self) -> dict[str, str]:
-        """The folder that now holds each partition."""
-        prefix = f"{_PARTITION}="
-        return {
-            name.removeprefix(prefix): f"{version}/{name}"
-            for version in self._live()
-            for name in child_names(self.spark, version)
-            if name.startswith(prefix)
-        }
-
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """All rows, or those of the named partitions."""
-        stored = self.folders()
-        chosen = [stored[name] for name in stored if partitions is None or name in partitions]
-        return self._scan(chosen) if chosen else small_frame(self.spark, [], self.schema)
-
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Store ``rows`` in place of the whole table, and return them as stored."""
-        return self._write(rows, delta=False)
-
-    def replace_partitions(self, rows: DataFrame) -> DataFrame:
-        """Store ``rows`` in place of the partitions they fall in, and return them as stored."""
         return self._write(rows, delta=True)
 
-    def _write(self, rows: DataFrame, delta: bool) -> DataFrame:
-        named = rows.select(*self.schema.names, self.partition.alias(_PARTITION))
-        with self.versions.next_version(delta) as folder:
-            # Rebalancing gives a small partition one file and splits a large one between tasks.
-            named.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(folder)
-        return self._scan([folder])
-
 
 class KeyedTable(_StoredRows):
     """A table with one row per key, for streams that change a few rows of many.
@@ -124,7 +74,7 @@ class KeyedTable(_StoredRows):
 
     def read(self) -> DataFrame:
         """The newest row of every key that has not been removed."""
-        base, *deltas = self._live()
+        base, *deltas = self.versions.required()
         stored = self._scan([base])
         if not deltas:
             return stored
@@ -137,11 +87,6 @@ class KeyedTable(_StoredRows):
         changed = first_per_key(changes, self.keys, [_AGE]).where(~F.col(_REMOVED))
         return untouched.unionByName(changed.select(*self.schema.names))
 
-    def replace(self, rows: DataFrame) -> None:
-        """Store ``rows``, one per key, in place of the whole table."""
-        with self.versions.next_version() as folder:
-            rows.select(*self.schema.names).write.parquet(folder)
-
     def upsert(self, changes: DataFrame, remove_if: Column | None = None) -> None:
         """Apply one change per key: store its row, or remove the key where ``remove_if`` holds.
 
@@ -151,7 +96,6 @@ class KeyedTable(_StoredRows):
         if not self.exists():
             self.replace(changes.where(~removed))
             return
-        with self.versions.next_version(delta=True) as folder:
-            changes.select(*self.schema.names, removed.alias(_REMOVED)).write.parquet(folder)
-        if len(self._live()) > self.max_deltas:
+        self._write(changes, removed.alias(_REMOVED), delta=True)
+        if len(self.versions.required()) > self.max_deltas:
             self.replace(self.read())

@@ -45,10 +45,7 @@ class LandedTable:
 
     def folder(self, part: str) -> str:
         """The current ``initial``, ``consumed`` or ``checkpoint`` folder."""
-        live = self.versions.live()
-        if not live:
-            raise FileNotFoundError(f"no table has been landed at {self.versions.path}")
-        return f"{live[-1]}/{part}"
+        return f"{self.versions.required()[-1]}/{part}"
 
     def rows(self) -> DataFrame:
         """The typed table."""

@@ -10,7 +10,7 @@ order, the batching and any restarts make no difference to the result.
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platelot.analytics.preparation import (
@@ -24,6 +24,7 @@ from platelot.functions.dates import recent_mondays, utc_day
 from platelot.functions.measures import critical_rate
 from platelot.functions.text import fingerprint, trimmed_upper
 from platelot.operators.rows import union_all
+from platelot.operators.skew import grid_join, plan_grid
 from platelot.schemas import DATE, INSPECTIONS, LONG, TEXT, Feed, schema_of
 from platelot.sources.messages import decode, is_accepted
 from platelot.sources.scratch import small_frame
@@ -163,37 +164,26 @@ def track_analysis_table(
 def join_topics(
     inspections: DataFrame,
     lots: DataFrame,
+    lot_numbers: tuple[DataFrame, DataFrame],
     folder: str,
-    inspection_ways: int = 8,
-    lot_ways: int = 2,
     drain: bool = True,
 ) -> DataFrame:
     """Pair the inspection messages of each lot with its assessed lot messages, in any order.
 
-    Both inputs are decoded rows with ``msg_offset``. A stream's hot lots are not known in advance
-    and its state cannot be moved later, so every lot is spread over a grid of tasks: each side is
-    split its own number of ways and copied the other's. Keep both fixed for one folder.
+    Both inputs are decoded rows with ``msg_offset``. ``lot_numbers`` has a batch of ``bbl`` values
+    for each, such as those of its history, and lots that are hot there are split between tasks.
+    State cannot be moved later, so this is settled at the first start and kept in the folder.
     """
-
-    def own_way(ways: int) -> Column:
-        return F.pmod(F.hash("msg_offset"), F.lit(ways))
-
-    def every_way(ways: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(ways - 1)))
-
+    grid = Table(inspections.sparkSession, f"{folder}/hot_lots")
+    if not grid.exists():
+        grid.replace(plan_grid(*(side.where(has_lot_number()) for side in lot_numbers), ["bbl"]))
     visits = inspections.where(has_lot_number()).select(
-        F.col("msg_offset").alias("inspection_offset"),
-        *["bbl", "camis", "inspection_date", "score"],
-        own_way(inspection_ways).alias("line"),
-        every_way(lot_ways).alias("column"),
+        F.col("msg_offset").alias("inspection_offset"), "bbl", "camis", "inspection_date", "score"
     )
     buildings = lots.where(has_lot_number() & F.col("assesstot").isNotNull()).select(
-        F.col("msg_offset").alias("lot_offset"),
-        *["bbl", "assesstot", "yearbuilt"],
-        every_way(inspection_ways).alias("line"),
-        own_way(lot_ways).alias("column"),
+        F.col("msg_offset").alias("lot_offset"), "bbl", "assesstot", "yearbuilt"
     )
-    pairs = visits.join(buildings, ["bbl", "line", "column"]).drop("line", "column")
+    pairs = grid_join(visits, buildings, ["bbl"], grid.read())
     offsets = ["inspection_offset", "lot_offset"]
     return _append(pairs.select(*offsets, *pairs.drop(*offsets).columns), folder, drain)
 

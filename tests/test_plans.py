@@ -145,23 +145,27 @@ def test_upserts_give_one_result_in_any_order(spark, tmp_path):
         ]
 
 
-def test_a_refresh_rewrites_only_months_that_gain_rows_even_after_a_stop(spark, tmp_path, monkeypatch):
+def test_a_refresh_writes_only_months_that_gain_rows_even_after_a_stop(spark, tmp_path, monkeypatch):
     january, february, march = (inspection(inspection_date=date(2020, m, 9)) for m in (1, 2, 3))
     landed = frame(spark, INSPECTIONS, [january, february]), frame(spark, LOTS, [lot()])
     monthly = MonthlyAnalysis(*landed, str(tmp_path))
     monthly.build()
-    at_first = monthly.analysis.folders()
+    at_first = set(monthly.analysis().inputFiles())
     sent = messages(spark, [january, february | {"score": 30}, march, march])
 
     def stop(_):
         raise InterruptedError
 
     with monkeypatch.context() as stopping, pytest.raises(InterruptedError):
-        stopping.setattr(monthly.report, "replace", stop)
+        stopping.setattr("platelot.plans.incremental.monthly_trends", stop)
         monthly.refresh(sent)
+    assert set(monthly.analysis().inputFiles()) == at_first
+
     columns = ["inspection_month", "num_inspections", "rows_added"]
     assert tuples(monthly.refresh(sent), *columns) == [(1, 1, 0), (2, 2, 1), (3, 1, 1)]
-    refreshed = monthly.analysis.folders()
-    assert [month for month in refreshed if refreshed[month] == at_first.get(month)] == ["2020-01"]
+    refreshed = set(monthly.analysis().inputFiles())
+    written = {Path(file).parent.name for file in refreshed ^ at_first}
+    assert written == {"inspection_month=2", "inspection_month=3"}
+
     assert tuples(monthly.refresh(sent), *columns) == [(1, 1, 0), (2, 2, 0), (3, 1, 0)]
-    assert (monthly.analysis.folders(), monthly.analysis.read().count()) == (refreshed, 4)
+    assert (set(monthly.analysis().inputFiles()), monthly.analysis().count()) == (refreshed, 4)

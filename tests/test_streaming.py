@@ -11,6 +11,8 @@ import pytest
 from platelot.queries import sql
 from platelot.queries.snapshot import Snapshot
 from platelot.schemas import FEEDS, INSPECTION_FEED, INSPECTIONS, LOT_FEED, LOTS, RESPONSES
+from platelot.sources.messages import skim_lot_numbers
+from platelot.sources.tables import Table
 from platelot.sources.topics import FolderTopic, stream_parquet
 from platelot.streaming import live_tables
 from platelot.streaming.consumer import LandedTable, consume
@@ -142,6 +144,14 @@ def analysis_table(source, folder):
         return live_tables.track_analysis_table(landed.stream_rows(), lots, landed.rows(), folder)
 
 
+def joined_topics(source, folder):
+    history = tuple(skim_lot_numbers(source.messages(feed)) for feed in FEEDS)
+    with settings(source.spark, AS_IF_LARGE):
+        pairs = live_tables.join_topics(*map(source.arriving_rows, FEEDS), history, folder)
+    assert not Table(source.spark, f"{folder}/hot_lots").read().isEmpty()
+    return pairs
+
+
 def of_inspections(job):
     return lambda source, folder: job(source.arriving_rows(INSPECTION_FEED), folder)
 
@@ -154,9 +164,7 @@ LIVE_TABLES = {
     "stream_restaurant_anomalies": lambda source, folder: live_tables.track_anomalies(
         stream_parquet(source.spark, source.path("inspections"), INSPECTIONS), folder
     ),
-    "stream_join_topics": lambda source, folder: live_tables.join_topics(
-        *map(source.arriving_rows, FEEDS), folder
-    ),
+    "stream_join_topics": joined_topics,
     "ingest_progress": lambda source, folder: live_tables.track_progress(
         {feed: source.topic(feed).stream(source.spark) for feed in FEEDS}, folder
     ),
