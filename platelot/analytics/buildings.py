@@ -164,6 +164,7 @@ def building_score_correlations(analysis: DataFrame, traits: Sequence[str] = TRA
     means = cells.groupBy("trait").agg(
         *((_weighted_sum(F.col(s)) / F.sum("count")).alias(f"mean_{s}") for s in ("value", "score"))
     )
+    # There is one row of means per trait.
     ranked = cells.join(F.broadcast(means), "trait")
     for side in ("value", "score"):
         own = ranks.where(F.col("side") == side).select("trait", "number", "rank")

@@ -31,7 +31,8 @@ def value_gap_uncertainty(
     drawn from a hash of its id. So resampling needs no coordination and a rerun agrees.
     """
     original = F.col("resample") == 0
-    draws = _poisson_draw(F.xxhash64("camis", "resample", F.lit(seed)))
+    draws = sum((F.col("uniform") > bound).cast("int") for bound in _POISSON_CDF)
+    tasks = int(analysis.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def mean(end: str) -> Column:
         weighted = (F.sum(F.col("weight") * F.col(f"{end}_{part}")) for part in ("sum", "rows"))
@@ -39,7 +40,10 @@ def value_gap_uncertainty(
 
     gaps = (
         cheap_and_dear_tallies(analysis, ["camis"])
+        # The tallies are small and the work on them is not, so their tasks must not be merged.
+        .repartition(tasks, F.xxhash64("camis"))
         .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
+        .withColumn("uniform", F.xxhash64("camis", "resample", F.lit(seed)) / 2.0**64 + 0.5)
         .withColumn("weight", F.when(original, 1).otherwise(draws))
         .groupBy("resample")
         .agg((mean("low") - mean("high")).alias("gap"), F.count("*").alias("restaurants"))
@@ -53,11 +57,6 @@ def value_gap_uncertainty(
     ).where(F.col("score_gap").isNotNull())
 
 
-def _poisson_draw(random_long: Column) -> Column:
-    uniform = random_long / 2.0**64 + 0.5
-    return sum((uniform > bound).cast("int") for bound in _POISSON_CDF)
-
-
 def adjusted_effects(
     analysis: DataFrame, penalty: float = EFFECT_PENALTY, max_dense: int = MAX_DENSE_UNKNOWNS
 ) -> DataFrame:

@@ -1,12 +1,14 @@
 """Connected components by randomised contraction.
 
 The method is that of Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
-In each pass every node merges into its neighbour with the lowest hash. The graph shrinks by a
-constant factor per pass whatever its shape, so even a long chain takes a logarithmic number of
+In each pass every node merges into a leader among itself and its neighbours. The graph shrinks by
+a constant factor per pass whatever its shape, so even a long chain takes a logarithmic number of
 passes, and finished components drop out.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platelot.operators.skew import balanced_join, fits_broadcast
@@ -19,16 +21,13 @@ def label_components(rows: DataFrame, node: str, links: DataFrame, label: str) -
     ``links`` has two columns of nodes, in any order and with any repeats. The label is one of the
     component's nodes, and a node without links is its own label.
     """
-    labelled = rows.withColumn(label, F.col(node))
-    edges = _simplify(links.toDF("a", "b"))
-    seed = 0
+    edges, passes = _simplify(links.toDF("a", "b")), []
     while not edges.isEmpty():
-        leaders = materialize(_choose_leaders(edges, seed))
-        # A join that may need splitting reads its left side twice, so that side is stored.
-        settle = (lambda frame: frame) if fits_broadcast(leaders) else materialize
-        labelled = _rename(settle(labelled), label, leaders)
-        edges = _simplify(_rename(settle(_rename(edges, "a", leaders)), "b", leaders))
-        seed += 1
+        leaders = materialize(_choose_leaders(edges, len(passes)))
+        passes.append(leaders)
+        half_merged = _rename(edges, "a", leaders)
+        edges = _simplify(_rename(half_merged, "b", leaders, same_keys=edges))
+    labelled = _follow(rows.withColumn(label, F.col(node)), label, passes)
     return labelled.select(*dict.fromkeys([*rows.columns, label]))
 
 
@@ -38,12 +37,36 @@ def _simplify(edges: DataFrame) -> DataFrame:
     return materialize(ordered.distinct())
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("node")) for end in "ab"]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("_leader"))
+def _choose_leaders(edges: DataFrame, pass_no: int) -> DataFrame:
+    """Each node's ``leader``. Any neighbour is a valid one, so the choice only decides speed.
+
+    A random order merely halves a star. So the first pass takes the lowest node, which settles the
+    stars that callers build around it, and in every second pass a leaf follows its one neighbour.
+    """
+
+    def offer(end: str) -> Column:
+        draw = F.xxhash64(end, F.lit(pass_no)) if pass_no else F.lit(0)
+        return F.struct(draw.alias("draw"), F.col(end).alias("node"))
+
+    ends = [F.struct(F.col(x).alias("node"), F.col(y).alias("neighbour")) for x, y in ("ab", "ba")]
+    leader = F.least(offer("node"), F.min(offer("neighbour")))["node"]
+    if pass_no and pass_no % 2 == 0:
+        leader = F.when(F.count("*") == 1, F.min("neighbour")).otherwise(leader)
+    return edges.select(F.inline(F.array(*ends))).groupBy("node").agg(leader.alias("leader"))
+
+
+def _follow(rows: DataFrame, column: str, passes: Sequence[DataFrame]) -> DataFrame:
+    """Apply all passes to a column. Large ones are composed from the last and smallest back."""
+    if not all(map(fits_broadcast, passes[1:])):
+        passes = [materialize(_follow(passes[0], "leader", passes[1:]))]
+    for leaders in passes:
+        rows = _rename(rows, column, leaders)
+    return rows
 
 
-def _rename(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    joined = balanced_join(rows, leaders.withColumnRenamed("node", column), [column], "left")
-    return joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
+def _rename(
+    rows: DataFrame, column: str, leaders: DataFrame, same_keys: DataFrame | None = None
+) -> DataFrame:
+    names = leaders.select(F.col("node").alias(column), F.col("leader").alias("_new_name"))
+    joined = balanced_join(rows, names, [column], "left", same_keys)
+    return joined.withColumn(column, F.coalesce("_new_name", column)).drop("_new_name")

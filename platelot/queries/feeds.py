@@ -17,7 +17,7 @@ from platelot.sources.scratch import scratch_folder
 from platelot.sources.topics import FolderTopic
 from platelot.streaming import live_tables
 from platelot.streaming.consumer import LandedTable, consume
-from platelot.streaming.producer import publish_pages
+from platelot.streaming.producer import publish_pages, publish_rows
 
 # The moment at which ``ingest_restart`` stops its consumer for the first time.
 FIRST_STOP = datetime(2025, 11, 15, tzinfo=UTC)
@@ -68,6 +68,14 @@ def load_lots_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load(Snapshot(spark, data_dir), LOT_FEED)
 
 
+def backfill_lot_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send the landed lots through a new topic, and return what a new consumer lands from it."""
+    loader = FeedLoader(spark, LOT_FEED, scratch_folder(spark, "backfill"))
+    publish_rows(Snapshot(spark, data_dir).lots(), LOT_FEED, loader.topic)
+    loader.ingest()
+    return loader.table.rows()
+
+
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the messages that either consumer rejects, with the reason."""
     source = Snapshot(spark, data_dir)

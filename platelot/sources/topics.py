@@ -1,6 +1,5 @@
 """Topics of messages: on Kafka, or in a folder of Parquet files where there is no broker."""
 
-import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -29,6 +28,9 @@ class Topic(Protocol):
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         """A writer that appends a stream of messages."""
 
+    def deliver(self, messages: DataFrame) -> None:
+        """Append a batch of ready-made messages, such as an archive or repaired rejects."""
+
 
 def stream_parquet(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
@@ -38,9 +40,9 @@ def stream_parquet(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     file_system, location = hadoop_path(spark, path)
-    if not file_system.isDirectory(location):
-        # Spark streams a single file, or a folder that is yet to be made, only through a pattern.
-        path = re.sub(r"([^/])/*\Z", r"[\1]", path)
+    if file_system.isFile(location):
+        # Spark streams a single file only if it is named by a pattern.
+        path = f"{path[:-1]}[{path[-1]}]"
     # By default Spark skips a file that is over a week older than the newest it has seen.
     return reader.option("maxFileAge", "36500d").parquet(path)
 
@@ -50,7 +52,7 @@ def stream_for_parsing(
 ) -> DataFrame:
     """``stream_parquet``, with a small backlog spread over all cores by its first column."""
     rows = stream_parquet(spark, path, schema, files_per_batch)
-    waiting = estimated_bytes(spark.read.schema(schema).parquet(path)) if exists(spark, path) else 0
+    waiting = estimated_bytes(spark.read.schema(schema).parquet(path))
     return spread_if_small(rows, schema.names[0], waiting)
 
 
@@ -66,6 +68,10 @@ class FolderTopic:
         return spark.read.schema(PUBLISHED).parquet(self.path)
 
     def stream(self, spark: SparkSession, batch_size: int | None = None) -> DataFrame:
+        # A consumer may start before the producer.
+        file_system, location = hadoop_path(spark, self.path)
+        if not file_system.exists(location):
+            file_system.mkdirs(location)
         files = max(1, batch_size // self.messages_per_file) if batch_size else None
         return stream_for_parsing(spark, self.path, MESSAGES, files)
 
@@ -74,7 +80,6 @@ class FolderTopic:
         return writer.options(path=self.path, maxRecordsPerFile=self.messages_per_file)
 
     def deliver(self, messages: DataFrame) -> None:
-        """Add a batch of ready-made messages, such as an archive or repaired rejects."""
         if exists(messages.sparkSession, f"{self.path}/_spark_metadata"):
             raise ValueError(f"a stream writes {self.path}; its readers would not see other files")
         writer = messages.write.option("maxRecordsPerFile", self.messages_per_file)
@@ -95,14 +100,24 @@ class KafkaTopic:
         start = {"subscribe": self.name, "startingOffsets": "earliest"}
         return {"kafka.bootstrap.servers": self.servers, **start, **limit, **self.options}
 
+    def write_options(self) -> dict[str, str]:
+        """The options of the Kafka sink."""
+        return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
+
     def stream(self, spark: SparkSession, batch_size: int | None = None) -> DataFrame:
         reader = spark.readStream.format("kafka").options(**self.read_options(batch_size))
         return from_kafka_records(reader.load())
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
-        records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
-        options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
-        return records.writeStream.format("kafka").options(**options)
+        return to_kafka_records(messages).writeStream.format("kafka").options(**self.write_options())
+
+    def deliver(self, messages: DataFrame) -> None:
+        to_kafka_records(messages).write.format("kafka").options(**self.write_options()).save()
+
+
+def to_kafka_records(messages: DataFrame) -> DataFrame:
+    """Messages as Kafka takes them. The broker assigns offsets and times."""
+    return messages.select("msg_key", "msg_value").toDF("key", "value")
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

@@ -1,11 +1,12 @@
-"""Publishing fetched pages to a topic."""
+"""Publishing fetched pages, or the rows of a table, to a topic."""
 
 from collections import Counter
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platelot.schemas import RESPONSES, Feed
+from platelot.schemas import MESSAGES, RESPONSES, Feed
+from platelot.sources.messages import encode
 from platelot.sources.pages import page_messages, split_pages
 from platelot.sources.topics import Topic, stream_for_parsing
 from platelot.streaming.runtime import run_stream
@@ -31,3 +32,9 @@ def publish_pages(
         F.sum(F.col("num_elements") - F.col("num_records")).alias("skipped_elements"),
     )
     return run_stream(spark, topic.writer(page_messages(pages, feed)), checkpoint, drain)
+
+
+def publish_rows(rows: DataFrame, feed: Feed, topic: Topic) -> None:
+    """Fill a new topic from a typed table, so that its consumers also get the history."""
+    sent = {"msg_offset": F.monotonically_increasing_id(), "msg_time": F.current_timestamp()}
+    topic.deliver(encode(rows, feed).withColumns(sent).select(*MESSAGES.names))
