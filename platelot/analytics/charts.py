@@ -32,7 +32,10 @@ _PLOTTED = {
             "num_restaurants": "size_place",
         },
     ),
-    "temporal": ("inspection_year", dict.fromkeys(["avg_score", "critical_pct"], "inspection_year")),
+    "temporal": (
+        "inspection_year",
+        dict.fromkeys(["avg_score", "critical_pct"], "inspection_year"),
+    ),
     "property": ("property_value_range", dict.fromkeys(["avg_score", "critical_pct"], "band_no")),
     "violations": ("violation_category", {"frequency": "place"}),
 }

@@ -120,7 +120,7 @@ def scored_visits(inspections: DataFrame, since: date = FIRST_DAY) -> DataFrame:
 
 
 def clean_at_grain(inspections: DataFrame, grain: Grain, deduplicated: bool = False) -> DataFrame:
-    """Landed inspections, cleaned. Say ``deduplicated`` to save a shuffle if there are no copies."""
+    """Landed inspections, cleaned. If they hold no copies, ``deduplicated`` saves a shuffle."""
     if Grain(grain) is Grain.VISIT:
         return clean_visits(inspections)
     return clean_inspections(inspections if deduplicated else inspections.distinct())

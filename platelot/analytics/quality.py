@@ -137,9 +137,8 @@ def cleaning_funnel(
         "bad_bbl": ~has_lot_number(),
         "kept_blanked": _blanked("assesstot", cleaned_lot) | _blanked("yearbuilt", cleaned_lot),
     }
-    return union_all(
-        [_funnel("inspections", inspections, inspection_rules), _funnel("tax_lots", lots, lot_rules)]
-    )
+    of_inspections = _funnel("inspections", inspections, inspection_rules)
+    return of_inspections.unionByName(_funnel("tax_lots", lots, lot_rules))
 
 
 def _blanked(name: str, cleaned: Mapping[str, Column]) -> Column:

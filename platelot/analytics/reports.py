@@ -61,7 +61,7 @@ def core_measures() -> list[Column]:
 def cuisine_performance(
     analysis: DataFrame, min_restaurants: int = MIN_CUISINE_RESTAURANTS
 ) -> DataFrame:
-    """Scores, critical violations and grades of each cuisine with enough restaurants, worst first."""
+    """Scores, critical rate and grades of each cuisine with enough restaurants, worst first."""
     return (
         analysis.where(F.col("cuisine_description").isNotNull())
         .groupBy(F.col("cuisine_description").alias("cuisine"))

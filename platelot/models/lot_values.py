@@ -34,13 +34,10 @@ def estimate_lot_values(cleaned_lots: DataFrame) -> ValueEstimates:
     The error is measured with a model that has not seen the held-out lots. The estimates come
     from one trained on all known values, and stand beside these without replacing any.
     """
-    numbers = ["assesstot", "yearbuilt", *_SIZES]
-    lots = materialize(
-        cleaned_lots.groupBy("bbl").agg(
-            *(F.max(F.when(is_finite(F.col(n).cast("double")), F.col(n))).alias(n) for n in numbers),
-            F.max("borough").alias("borough"),
-        )
-    )
+    numbers = {name: F.col(name).cast("double") for name in ["assesstot", "yearbuilt", *_SIZES]}
+    greatest = [F.max(F.when(is_finite(x), x)).alias(name) for name, x in numbers.items()]
+    borough = F.max("borough").alias("borough")
+    lots = materialize(cleaned_lots.groupBy("bbl").agg(*greatest, borough))
     examples = _with_features(lots).withColumn("label", F.log("assesstot"))
     known = examples.where(F.col("label").isNotNull())
     held_out = F.pmod(F.xxhash64("bbl"), F.lit(HOLD_OUT_ONE_IN)) == 0

@@ -49,7 +49,8 @@ def predict_visit_risk(visits: DataFrame, cleaned_lots: DataFrame, cut: date) ->
     cuisines = examples.where(is_past).groupBy("cuisine_description")
     cuisines = cuisines.agg((excess / (F.count("*") + _CUISINE_SMOOTHING)).alias("cuisine_excess"))
     featured = balanced_join(examples, materialize(cuisines), ["cuisine_description"], "left")
-    featured = featured.withColumns({"features": _features(), "label": F.col("is_poor").cast("int")})
+    label = F.col("is_poor").cast("int")
+    featured = featured.withColumns({"features": _features(), "label": label})
     model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(featured.where(is_past))
     risk = vector_to_array("probability")[1]
     return model.transform(featured.where(~is_past)).select(*answer, risk.alias("risk"))

@@ -81,7 +81,9 @@ def balanced_join(
         right = right.select(*keys).distinct()
     left_keys = left if left_keys is None else left_keys
     grid = materialize(plan_grid(left_keys, right.limit(0) if only_tests else right, keys))
-    return left.join(right, keys, how) if grid.isEmpty() else grid_join(left, right, keys, grid, how)
+    if grid.isEmpty():
+        return left.join(right, keys, how)
+    return grid_join(left, right, keys, grid, how)
 
 
 def plan_grid(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

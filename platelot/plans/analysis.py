@@ -54,11 +54,11 @@ class Exports:
     def open(cls, spark: SparkSession, folder: str) -> "Exports":
         """The exports in ``folder``, or in its newest version. All seven have to be there."""
         folder = (VersionedFolder(spark, folder).live() or [folder])[-1]
-        missing = [
-            export.file_name
-            for export in _ALL_EXPORTS
-            if not any(n.endswith(".csv") for n in child_names(spark, f"{folder}/{export.file_name}"))
-        ]
+        missing = []
+        for export in _ALL_EXPORTS:
+            files = child_names(spark, f"{folder}/{export.file_name}")
+            if not any(name.endswith(".csv") for name in files):
+                missing.append(export.file_name)
         if missing:
             raise FileNotFoundError(f"{folder} lacks {', '.join(missing)}")
         return cls(spark, folder)

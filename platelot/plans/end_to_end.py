@@ -34,7 +34,8 @@ class Workspace:
 
     def analyse(self, as_of_year: int | None = None, grain: Grain = Grain.VIOLATION) -> AnalysisRun:
         """Store the cleaned tables and the analysis table, and export the reports."""
-        prepared = [table.read() for table in distinct_tables(self.spark, f"{self.folder}/prepared")]
+        tables = distinct_tables(self.spark, f"{self.folder}/prepared")
+        prepared = [table.read() for table in tables]
         folder = f"{self.folder}/analysis"
         return run_analysis(*prepared, folder, as_of_year, grain, deduplicated=True)
 

@@ -138,7 +138,8 @@ class MonthlyAnalysis:
         before = self.report()
         quarantine = Table(self.spark, f"{self.versions.path}/quarantine", QUARANTINE)
         incoming = take_in(messages, INSPECTION_FEED, quarantine).drop("msg_offset")
-        gained = materialize(unseen_rows(incoming.where(is_complete() & in_period()), self._known()))
+        usable = incoming.where(is_complete() & in_period())
+        gained = materialize(unseen_rows(usable, self._known()))
         if not gained.isEmpty():
             with self.versions.next_version(delta=True) as version:
                 gained.write.parquet(f"{version}/arrivals")

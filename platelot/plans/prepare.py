@@ -28,7 +28,7 @@ class Preparation:
 
 
 def deduplicate_table(table: Table) -> tuple[int, int]:
-    """Rewrite a table under its own name without exact copies. Returns its size before and after."""
+    """Rewrite a table in place without exact copies, and return its size before and after."""
     before = table.read()
     return before.count(), table.replace(before.distinct()).count()
 

@@ -156,7 +156,8 @@ def _overview(exports: analysis.Exports) -> DataFrame:
         "property": ["property_value_range", "total_inspections", "avg_score", "critical_rate"],
         "violations": ["violation_category", "frequency", no_score, "is_critical_rate"],
     }
-    loaded = exports.reports()
-    return stack_named(
-        "report", {name: loaded[name].select("row_no", *columns[name]).toDF(*common) for name in loaded}
-    )
+    listed = {
+        name: report.select("row_no", *columns[name]).toDF(*common)
+        for name, report in exports.reports().items()
+    }
+    return stack_named("report", listed)

@@ -1,4 +1,6 @@
-WITH keyed AS (SELECT [camis, restaurant_name, borough, cuisine_description] AS key, * FROM analysis)
+WITH keyed AS (
+    SELECT [camis, restaurant_name, borough, cuisine_description] AS key, * FROM analysis
+)
 SELECT key[1] AS camis, key[2] AS restaurant_name, key[3] AS borough, key[4] AS cuisine_description,
        n AS num_inspections, mean AS avg_score, deviation AS score_std_dev, spread AS score_range,
        critical AS critical_rate, first_day AS first_inspection, last_day AS last_inspection,

@@ -109,7 +109,8 @@ class KafkaTopic:
         return from_kafka_records(reader.load())
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
-        return to_kafka_records(messages).writeStream.format("kafka").options(**self.write_options())
+        records = to_kafka_records(messages)
+        return records.writeStream.format("kafka").options(**self.write_options())
 
     def deliver(self, messages: DataFrame) -> None:
         to_kafka_records(messages).write.format("kafka").options(**self.write_options()).save()

@@ -119,7 +119,7 @@ def assert_matches_sql(result: DataFrame, statement: str, folder: str, ordered:
 
 
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence], ordered=False):
-    """Check that two sets of rows are equal, repeats included, up to rounding in the last digits."""
+    """Check that rows are equal, repeats included, up to rounding in the last digits."""
     actual, expected = ([tuple(row) for row in rows] for rows in (actual, expected))
     if not ordered:
         actual, expected = sorted(actual, key=_order), sorted(expected, key=_order)

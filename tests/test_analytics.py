@@ -39,7 +39,8 @@ def record(scores, **changes):
 
 
 def test_a_missing_score_drops_the_row_and_a_negative_one_is_blanked(landed):
-    rows = [*record([None, -1, 0]), inspection(dba=""), inspection(dba=None), inspection(camis=None)]
+    rows = record([None, -1, 0])
+    rows += [inspection(dba=""), inspection(dba=None), inspection(camis=None)]
     assert tuples(preparation.clean_inspections(landed(rows)), "score") == [(0,), (10,), (None,)]
 
 
@@ -59,8 +60,10 @@ def test_only_exact_copies_go_and_each_lot_row_counts(analyse):
 
 
 def test_a_visit_is_its_latest_graded_row_and_a_tie_never_hides_a_critical_one(landed):
-    regraded = [inspection(score=n, grade_date=n and date(2020, 1, n) or None) for n in (0, 1, 2)]
-    tied = [inspection(camis="2", critical_flag=flag) for flag in ("Not Critical", "Critical", None)]
+    graded_on = [None, date(2020, 1, 1), date(2020, 1, 2)]
+    regraded = [inspection(score=n, grade_date=day) for n, day in enumerate(graded_on)]
+    flags = ["Not Critical", "Critical", None]
+    tied = [inspection(camis="2", critical_flag=flag) for flag in flags]
     found = preparation.clean_visits(landed(regraded + tied))
     assert tuples(found, "camis", "score", "is_critical") == [("1", 2, None), ("2", 10, 1)]
 
@@ -74,7 +77,8 @@ def test_rows_of_a_visit_are_ranked_from_the_latest_graded(spark):
         FROM ({cleaned})
         WINDOW latest_first AS (PARTITION BY camis, inspection_date ORDER BY grade_date DESC)
     """
-    assert_matches_sql(ranked.select(*preparation.VISIT, "grade_date", "record_rank"), ranks, folder)
+    found = ranked.select(*preparation.VISIT, "grade_date", "record_rank")
+    assert_matches_sql(found, ranks, folder)
 
 
 def test_each_name_keeps_its_newest_row_on_an_assessed_lot(spark, landed):
@@ -106,7 +110,9 @@ def test_anomaly_limits_are_strict_and_the_first_match_wins(analyse):
         "range of forty": ([0] * 20 + [40], None),
         "four rows": ([0, 99] * 2, "Critical"),
     }
-    rows = [row for name, (s, f) in records.items() for row in record(s, camis=name, critical_flag=f)]
+    rows = []
+    for name, (scores, flag) in records.items():
+        rows += record(scores, camis=name, critical_flag=flag)
     found = tuples(reports.restaurant_anomalies(analyse(rows)), "camis", "anomaly_type")
     assert found == sorted((name, name) for name in list(records)[:4])
 
@@ -120,7 +126,11 @@ def test_violations_are_counted_by_whole_text_and_ties_follow_it(analyse):
 
 @pytest.mark.parametrize(
     ("later", "direction", "finding"),
-    [([], "DECLINING", []), ([15.0], "DECLINING", ["WORSENING"]), ([14.0], "IMPROVING", ["IMPROVING"])],
+    [
+        ([], "DECLINING", []),
+        ([15.0], "DECLINING", ["WORSENING"]),
+        ([14.0], "IMPROVING", ["IMPROVING"]),
+    ],
 )
 def test_years_average_their_months_and_a_tie_is_no_improvement(spark, later, direction, finding):
     months = [(2020, 1, 1, 10.0, 0.5, 1), (2020, 2, 9, 20.0, 0.0, 1), (2020, 3, 5, None, 1.0, 1)]
@@ -152,8 +162,8 @@ def test_any_visit_without_the_code_ends_a_streak(landed):
 
 
 def test_ids_are_one_business_through_a_shared_name_and_lot(landed):
-    tenancies = [("3", "Old", 1), ("2", " OLD", 1), ("2", "New", 2), ("1", "new", 2), ("4", "Old", 2)]
-    tenancies += [("5", " ", 1), ("6", " ", 1), ("5", "Cart", 0), ("6", "Cart", 0)]
+    tenancies = [("3", "Old", 1), ("2", " OLD", 1), ("2", "New", 2), ("1", "new", 2)]
+    tenancies += [("4", "Old", 2), ("5", " ", 1), ("6", " ", 1), ("5", "Cart", 0), ("6", "Cart", 0)]
     rows = landed([inspection(camis=camis, dba=name, bbl=bbl) for camis, name, bbl in tenancies])
     expected = [(camis, "1", 3) for camis in "123"] + [(camis, camis, 1) for camis in "456"]
     assert tuples(linkage.restaurant_identity_groups(rows)) == expected
@@ -163,6 +173,7 @@ def test_ids_are_one_business_through_a_shared_name_and_lot(landed):
 def test_a_value_that_returns_starts_a_new_version(spark):
     values = [None] * 7 + [5.0] * 9 + [None] * 4
     rows = [(1, 10 * n, value) for n, value in enumerate(values)]
-    history = linkage.lot_value_history(frame(spark, "bbl long, msg_offset long, assesstot double", rows))
+    sent = frame(spark, "bbl long, msg_offset long, assesstot double", rows)
+    history = linkage.lot_value_history(sent)
     expected = [(1, 1, None, 0, 70, 7), (1, 2, 5.0, 70, 160, 9), (1, 3, None, 160, None, 4)]
     assert tuples(history) == expected

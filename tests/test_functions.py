@@ -125,4 +125,5 @@ def test_standard_deviation_is_exact(spark):
 
 def test_extremes_skip_nulls_and_give_ties_to_the_lower_label(spark):
     rows = frame(spark, "name string, x int", [("d", 1), ("c", 1), ("f", 9), ("e", 9), ("a", None)])
-    assert rows.agg(measures.lowest("name", "x"), measures.highest("name", "x")).first() == ("c", "e")
+    found = rows.agg(measures.lowest("name", "x"), measures.highest("name", "x"))
+    assert found.first() == ("c", "e")

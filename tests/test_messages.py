@@ -33,7 +33,8 @@ def test_each_message_is_judged_alone(spark):
     expected = [(offset, *verdict) for offset, (_, *verdict) in enumerate(verdicts)]
     assert tuples(decoded, "msg_offset", "reason", "bad_field") == expected
     assert accepted_rows(decoded, INSPECTION_FEED).count() == 3
-    assert (5, b'{"note": "caf\xe9"}') in tuples(rejected_messages(decoded), "msg_offset", "msg_value")
+    rejected = tuples(rejected_messages(decoded), "msg_offset", "msg_value")
+    assert (5, b'{"note": "caf\xe9"}') in rejected
 
 
 def test_values_are_converted_but_not_cleaned(spark):

@@ -14,7 +14,15 @@ from platelot.queries import sql, studies
 from platelot.queries.snapshot import Snapshot
 from platelot.schemas import ANALYSIS, LOTS
 from tests.odd_tables import odd_tables, write_tables
-from tests.support import assert_same_rows, column, frame, lot, sample_folder, source_database, tuples
+from tests.support import (
+    assert_same_rows,
+    column,
+    frame,
+    lot,
+    sample_folder,
+    source_database,
+    tuples,
+)
 
 MEASURED = "camis string, avg_score double, score_std_dev double, critical_rate double"
 
@@ -51,8 +59,10 @@ def test_restaurant_counts_are_close_for_every_period(spark, folder):
     rows = rows_of(folder, "clean_inspections", "inspection_date >= '2015-01-01'")
     exact = {}
     for period in ("%Y-%m", "%Y", "all"):
-        exact |= rows.groupby(["boro", rows.inspection_date.dt.strftime(period)]).camis.nunique().to_dict()
-    found = {(boro, period): n for boro, period, n in tuples(studies.approx_restaurant_counts(spark, folder))}
+        groups = rows.groupby(["boro", rows.inspection_date.dt.strftime(period)])
+        exact |= groups.camis.nunique().to_dict()
+    estimates = tuples(studies.approx_restaurant_counts(spark, folder))
+    found = {(boro, period): count for boro, period, count in estimates}
     assert found == pytest.approx(exact, rel=0.05, abs=2)
 
 
@@ -60,7 +70,9 @@ def test_bootstrap_error_is_near_the_clustered_one_and_repeatable(spark):
     folder = sample_folder("sf0.01")
     rows = rows_of(folder, "analysis_data", "score IS NOT NULL")
     low, high = rows[rows.property_value < 1e5], rows[rows.property_value >= 5e6]
-    pulls = [((end.score - end.score.mean()) / len(end)).groupby(end.camis).sum() for end in (low, high)]
+    pulls = [
+        (end.score - end.score.mean()).groupby(end.camis).sum() / len(end) for end in (low, high)
+    ]
     influence = pulls[0].sub(pulls[1], fill_value=0)
     found = studies.value_gap_uncertainty(spark, folder).first()
     assert found.score_gap == pytest.approx(low.score.mean() - high.score.mean())
@@ -74,13 +86,15 @@ def test_adjusted_effects_solve_the_ridge_problem(spark, folder):
     used = "COLUMNS(['score', 'property_value', 'cuisine_description', 'zipcode']) IS NOT NULL"
     rows = rows_of(folder, "analysis_data_by_visit", used)
     bands = np.array(["$0-100K", "$100K-500K", "$500K-1M", "$1M-5M", "$5M+"])
+    band_no = np.searchsorted([1e5, 5e5, 1e6, 5e6], rows.property_value, "right")
     factors = {
-        "value_band": pd.Series(bands[np.searchsorted([1e5, 5e5, 1e6, 5e6], rows.property_value, "right")]),
+        "value_band": pd.Series(bands[band_no]),
         "cuisine": rows.cuisine_description,
         "zipcode": rows.zipcode,
         "year": rows.inspection_year.astype(str),
     }
-    design = pd.concat({name: pd.get_dummies(factors[name], dtype=float) for name in factors}, axis=1)
+    indicators = {name: pd.get_dummies(levels, dtype=float) for name, levels in factors.items()}
+    design = pd.concat(indicators, axis=1)
     centred, scores = (design - design.mean()).to_numpy(), rows.score.to_numpy(float)
     penalised = centred.T @ centred + np.eye(design.shape[1])
     effects = pd.Series(np.linalg.solve(penalised, centred.T @ scores), design.columns)
@@ -93,7 +107,8 @@ def test_adjusted_effects_solve_the_ridge_problem(spark, folder):
 
 
 def test_regression_is_ordinary_least_squares(spark, folder):
-    used = "retailarea >= 0 AND isfinite(score + property_value + building_age_at_inspection + retailarea)"
+    numbers = ["score", "property_value", "building_age_at_inspection", "retailarea"]
+    used = f"retailarea >= 0 AND isfinite({' + '.join(numbers)})"
     rows = rows_of(folder, "analysis_data_by_visit", used)
     terms = {
         "intercept": np.ones(len(rows)),
@@ -114,7 +129,7 @@ def test_regression_is_ordinary_least_squares(spark, folder):
 @pytest.mark.parametrize("areas", [[], [0, 1, 5, 30], [7] * 9], ids=["none", "four", "constant"])
 def test_regression_without_a_unique_fit_is_null(spark, areas):
     rows = [
-        {"score": n, "property_value": 2 + n, "building_age_at_inspection": n**2, "retailarea": area}
+        dict(score=n, property_value=2 + n, building_age_at_inspection=n**2, retailarea=area)
         for n, area in enumerate(areas)
     ]
     found = value_effects.score_regression(frame(spark, ANALYSIS, rows))
@@ -134,7 +149,8 @@ def test_outlier_scores_are_mahalanobis_distances(spark, folder):
 
 def test_outlier_scores_are_null_without_an_inverse(spark):
     flat = frame(spark, MEASURED, [(str(n), n, n**2, 0.1) for n in range(9)])
-    assert tuples(restaurant_types.outlier_scores(flat), "outlier_score", "is_outlier") == [(None, None)] * 9
+    found = restaurant_types.outlier_scores(flat)
+    assert tuples(found, "outlier_score", "is_outlier") == [(None, None)] * 9
 
 
 def test_segments_are_a_settled_k_means_grouping(spark, folder):
@@ -150,7 +166,7 @@ def test_segments_are_a_settled_k_means_grouping(spark, folder):
 def test_few_distinct_points_each_get_a_segment(spark, points):
     rows = [(f"{n}-{copy}", n, 2.0, 0.1) for n in range(1, points + 1) for copy in range(n**3)]
     found = restaurant_types.segment_restaurants(frame(spark, MEASURED, rows))
-    summary = tuples(restaurant_types.segment_summary(found), "segment", "num_restaurants", "avg_score")
+    summary = [row[:3] for row in restaurant_types.segment_summary(found).collect()]
     assert summary == [(n, n**3, n) for n in range(1, points + 1)]
 
 
@@ -159,7 +175,8 @@ def test_risk_ranks_later_visits_as_well_as_the_record_and_is_calibrated(spark):
     predictions = studies.next_visit_risk(spark, folder)
     found = predictions.orderBy("camis", "inspection_date").toPandas()
     visits = rows_of(folder, "scored_visits").sort_values(["camis", "inspection_date"])
-    visits["prior"] = visits.groupby("camis").score.transform(lambda s: s.expanding().mean().shift())
+    histories = visits.groupby("camis").score
+    visits["prior"] = histories.transform(lambda scores: scores.expanding().mean().shift())
     later = visits[(visits.inspection_date >= "2024-01-01") & visits.prior.notna()]
     assert list(found.prior_avg_score) == pytest.approx(list(later.prior))
     assert list(found.is_poor) == list(later.score >= 28)
@@ -167,7 +184,8 @@ def test_risk_ranks_later_visits_as_well_as_the_record_and_is_calibrated(spark):
     reached = area_under_roc(found.risk, found.is_poor)
     assert reached >= area_under_roc(found.prior_avg_score, found.is_poor) - 0.02
     assert found.risk.mean() == pytest.approx(found.is_poor.mean(), abs=0.08)
-    assert visit_risk.measure_risk_quality(predictions).area_under_roc == pytest.approx(reached, abs=0.002)
+    reported = visit_risk.measure_risk_quality(predictions)
+    assert reported.area_under_roc == pytest.approx(reached, abs=0.002)
 
 
 @pytest.mark.parametrize("cut", [date(2015, 1, 1), date(2024, 1, 1)], ids=["untrained", "trained"])
@@ -178,7 +196,8 @@ def test_risk_never_sees_the_score_that_it_predicts(spark, folder, cut):
         predictions = visit_risk.predict_visit_risk(visits, source.cleaned_lots(), cut)
         return dict(tuples(predictions.groupBy("camis").agg(F.min_by("risk", "inspection_date"))))
 
-    visits = source.visits().withColumn("first_day", F.expr("min(inspection_date) OVER (PARTITION BY camis)"))
+    first_day = F.expr("min(inspection_date) OVER (PARTITION BY camis)")
+    visits = source.visits().withColumn("first_day", first_day)
     predicted = (F.col("inspection_date") >= cut) & (F.col("inspection_date") > F.col("first_day"))
     risks = first_risks(visits)
     assert risks and all(0 < risk < 1 for risk in risks.values())
@@ -190,7 +209,8 @@ def test_estimated_values_beat_a_fit_on_area_and_units(spark):
     folder = sample_folder("sf0.01")
     estimates = lot_values.estimate_lot_values(Snapshot(spark, folder).cleaned_lots())
     found = estimates.lots.toPandas().set_index("bbl").sort_index()
-    lots = rows_of(folder, "clean_lots").groupby("bbl")[["assesstot", "comarea", "unitstotal"]].max()
+    traits = ["assesstot", "comarea", "unitstotal"]
+    lots = rows_of(folder, "clean_lots").groupby("bbl")[traits].max()
     pd.testing.assert_series_equal(found.assesstot, lots.assesstot)
 
     known = lots.dropna(subset="assesstot")

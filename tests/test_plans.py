@@ -54,7 +54,8 @@ def test_loading_again_takes_only_the_new_pages(spark, tmp_path):
         page.write.mode("append").parquet(f"{tmp_path}/pages")
         loader = FeedLoader(spark, LOT_FEED, f"{tmp_path}/lots")
         counts = loader.load(f"{tmp_path}/pages")
-        return counts["sent"], counts["accepted"], counts["quarantined"], loader.table.rows().count()
+        stored = loader.table.rows().count()
+        return counts["sent"], counts["accepted"], counts["quarantined"], stored
 
     assert load(1, '[{"bbl": 1}, {"bbl": "tbd"}, {}]') == (3, 2, 1, 2)
     assert load(2, '[{"bbl": 1}]') == (1, 1, 0, 3)
@@ -110,7 +111,7 @@ def test_the_command_line_runs_stages_one_by_one_and_restarts_at_any(
         cli.main(["publish", workspace, feed.name, source.pages_path(feed)])
         cli.main(["ingest", workspace, feed.name])
     cli.main(["prepare", workspace])
-    cli.main(["run", workspace, "unread", "unread", "--start-at", "analyse", "--as-of-year", "2025"])
+    cli.main(["run", workspace, "unread", "unread", "--start-at=analyse", "--as-of-year=2025"])
     assert "6. The most common violation" in capsys.readouterr().out
     findings = Table(spark, f"{workspace}/insights/key_findings").read()
     assert_matches_sql(findings, sql.statement("feeds_to_findings"), source.folder)
@@ -145,7 +146,7 @@ def test_upserts_give_one_result_in_any_order(spark, tmp_path):
         ]
 
 
-def test_a_refresh_writes_only_months_that_gain_rows_even_after_a_stop(spark, tmp_path, monkeypatch):
+def test_a_refresh_is_atomic_and_writes_only_months_that_gain_rows(spark, tmp_path, monkeypatch):
     january, february, march = (inspection(inspection_date=date(2020, m, 9)) for m in (1, 2, 3))
     landed = frame(spark, INSPECTIONS, [january, february]), frame(spark, LOTS, [lot()])
     monthly = MonthlyAnalysis(*landed, str(tmp_path))

@@ -48,4 +48,5 @@ def test_rows_are_reduced_before_they_are_shuffled(spark):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_lots_are_not_broadcast_beyond_the_threshold(spark):
-    assert "SortMergeJoin LeftOuter" in plan_of(Snapshot(spark, sample_folder("sf0.001")).analysis())
+    analysis = Snapshot(spark, sample_folder("sf0.001")).analysis()
+    assert "SortMergeJoin LeftOuter" in plan_of(analysis)

@@ -109,7 +109,8 @@ def test_csv_keeps_text_for_spark_and_for_other_tools(spark, tmp_path):
 
 def test_csv_keeps_numbers_dates_and_nulls(spark, tmp_path):
     values = [(0.1 + 0.2, date(1, 1, 1)), (math.nan, date(9999, 12, 31)), (-math.inf, None)]
-    rows = frame(spark, "x double, day date", [*values, (math.inf, date(1582, 10, 10)), (None, None)])
+    values += [(math.inf, date(1582, 10, 10)), (None, None)]
+    rows = frame(spark, "x double, day date", values)
     write_csv(rows, f"{tmp_path}/out")
     assert_same_rows(read_csv(spark, f"{tmp_path}/out", rows.schema).collect(), rows.collect())
 

@@ -121,7 +121,8 @@ def test_starting_a_stream_leaves_the_session_settings_alone(spark, topic, table
 
 def test_a_restaurant_leaves_the_watch_list_when_it_turns_normal(spark, tmp_path):
     def after(flag, year):
-        rows = [inspection(critical_flag=flag, inspection_date=date(year, m, 1)) for m in range(1, 6)]
+        days = [date(year, month, 1) for month in range(1, 6)]
+        rows = [inspection(critical_flag=flag, inspection_date=day) for day in days]
         frame(spark, INSPECTIONS, rows).write.mode("append").parquet(f"{tmp_path}/rows")
         arriving = stream_parquet(spark, f"{tmp_path}/rows", INSPECTIONS)
         listed = live_tables.track_anomalies(arriving, f"{tmp_path}/list")
@@ -176,12 +177,12 @@ def test_order_batching_and_a_crash_do_not_change_a_live_table(spark, tmp_path,
     source, folder = Snapshot(spark, f"{tmp_path}/source"), f"{tmp_path}/job"
     rng = random.Random(name)
     shuffled = {table: rng.sample(rows, len(rows)) for table, rows in odd_tables().items()}
+    frame(spark, LOTS, shuffled.pop("tax_lots")).write.parquet(source.path("tax_lots"))
 
     def deliver(half):
         for table, rows in shuffled.items():
-            if table != "tax_lots" or half == 0:
-                part = frame(spark, SOURCE_TABLES[table], rows if table == "tax_lots" else rows[half::2])
-                part.coalesce(1).write.mode("append").parquet(source.path(table))
+            part = frame(spark, SOURCE_TABLES[table], rows[half::2])
+            part.coalesce(1).write.mode("append").parquet(source.path(table))
 
     deliver(0)
     assert_matches_sql(LIVE_TABLES[name](source, folder), sql.statement(name), source.folder)
