@@ -18,6 +18,7 @@ POOR_SCORE = SCORE_CATEGORIES[-2][1]
 
 # A cuisine's record is drawn towards the overall one as if it had this many average visits more.
 _CUISINE_SMOOTHING = 50
+_FOLDS = 10
 _RISK_BINS = 1_000
 
 
@@ -45,10 +46,7 @@ def predict_visit_risk(visits: DataFrame, cleaned_lots: DataFrame, cut: date) ->
         # With only one outcome to learn from, a restaurant's own record is the best guess.
         return examples.where(~is_past).select(*answer, F.col("prior_poor_share").alias("risk"))
 
-    excess = F.count_if("is_poor") - F.count("*") * (poor / seen)
-    cuisines = examples.where(is_past).groupBy("cuisine_description")
-    cuisines = cuisines.agg((excess / (F.count("*") + _CUISINE_SMOOTHING)).alias("cuisine_excess"))
-    featured = balanced_join(examples, materialize(cuisines), ["cuisine_description"], "left")
+    featured = _with_cuisine_record(examples, is_past, poor / seen)
     label = F.col("is_poor").cast("int")
     featured = featured.withColumns({"features": _features(), "label": label})
     model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(featured.where(is_past))
@@ -81,6 +79,23 @@ def _with_lot_value(examples: DataFrame, cleaned_lots: DataFrame) -> DataFrame:
     return balanced_join(examples, values, ["bbl"], "left")
 
 
+def _with_cuisine_record(examples: DataFrame, is_past: Column, poor_share: float) -> DataFrame:
+    """Add by how much past visits to the cuisine were poor more often than ``poor_share``.
+
+    Restaurants are dealt into folds, and each sees only the other folds' visits. Otherwise the
+    figure would hold a restaurant's own outcomes, and the model would learn to overrate it.
+    """
+    folded = examples.withColumn("fold", F.pmod(F.hash("camis"), F.lit(_FOLDS)))
+    keys, cuisine = ["cuisine_description", "fold"], Window.partitionBy("cuisine_description")
+    seen, poor = (
+        F.sum(count).over(cuisine) - count
+        for count in (F.count_if(is_past), F.count_if(is_past & F.col("is_poor")))
+    )
+    excess = (poor - seen * poor_share) / (seen + _CUISINE_SMOOTHING)
+    records = materialize(folded.groupBy(*keys).agg(excess.alias("cuisine_excess")))
+    return balanced_join(folded, records, keys, "left")
+
+
 def _features() -> Column:
     record = F.log1p("prior_avg_score")
     # A mean of one score says less than a mean of ten.

@@ -1,9 +1,14 @@
 """Exact grouping of word sets by Jaccard similarity, without comparing all pairs.
 
-Candidates come from prefix and position filtering (Xiao, Wang, Lin and Yu, 2008): with words in
-order of rarity, two similar sets must meet in one of their first few. That leaves one quadratic
-case, a large family of near copies. Since only the groups are wanted, and not each link, such a
-family is first merged through a few pivots, and sets already in one group are never compared.
+Sets are filed into buckets so that any two similar ones share a bucket:
+
+* With words in order of rarity, they must meet in one of their first few (prefix filtering; Xiao,
+  Wang, Lin and Yu, 2008).
+* Where that leaves a bucket crowded, the vocabulary is cut into more parts than similar sets can
+  have differing words, so they must also agree in a whole part (Arasu, Ganti and Kaushik, 2006).
+
+What stays crowded then is mostly a family of near copies. Only the groups are wanted and not each
+link, so a family is merged through a few pivots, and sets in one group are never compared.
 """
 
 from fractions import Fraction
@@ -17,9 +22,12 @@ from platelot.operators.rows import top_per_key
 from platelot.operators.skew import balanced_join
 from platelot.sources.scratch import materialize
 
-# A word is crowded if this many of the sets filed under it lie outside its largest group.
+# A bucket is crowded if a set in it would have to be checked against this many others.
 CROWDED_SETS = 200
-PIVOTS_PER_WORD = 4
+PIVOTS_PER_BUCKET = 3
+
+# Sets of about one size have to cut the vocabulary alike, so part counts rise in steps this large.
+_PART_COUNT_STEP = 1.25
 
 
 def group_similar_sets(
@@ -33,24 +41,28 @@ def group_similar_sets(
     distinct = word_sets.select("words").where(F.size("words") > 0).distinct()
     sets = materialize(distinct.withColumn("id", F.monotonically_increasing_id()))
     groups = sets.select("id", F.col("id").alias("group"))
-    filed = materialize(_file_under_rare_words(sets, threshold)).withColumn("group", F.col("id"))
-
-    pairs_before = float("inf")
-    for seed in count():
-        words = materialize(_words_with_several_groups(filed))
-        outsiders = balanced_join(filed, words, ["word"]).where(F.col("group") != F.col("largest"))
-        crowded = F.col("outsiders") >= crowded_sets
-        pairs = words.where(crowded).agg(F.sum("open_pairs")).first()[0]
-        if not pairs or pairs > 0.75 * pairs_before:
-            break
-        shuffled = [F.xxhash64("id", F.lit(seed))]
-        pivots = top_per_key(outsiders.where(crowded), ["word"], shuffled, PIVOTS_PER_WORD)
-        links = _links(pivots, filed, sets, threshold)
-        groups = materialize(label_components(groups, "group", links, "group"))
-        filed = materialize(filed.drop("group").join(groups, "id"))
-        pairs_before = pairs
-
-    groups = label_components(groups, "group", _links(outsiders, filed, sets, threshold), "group")
+    filed = materialize(_file_under_rare_words(sets, threshold))
+
+    crowded = F.col("partners") >= crowded_sets
+    buckets = _open_buckets(filed)
+    if not buckets.where(crowded).isEmpty():
+        filed = materialize(_split_by_parts(filed, buckets.where(crowded), sets, threshold))
+        pairs_before = float("inf")
+        for seed in count():
+            buckets = _open_buckets(filed)
+            pairs = buckets.where(crowded).agg(F.sum("open_pairs")).first()[0]
+            if not pairs or pairs > 0.75 * pairs_before:
+                break
+            order = [F.desc("leads"), F.xxhash64("id", F.lit(seed))]
+            outsiders = _outsiders(filed, buckets.where(crowded))
+            pivots = top_per_key(outsiders, ["bucket"], order, PIVOTS_PER_BUCKET)
+            links = _links(pivots, filed, sets, threshold)
+            groups = materialize(label_components(groups, "group", links, "group"))
+            filed = materialize(filed.drop("group").join(groups, "id"))
+            pairs_before = pairs
+
+    links = _links(_outsiders(filed, buckets), filed, sets, threshold)
+    groups = label_components(groups, "group", links, "group")
     return sets.join(groups, "id").select("words", "group")
 
 
@@ -58,7 +70,9 @@ def _file_under_rare_words(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """A row per set and word in which it could first meet a similar set.
 
     ``remaining`` counts that word and the commoner ones: the most that the two could then share.
+    A set ``leads`` if that is enough for a partner of its own size. Of any pair, one has to.
     """
+    size, remaining = F.col("size"), F.col("remaining")
     sketch = F.aggregate("words", F.lit(0).cast("long"), _flip_bit_of_word)
     described = sets.select("id", "words", F.size("words").alias("size"), sketch.alias("sketch"))
     uses = described.withColumn("word", F.explode("words")).drop("words")
@@ -67,8 +81,10 @@ def _file_under_rare_words(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return (
         balanced_join(uses, shared_words, ["word"])
         .withColumn("remaining", F.row_number().over(commonest_first))
-        .where(_reaches(F.col("remaining"), F.col("size"), threshold))
-        .drop("count")
+        .where(_reaches(remaining, size, threshold))
+        .withColumn("leads", _reaches(remaining, 2 * size - remaining, threshold))
+        .withColumns({"bucket": F.xxhash64("word"), "group": F.col("id")})
+        .drop("word", "count")
     )
 
 
@@ -78,28 +94,73 @@ def _flip_bit_of_word(sketch: Column, word: Column) -> Column:
     return sketch.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), position))
 
 
-def _words_with_several_groups(filed: DataFrame) -> DataFrame:
-    members = F.sum("count")
-    outsiders = members - F.max("count")
-    return (
-        filed.groupBy("word", "group")
-        .count()
-        .groupBy("word")
+def _split_by_parts(
+    filed: DataFrame, crowded: DataFrame, sets: DataFrame, threshold: Fraction
+) -> DataFrame:
+    """File the sets of ``crowded`` buckets anew, once for each part of the vocabulary.
+
+    A pair's number of parts follows from its larger set. So a set is cut in every way that its
+    own size, or that of a larger partner, calls for.
+    """
+    near, whole = threshold.numerator, threshold.denominator
+    size = F.size("words")
+    fewest, most = (
+        F.floor(2 * larger * (whole - near) / (whole + near)) + 1
+        for larger in (size, F.floor(size * whole / near))
+    )
+
+    def cut(step: Column) -> Column:
+        parts = F.ceil(F.pow(F.lit(_PART_COUNT_STEP), step))
+
+        def signature(part: Column) -> Column:
+            inside = F.filter("hashes", lambda word: F.pmod(word, parts) == part)
+            return F.xxhash64(parts, part, inside)
+
+        return F.transform(F.sequence(F.lit(0), F.least(parts, most) - 1), signature)
+
+    steps = F.sequence(*(F.ceil(F.log(_PART_COUNT_STEP, needed)) for needed in (fewest, most)))
+    in_crowds = balanced_join(filed, crowded, ["bucket"], "left_semi")
+    signed = (
+        sets.join(in_crowds, "id", "left_semi")
+        .withColumn("hashes", F.explode(F.array(F.transform("words", lambda w: F.xxhash64(w)))))
+        .select("id", F.explode(F.array_distinct(F.flatten(F.transform(steps, cut)))).alias("part"))
+    )
+    refiled = in_crowds.join(signed, "id").withColumn("bucket", F.xxhash64("bucket", "part"))
+    return balanced_join(filed, crowded, ["bucket"], "left_anti").unionByName(refiled.drop("part"))
+
+
+def _open_buckets(filed: DataFrame) -> DataFrame:
+    """The buckets that may hold new links, each with its ``largest`` group and the work left."""
+    members = F.sum("members")
+    partners = F.least(members - F.max("members"), F.sum("leaders"))
+    return materialize(
+        filed.groupBy("bucket", "group")
+        .agg(F.count("*").alias("members"), F.count_if("leads").alias("leaders"))
+        .groupBy("bucket")
         .agg(
-            F.max_by("group", "count").alias("largest"),
-            outsiders.alias("outsiders"),
-            (outsiders.cast("double") * members).alias("open_pairs"),
+            F.max_by("group", "members").alias("largest"),
+            partners.alias("partners"),
+            (partners.cast("double") * members).alias("open_pairs"),
         )
-        .where(F.col("outsiders") > 0)
+        .where(F.col("partners") > 0)
     )
 
 
+def _outsiders(filed: DataFrame, buckets: DataFrame) -> DataFrame:
+    """The sets outside their bucket's largest group. Every new link has one at an end."""
+    return balanced_join(filed, buckets, ["bucket"]).where(F.col("group") != F.col("largest"))
+
+
 def _links(probes: DataFrame, filed: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs of groups joined by a link between a probe and a set filed under the same word."""
+    """Pairs of groups joined by a link between a probe and a set in the same bucket."""
     entry = F.struct("id", "group", "size", "remaining", "sketch")
     a, b = F.col("a"), F.col("b")
+    # A probe that leads meets every set, and one that does not meets only those that do.
+    meets = F.explode(F.when(F.col("leads"), F.lit([True, False])).otherwise(F.lit([True])))
     met = balanced_join(
-        probes.select("word", entry.alias("a")), filed.select("word", entry.alias("b")), ["word"]
+        probes.select("bucket", "leads", entry.alias("a")),
+        filed.select("bucket", meets.alias("leads"), entry.alias("b")),
+        ["bucket", "leads"],
     )
     sizes = a["size"] + b["size"]
     differing = F.bit_count(a["sketch"].bitwiseXOR(b["sketch"]))

@@ -49,8 +49,11 @@ def test_components_with_a_hot_node(spark):
     assert groups_of(tuples(labelled)) == connected(nodes, links)
 
 
-@pytest.mark.parametrize("crowded_sets", [5, 1000])
-def test_similar_sets_miss_no_link(spark, crowded_sets):
+@pytest.mark.parametrize(
+    ("threshold", "crowded_sets"),
+    [(Fraction(9, 10), 1000), (Fraction(9, 10), 1), (Fraction(3, 4), 5)],
+)
+def test_similar_sets_miss_no_link(spark, threshold, crowded_sets):
     rng = random.Random(2)
     vocabulary = [f"w{n}" for n in range(70)]
     sets = [set(vocabulary[:size]) for size in (9, 10, 12)]
@@ -60,14 +63,20 @@ def test_similar_sets_miss_no_link(spark, crowded_sets):
             words = words ^ set(rng.sample(vocabulary, rng.randint(1, 3)))
             sets.append(words)
     sets += [{*vocabulary[20:60], f"x{n % 8}", f"y{n // 8}"} for n in range(64)]
+    # Pairs of every size that are only just similar enough, and have no other link.
+    for size in range(4, 130):
+        words = [f"p{size}-{n}" for n in range(size)]
+        spare = size - math.ceil(threshold * size)
+        only_first = rng.randint(0, spare)
+        sets += [set(words[: size - spare + only_first]), set(words[only_first:])]
     distinct = {tuple(sorted(words)) for words in sets if words}
     links = [
         (a, b)
         for a, b in combinations(distinct, 2)
-        if 10 * len({*a} & {*b}) >= 9 * len({*a} | {*b})
+        if Fraction(len({*a} & {*b}), len({*a} | {*b})) >= threshold
     ]
     rows = frame(spark, "words array<string>", [(sorted(words),) for words in [*sets, *sets, ()]])
-    found = group_similar_sets(rows, Fraction(9, 10), crowded_sets).collect()
+    found = group_similar_sets(rows, threshold, crowded_sets).collect()
     assert len(found) == len(distinct)
     assert groups_of((tuple(words), group) for words, group in found) == connected(distinct, links)
 
