@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platelot.analytics.preparation import Grain
 from platelot.plans.end_to_end import STAGES, Workspace
+from platelot.plans.load import FeedLoader
 from platelot.queries import feeds, quality, reports, streams, studies, tables
 from platelot.schemas import FEEDS
 from platelot.session import build_session
@@ -58,9 +59,9 @@ def _parser() -> argparse.ArgumentParser:
 
     publish = command("publish", _publish, "workspace", "feed", "pages")
     ingest = command("ingest", _ingest, "workspace", "feed")
-    ingest.add_argument("--batch-size", type=int, help="messages per batch")
     ingest.add_argument("--reset", action="store_true", help="start over from the first message")
     for streaming in (publish, ingest):
+        streaming.add_argument("--batch-size", type=int, help="most messages per batch")
         streaming.add_argument("--kafka", nargs=2, metavar=("SERVERS", "TOPIC"))
         streaming.add_argument("--follow", action="store_true", help="run until interrupted")
 
@@ -89,6 +90,11 @@ def _workspace(options: argparse.Namespace) -> Workspace:
     return Workspace(_session(options), options.workspace)
 
 
+def _loader(options: argparse.Namespace) -> FeedLoader:
+    topic = KafkaTopic(*options.kafka) if options.kafka else None
+    return _workspace(options).loader(_FEEDS[options.feed], topic, options.batch_size)
+
+
 def _fetch(options: argparse.Namespace) -> None:
     """Fetch a remote paged feed into a folder of responses."""
     source = HttpPages(options.url)
@@ -98,18 +104,15 @@ def _fetch(options: argparse.Namespace) -> None:
 
 def _publish(options: argparse.Namespace) -> None:
     """Send the records of fetched pages to the feed's topic."""
-    topic = KafkaTopic(*options.kafka) if options.kafka else None
-    loader = _workspace(options).loader(_FEEDS[options.feed], topic)
-    print(dict(loader.publish(options.pages, drain=not options.follow)))
+    print(dict(_loader(options).publish(options.pages, drain=not options.follow)))
 
 
 def _ingest(options: argparse.Namespace) -> None:
     """Consume the feed's topic into its typed table and quarantine."""
-    topic = KafkaTopic(*options.kafka) if options.kafka else None
-    loader = _workspace(options).loader(_FEEDS[options.feed], topic)
+    loader = _loader(options)
     if options.reset:
         loader.table.reset()
-    print(dict(loader.ingest(options.batch_size, drain=not options.follow)))
+    print(dict(loader.ingest(drain=not options.follow)))
 
 
 def _prepare(options: argparse.Namespace) -> None:
@@ -141,8 +144,7 @@ def _run(options: argparse.Namespace) -> None:
 
 def _list_queries(_: argparse.Namespace) -> None:
     """List the ready-made queries."""
-    for name, query in ready_made_queries().items():
-        print(f"{name:32}{inspect.getdoc(query)}")
+    print("\n".join(f"{name:32}{query.__doc__}" for name, query in ready_made_queries().items()))
 
 
 def _query(options: argparse.Namespace) -> None:

@@ -27,6 +27,7 @@ class Export:
     compute: Callable[[DataFrame], DataFrame]
 
 
+# The reports by their short names, with the file names under which other tools expect them.
 REPORTS = {
     "cuisine": Export("cuisine_analysis.csv", schemas.CUISINE_REPORT, reports.cuisine_performance),
     "borough": Export("borough_analysis.csv", schemas.BOROUGH_REPORT, reports.borough_comparison),

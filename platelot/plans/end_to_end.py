@@ -23,9 +23,11 @@ class Workspace:
     spark: SparkSession
     folder: str
 
-    def loader(self, feed: Feed, topic: Topic | None = None) -> FeedLoader:
+    def loader(
+        self, feed: Feed, topic: Topic | None = None, batch_size: int | None = None
+    ) -> FeedLoader:
         """The producer and consumer that land a feed here."""
-        return FeedLoader(self.spark, feed, f"{self.folder}/landed/{feed.name}", topic)
+        return FeedLoader(self.spark, feed, f"{self.folder}/landed/{feed.name}", topic, batch_size)
 
     def prepare(self) -> Preparation:
         """Store the landed tables without copies, and their join."""

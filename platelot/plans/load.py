@@ -18,13 +18,22 @@ class FeedLoader:
     """The producer and the consumer of one feed. Without a ``topic``, a folder serves as one.
 
     Each keeps its own position in ``folder``. So they can run side by side or one after the other,
-    and a run that stopped anywhere can simply be repeated.
+    and a run that stopped anywhere can simply be repeated. Without a ``batch_size``, a batch takes
+    all messages that are waiting.
     """
 
-    def __init__(self, spark: SparkSession, feed: Feed, folder: str, topic: Topic | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        feed: Feed,
+        folder: str,
+        topic: Topic | None = None,
+        batch_size: int | None = None,
+    ):
         self.spark = spark
         self.feed = feed
-        self.topic = topic or FolderTopic(f"{folder}/topic")
+        self.batch_size = batch_size
+        self.topic = topic or FolderTopic.create(spark, f"{folder}/topic", batch_size)
         self.table = LandedTable(spark, f"{folder}/table", feed)
         self._producer_checkpoint = f"{folder}/producer"
 
@@ -35,14 +44,14 @@ class FeedLoader:
                 self.spark, pages_path, self.feed, self.topic, self._producer_checkpoint, drain
             )
 
-    def ingest(self, batch_size: int | None = None, drain: bool = True) -> Counter:
+    def ingest(self, drain: bool = True) -> Counter:
         """Land the messages that are new since the last run."""
         with stage(f"ingest {self.feed.name}"):
-            return consume(self.topic, self.table, batch_size, drain=drain)
+            return consume(self.topic, self.table, self.batch_size, drain=drain)
 
-    def load(self, pages_path: str, batch_size: int | None = None) -> Counter:
+    def load(self, pages_path: str) -> Counter:
         """Publish, then ingest. Counts the records ``sent``, ``accepted`` and ``quarantined``."""
         counts = self.publish(pages_path)
-        counts.update(self.ingest(batch_size))
+        counts.update(self.ingest())
         log.info("loaded %s: %s", self.feed.name, dict(counts))
         return counts

@@ -16,6 +16,8 @@ from platelot.sources.folders import exists, hadoop_path
 # A message made from a page, with the page's number and the record's place in it.
 PUBLISHED = schema_of(MESSAGES, fetch_id=LONG, element_no=INT)
 
+MESSAGES_PER_FILE = 100_000
+
 _KAFKA_PARTITION_BITS = 16
 
 
@@ -61,17 +63,20 @@ class FolderTopic:
     """A topic kept as Parquet files. A batch is made of whole files, and of at least one."""
 
     path: str
-    messages_per_file: int = 100_000
+    messages_per_file: int = MESSAGES_PER_FILE
+
+    @classmethod
+    def create(cls, spark: SparkSession, path: str, batch_size: int | None = None) -> "FolderTopic":
+        """Make the folder if it is missing, for files small enough to fit ``batch_size``."""
+        file_system, location = hadoop_path(spark, path)
+        file_system.mkdirs(location)
+        return cls(path, min(batch_size or MESSAGES_PER_FILE, MESSAGES_PER_FILE))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages sent so far."""
         return spark.read.schema(PUBLISHED).parquet(self.path)
 
     def stream(self, spark: SparkSession, batch_size: int | None = None) -> DataFrame:
-        # A consumer may start before the producer.
-        file_system, location = hadoop_path(spark, self.path)
-        if not file_system.exists(location):
-            file_system.mkdirs(location)
         files = max(1, batch_size // self.messages_per_file) if batch_size else None
         return stream_for_parsing(spark, self.path, MESSAGES, files)
 

@@ -2,6 +2,7 @@
 
 import json
 import random
+from io import BytesIO
 from itertools import pairwise
 from urllib.parse import parse_qs, urlparse
 
@@ -11,6 +12,7 @@ import pytest
 from platelot.operators.chains import reached_from_zero
 from platelot.queries import feeds
 from platelot.schemas import RESPONSES
+from platelot.sources import page_client
 from platelot.sources.page_client import HttpPages, fetch_range
 from platelot.sources.pages import StoredPages, audit_pulls, read_paged_feed
 from platelot.sources.remote_feed import FeedUnavailable, RemoteFeed
@@ -165,3 +167,12 @@ def test_requests_name_offset_limit_and_order():
     request = HttpPages("https://feed.example/lots.json?borough=NO").request(10, 5)
     query = parse_qs(urlparse(request.full_url).query)
     assert query == {"borough": ["NO"], "$limit": ["5"], "$offset": ["10"], "$order": [":id"]}
+
+
+def test_a_damaged_response_counts_as_a_failed_request(monkeypatch):
+    bodies = iter(['["é"]'.encode(), b"\xff"])
+    monkeypatch.setattr(page_client, "urlopen", lambda request, timeout: BytesIO(next(bodies)))
+    get_page = HttpPages("https://feed.example/lots.json")
+    assert get_page(0, 5) == '["é"]'
+    with pytest.raises(OSError, match="offset 5"):
+        get_page(5, 5)

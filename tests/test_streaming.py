@@ -7,6 +7,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from platelot.queries import sql
 from platelot.queries.snapshot import Snapshot
@@ -33,8 +34,8 @@ from tests.support import (
 
 
 @pytest.fixture
-def topic(tmp_path):
-    return FolderTopic(f"{tmp_path}/topic", messages_per_file=2)
+def topic(spark, tmp_path):
+    return FolderTopic.create(spark, f"{tmp_path}/topic", batch_size=2)
 
 
 @pytest.fixture
@@ -56,6 +57,11 @@ def test_a_first_start_creates_the_empty_typed_table(topic, table):
     assert (table.rows().schema, table.rows().count(), table.quarantine().count()) == (LOTS, 0, 0)
 
 
+def test_a_topic_that_was_never_created_is_an_error(tmp_path, table):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        consume(FolderTopic(f"{tmp_path}/misspelt"), table)
+
+
 def test_batches_have_a_settable_size_and_totals_are_reported(spark, topic, table, caplog):
     topic.deliver(messages(spark, [lot(bbl=1), b"\xff", lot(bbl=2), "{}", lot(bbl=3)]).coalesce(1))
     with caplog.at_level("INFO", "platelot"):
