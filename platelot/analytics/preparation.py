@@ -188,10 +188,12 @@ def assessed_inspections(
 def restaurant_lots(inspections: DataFrame, lots: DataFrame) -> DataFrame:
     """For each restaurant name, its newest inspection row on an assessed lot, with that lot.
 
-    A chain collapses to one row. Only one row of a lot can win, so lots are reduced before the
-    join, which then multiplies nothing.
+    A chain collapses to one row. Only one row of a lot can win, and only one inspection of a name
+    on that lot, so both sides are reduced before the join. Copies make no difference.
     """
+    newest_first = [F.desc_nulls_last("inspection_date"), *ascending(*INSPECTIONS.names)]
+    contenders = first_per_key(inspections, ["bbl", "dba"], newest_first)
     assessed = lots.where(F.col("assesstot").isNotNull())
     one_per_lot = first_per_key(assessed, ["bbl"], ascending(*lots.columns))
-    newest_first = [F.desc_nulls_last("inspection_date"), *ascending(*INSPECTIONS.names)]
-    return first_per_key(assessed_inspections(inspections, one_per_lot), ["dba"], newest_first)
+    joined = assessed_inspections(contenders, one_per_lot, lot_numbers=inspections)
+    return first_per_key(joined, ["dba"], newest_first)

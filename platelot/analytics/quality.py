@@ -16,7 +16,7 @@ from platelot.analytics.preparation import (
 from platelot.analytics.reports import GRADES
 from platelot.functions.categories import UNKNOWN_SCORE
 from platelot.functions.measures import restaurant_count
-from platelot.operators.rows import one_of_each, union_all
+from platelot.operators.rows import one_of_each, row_digest, union_all
 from platelot.operators.skew import balanced_join
 from platelot.schemas import DOUBLE, TEXT, schema_of
 from platelot.sources.scratch import small_frame
@@ -147,7 +147,7 @@ def _blanked(name: str, cleaned: Mapping[str, Column]) -> Column:
 
 def _funnel(table_name: str, rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     outcome = F.coalesce(*(F.when(applies, name) for name, applies in rules.items()), F.lit("kept"))
-    distinct = rows.groupBy(*rows.columns).count().select(outcome.alias("outcome"), "count")
+    distinct = rows.groupBy(*row_digest(rows.columns).values(), outcome.alias("outcome")).count()
     counts = distinct.agg(
         F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("repeated"),
         *(F.count_if(F.col("outcome") == name).alias(name) for name in [*rules, "kept"]),

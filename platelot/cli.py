@@ -14,8 +14,8 @@ from platelot.queries import feeds, quality, reports, streams, studies, tables
 from platelot.schemas import FEEDS
 from platelot.session import build_session
 from platelot.sources.page_client import HttpPages
-from platelot.sources.pages import audit_pulls
-from platelot.sources.remote_feed import PAGE_SIZE, PAUSE_SECONDS, RemoteFeed
+from platelot.sources.pages import PAUSE_SECONDS, audit_pulls
+from platelot.sources.remote_feed import PAGE_SIZE, RemoteFeed
 from platelot.sources.topics import KafkaTopic
 
 _FEEDS = {feed.name: feed for feed in FEEDS}

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
 import numpy as np
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,17 +67,16 @@ def solve(matrix: DataFrame, targets: DataFrame, max_dense: int = MAX_DENSE_UNKN
     for every unknown. Gives ``row`` and ``solution``. A system too large for memory is solved on
     the cluster.
     """
-    known = targets.select("row", "target").take(max_dense + 1)
-    if len(known) > max_dense:
+    unknowns = targets.select("row", "target").limit(max_dense + 1).toArrow()
+    if len(unknowns) > max_dense:
         return _conjugate_gradients(matrix, targets)
-    index = {name: position for position, (name, _) in enumerate(known)}
-    entries = matrix.select("row", "column", "entry").toArrow().to_pydict()
-    dense = np.zeros((len(index), len(index)))
-    rows, columns = ([index[name] for name in entries[side]] for side in ("row", "column"))
-    dense[rows, columns] = entries["entry"]
-    solution = np.linalg.solve(dense, np.array([target for _, target in known], dtype=float))
+    names, entries = unknowns["row"], matrix.select("row", "column", "entry").toArrow()
+    rows, columns = (pc.index_in(entries[side], names).to_numpy() for side in ("row", "column"))
+    dense = np.zeros((len(names), len(names)))
+    dense[rows, columns] = entries["entry"].to_numpy()
+    solution = np.linalg.solve(dense, unknowns["target"].to_numpy())
     schema = schema_of(row=TEXT, solution=DOUBLE)
-    return small_frame(matrix.sparkSession, zip(index, solution.tolist()), schema)
+    return small_frame(matrix.sparkSession, zip(names.to_pylist(), solution.tolist()), schema)
 
 
 def _conjugate_gradients(matrix: DataFrame, targets: DataFrame) -> DataFrame:

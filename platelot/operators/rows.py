@@ -52,26 +52,34 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFra
     return top_per_key(rows, keys, order, 1, "_place").drop("_place")
 
 
+def row_digest(columns: Sequence[str]) -> dict[str, Column]:
+    """Two 64-bit hashes that stand for a row when it is compared, so that it need not be shuffled.
+
+    Among a trillion rows, the chance that any two different ones share both is about 1 in 10**15.
+    """
+    # Spark's hash skips nulls, so their places are hashed too.
+    content = [*columns, *map(F.isnull, columns)]
+    return {f"_digest_{half}": F.xxhash64(F.lit(half), *content) for half in (1, 2)}
+
+
 def one_of_each(rows: DataFrame) -> DataFrame:
     """``rows.distinct()`` for a plan that goes on to read only some of the columns.
 
-    ``distinct`` has to shuffle every column, however long. Here rows are compared by a 128-bit
-    digest, so Spark shuffles just the columns that are read later. Among a trillion rows, the
-    chance that any two different ones share a digest is about 1 in 10**15.
+    ``distinct`` has to shuffle every column, however long. Here Spark shuffles the digest and just
+    the columns that are read later.
     """
-    # Spark's hash skips nulls, so their places are hashed too.
-    content = [*rows.columns, *map(F.isnull, rows.columns)]
-    digest = {f"_digest_{half}": F.xxhash64(F.lit(half), *content) for half in (1, 2)}
+    digest = row_digest(rows.columns)
     return first_per_key(rows.withColumns(digest), list(digest), [F.lit(0)]).drop(*digest)
 
 
 def unseen_rows(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """The distinct ``incoming`` rows that a much larger ``stored`` table does not hold.
 
-    A plain difference would shuffle all of ``stored``. It is first cut down to the rows whose
-    hash comes in, a narrow join side that Spark can broadcast while it is small enough.
+    Of ``stored`` only digests are shuffled, and not even those while Spark can broadcast the
+    incoming ones.
     """
-    row_hash = F.xxhash64(*incoming.columns).alias("_hash")
-    hashed = stored.select(*incoming.columns, row_hash)
-    suspects = hashed.join(incoming.select(row_hash), "_hash", "left_semi")
-    return incoming.distinct().subtract(suspects.select(*incoming.columns))
+    digest = row_digest(incoming.columns)
+    keys, offered = list(digest), incoming.withColumns(digest)
+    held = stored.withColumns(digest).select(*keys).join(offered, keys, "left_semi").distinct()
+    unseen = first_per_key(offered, keys, [F.lit(0)]).join(held, keys, "left_anti")
+    return unseen.select(*incoming.columns)

@@ -1,5 +1,5 @@
 """Ready-made queries. Each is a function of a session and a folder of the six source tables.
 
-They wire the library to such a folder and hold no logic of their own. What a query has to store
-goes to a new scratch folder, so none of them changes its input or depends on an earlier run.
+They wire the library to such a folder. What a query has to store goes to a new scratch folder, so
+none of them changes its input or depends on an earlier run.
 """

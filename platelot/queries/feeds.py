@@ -27,7 +27,7 @@ def read_paged_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay each pull of the inspection feed, following offsets until an empty page."""
     supplier = pages.StoredPages(Snapshot(spark, data_dir).pages(INSPECTION_FEED))
     camis = pages.record_field("camis").alias("camis")
-    records = pages.read_paged_feed(supplier)
+    records = pages.read_paged_feed(supplier, pause_seconds=0)
     return records.select("pull_id", "record_offset", "fetch_id", camis, "record_json")
 
 

@@ -141,7 +141,7 @@ def service(size, longest_page=None, down_from=None):
 @pytest.mark.parametrize(("size", "cap", "expected"), [(23, None, 23), (12, 7, 7), (0, None, 0)])
 def test_remote_feed_is_read_to_its_end_or_the_cap(spark, tmp_path, size, cap, expected):
     feed = RemoteFeed(spark, service(size, 3), f"{tmp_path}/pages", page_size=5, readers=2)
-    assert numbers(read_paged_feed(feed, cap)) == [(1, n, n) for n in range(expected)]
+    assert numbers(read_paged_feed(feed, cap, 0)) == [(1, n, n) for n in range(expected)]
 
 
 def test_a_failed_pull_is_an_error_and_resumes_where_it_stopped(spark, tmp_path):
