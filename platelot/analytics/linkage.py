@@ -76,7 +76,8 @@ def lot_value_history(lot_rows: DataFrame) -> DataFrame:
     ``to_offset`` is where the next version starts, and null for the current one.
     """
     lot, value, offset = ["bbl"], F.col("assesstot"), F.col("msg_offset")
-    values = lot_rows.where(has_lot_number()).select(*lot, offset, value)
+    # Sorting reads its input twice, and decoding messages is the costly part.
+    values = materialize(lot_rows.where(has_lot_number()).select(*lot, offset, value))
     starts_version = F.col("before").isNull() | ~value.eqNullSafe(F.col("before.assesstot"))
     versions = materialize(
         SlicedRows.sort(values, *lot, offset)

@@ -115,7 +115,7 @@ def _features() -> Column:
 
 
 def measure_risk_quality(predictions: DataFrame) -> RiskQuality:
-    """Judge predictions by their outcomes. Risks are binned for the ROC curve, and not sorted."""
+    """Compare predictions with their outcomes. Risks are binned for the ROC curve, not sorted."""
     bins = predictions.groupBy(F.floor(F.col("risk") * _RISK_BINS).alias("bin")).agg(
         F.count_if("is_poor").cast("double").alias("poor"),
         F.count_if(~F.col("is_poor")).cast("double").alias("fine"),

@@ -32,26 +32,27 @@ def decode(
     """
     kinds = {field.name: field.dataType for field in feed.schema} | dict(extra_fields or {})
     text, fields = F.col("_text"), F.col("_fields")
-    raw = {name: fields[position] for position, name in enumerate(kinds)}
-    typed = F.struct(*(convert(raw[name], kind).alias(name) for name, kind in kinds.items()))
+    raw = {name: f"_raw_{name}" for name in kinds if kinds[name] != TEXT}
+    typed = F.struct(*(convert(F.col(raw[name]), kinds[name]).alias(name) for name in raw))
     # Spark pushes a filter through a projection by repeating its expressions, which would parse
     # each message again for every field tested. It does not push one through a generator.
     converted = (
         messages.withColumn("_text", utf8_text(F.col("msg_value")))
         .withColumn("_fields", F.explode(F.array(object_fields(text, list(kinds)))))
+        .withColumns({raw.get(name, name): F.get(fields, at) for at, name in enumerate(kinds)})
         .select("*", F.inline(F.array(typed)))
     )
 
     failures = [
-        F.when(raw[field.name].isNotNull() & F.col(field.name).isNull(), field.name)
-        for field in feed.schema
-        if field.dataType != TEXT
+        F.when(F.col(raw[name]).isNotNull() & F.col(name).isNull(), name)
+        for name in feed.schema.names
+        if name in raw
     ]
-    bad_field = F.coalesce(*failures, F.lit(None).cast(TEXT))
+    bad_field = F.coalesce(*failures)
     no_object = F.when(is_json(text), NOT_OBJECT).otherwise(INVALID_JSON)
     reason = F.when(fields.isNull(), no_object).when(bad_field.isNotNull(), BAD_FIELD)
-    judged = converted.withColumns({"reason": reason, "bad_field": bad_field})
-    return judged.drop("_text", "_fields")
+    verdict = [reason.alias("reason"), bad_field.alias("bad_field")]
+    return converted.select(*messages.columns, *kinds, *verdict)
 
 
 def is_accepted() -> Column:
