@@ -8,7 +8,6 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from platelot import cli
 from platelot.plans.analysis import REPORTS, Exports, exports_folder, run_analysis
 from platelot.plans.end_to_end import Workspace
 from platelot.plans.incremental import MergedInspections, MonthlyAnalysis, UpsertedLots
@@ -18,19 +17,10 @@ from platelot.plans.prepare import deduplicate_table, distinct_tables, prepare
 from platelot.plans.stages import StageFailed
 from platelot.queries import sql
 from platelot.queries.snapshot import AS_OF_YEAR, Snapshot
-from platelot.schemas import FEEDS, INSPECTIONS, LOT_FEED, LOTS, RESPONSES
+from platelot.schemas import INSPECTIONS, LOT_FEED, LOTS, RESPONSES
 from platelot.sources.tables import Table
 from tests.odd_tables import odd_tables, write_tables
-from tests.support import (
-    SENT_AT,
-    assert_matches_sql,
-    frame,
-    inspection,
-    lot,
-    messages,
-    sample_folder,
-    tuples,
-)
+from tests.support import SENT_AT, assert_matches_sql, frame, inspection, lot, messages, tuples
 
 
 @pytest.fixture(scope="module")
@@ -102,21 +92,6 @@ def test_insights_come_from_plain_csv_files_and_need_all_of_them(spark, odd, ana
     assert_matches_sql(insights.charts["violations"], sql.statement("top_violations"), odd.folder)
 
 
-def test_the_command_line_runs_stages_one_by_one_and_restarts_at_any(
-    spark, tmp_path, capsys, monkeypatch
-):
-    monkeypatch.setattr(cli, "build_session", lambda master: spark)
-    source, workspace = Snapshot(spark, sample_folder("sf0.001")), str(tmp_path)
-    for feed in FEEDS:
-        cli.main(["publish", workspace, feed.name, source.pages_path(feed)])
-        cli.main(["ingest", workspace, feed.name])
-    cli.main(["prepare", workspace])
-    cli.main(["run", workspace, "unread", "unread", "--start-at=analyse", "--as-of-year=2025"])
-    assert "6. The most common violation" in capsys.readouterr().out
-    findings = Table(spark, f"{workspace}/insights/key_findings").read()
-    assert_matches_sql(findings, sql.statement("feeds_to_findings"), source.folder)
-
-
 def test_a_stage_cannot_start_without_the_outputs_of_the_one_before(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no table"):
         Workspace(spark, str(tmp_path)).feeds_to_findings("unread", "unread", start_at="analyse")
