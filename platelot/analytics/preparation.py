@@ -144,9 +144,9 @@ def attach_buildings(
         "retailarea",
         "policeprct",
     )
-    day = F.col("inspection_date")
+    recent, day = cleaned.where(in_period(since)), F.col("inspection_date")
     return (
-        balanced_join(cleaned.where(in_period(since)), buildings, ["bbl"], "left", lot_numbers)
+        balanced_join(recent, buildings, ["bbl"], "left", lot_numbers, [*VISIT, "property_value"])
         .withColumnsRenamed({"dba": "restaurant_name", "boro": "borough"})
         .withColumns(
             {
@@ -181,7 +181,7 @@ def assessed_inspections(
     assessed = lots.where(F.col("assesstot").isNotNull())
     traits = [name for name in lots.columns if name not in ("address", "zipcode", "borough", "bbl")]
     buildings = assessed.select("bbl", "borough", F.col("zipcode").alias("lot_zipcode"), *traits)
-    joined = balanced_join(inspections, buildings, ["bbl"], left_keys=lot_numbers)
+    joined = balanced_join(inspections, buildings, ["bbl"], "inner", lot_numbers, VISIT)
     return joined.select(*INSPECTIONS.names, *buildings.columns[1:])
 
 

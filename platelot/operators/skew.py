@@ -2,23 +2,22 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platelot.sources.scratch import materialize
+from platelot.sources.scratch import materialize, release
 
-# A key with more rows than this is hot, and is split between tasks.
+# A key with no more rows than this is never worth splitting between tasks.
 HOT_KEY_ROWS_SETTING = "spark.platelot.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
-# The list of hot keys is broadcast, so it is bounded. A key that is not among this many largest
-# holds under a ten-thousandth of the rows, and is processed whole like any ordinary key.
-MAX_HOT_KEYS = 10_000
+# Pieces land on tasks by hash, so it takes many pieces per task to load them evenly.
+PIECES_PER_TASK = 16
 
 
-def hot_key_rows(spark: SparkSession) -> int:
-    """The number of rows above which a key counts as hot in this session."""
-    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle feeds in this session."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -35,7 +34,7 @@ def spread_if_small(rows: DataFrame, key: str, size: int | None = None) -> DataF
     """Spread rows over all cores by a unique key, ahead of costly parsing.
 
     Input that is large enough to give each core a split of its own is left as it is. For a
-    stream, ``size`` gives the bytes that are waiting.
+    stream, ``size`` bounds the bytes of a batch.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(rows) if size is None else size
@@ -45,11 +44,9 @@ def spread_if_small(rows: DataFrame, key: str, size: int | None = None) -> DataF
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """At most ``MAX_HOT_KEYS`` hot keys: a struct ``hot_key``, and its number of ``hot_rows``."""
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("hot_rows"))
-    hot = sizes.where(F.col("hot_rows") > hot_key_rows(rows.sparkSession))
-    largest = hot.orderBy(F.desc("hot_rows"), *keys).limit(MAX_HOT_KEYS)
-    return largest.select(F.struct(*keys).alias("hot_key"), "hot_rows")
+    """A struct ``hot_key`` for every key that holds more than its share of the rows."""
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_work"))
+    return _beyond_one_piece(sizes).select(F.struct(*keys).alias("hot_key"))
 
 
 def balanced_join(
@@ -58,6 +55,7 @@ def balanced_join(
     keys: Sequence[str],
     how: str = "inner",
     left_keys: DataFrame | None = None,
+    deal_by: Sequence[str] = (),
 ) -> DataFrame:
     """``left.join(right, keys, how)`` without any task receiving the whole of a hot key.
 
@@ -65,8 +63,10 @@ def balanced_join(
     keys are counted and joined on a grid. Adaptive execution alone would not do: it splits neither
     a side that was just aggregated nor the right side of a left join.
 
-    Counting evaluates both sides once more. ``left_keys`` can stand in for the left one: any
-    cheaper frame with about the same keys. A stream needs it. It affects only speed.
+    Two arguments affect only speed. ``left_keys`` is counted in place of the left side: any
+    cheaper frame with about the same keys. ``deal_by`` names narrow columns, of either side, that
+    tell most rows of a key apart. A side without any is dealt by all of its columns, which keeps
+    Spark from pruning them.
     """
     keys = list(keys)
     if how not in ("inner", "left", "left_semi", "left_anti"):
@@ -76,45 +76,54 @@ def balanced_join(
 
     for key in keys:
         right = right.where(F.col(key).isNotNull())
-    only_tests = how in ("left_semi", "left_anti")
-    if only_tests:
+    if how in ("left_semi", "left_anti"):
         right = right.select(*keys).distinct()
-    left_keys = left if left_keys is None else left_keys
-    grid = materialize(plan_grid(left_keys, right.limit(0) if only_tests else right, keys))
+    grid = materialize(plan_grid(left if left_keys is None else left_keys, right, keys))
     if grid.isEmpty():
+        release(grid)
         return left.join(right, keys, how)
-    return grid_join(left, right, keys, grid, how)
+    return grid_join(left, right, keys, grid, how, deal_by)
 
 
 def plan_grid(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Into how many pieces to split each side of each hot key, null included.
 
-    It has at most ``MAX_HOT_KEYS`` rows for either side.
+    A key's work is its rows on either side or their pairs, whichever is most. The grid is shaped
+    so that the fewest rows have to be copied.
     """
-    spark = left.sparkSession
-    on_left = hot_keys(left, keys).withColumnRenamed("hot_rows", "left_rows")
-    on_right = hot_keys(right, keys).withColumnRenamed("hot_rows", "right_rows")
-    return (
-        on_left.unionByName(on_right, allowMissingColumns=True)
-        .groupBy("hot_key")
-        .agg(
-            _pieces(spark, F.max("left_rows")).alias("_lines"),
-            _pieces(spark, F.max("right_rows")).alias("_columns"),
-        )
+    sides = left.select(*keys, F.lit(True).alias("_is_left")).union(
+        right.select(*keys, F.lit(False))
+    )
+    on_left, on_right = F.count_if("_is_left"), F.count_if(~F.col("_is_left"))
+    sizes = sides.groupBy(*keys).agg(
+        F.greatest(on_left, on_right, on_left.cast("double") * on_right).alias("_work"),
+        F.try_divide(on_left, on_right).alias("_ratio"),
+    )
+    pieces = F.col("_pieces")
+    lines = F.greatest(F.least(F.round(F.sqrt(pieces * F.col("_ratio"))), pieces), F.lit(1))
+    return _beyond_one_piece(sizes).select(
+        F.struct(*keys).alias("hot_key"),
+        lines.cast("int").alias("_lines"),
+        F.ceil(pieces / lines).cast("int").alias("_columns"),
     )
 
 
 def grid_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], grid: DataFrame, how: str = "inner"
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    grid: DataFrame,
+    how: str = "inner",
+    deal_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Join batches or streams, spreading the keys of a stored ``plan_grid`` over many tasks.
+    """Join, spreading the keys of a stored ``plan_grid`` over many tasks.
 
     A hot key's left rows are dealt over the lines of its grid and copied along them, and its right
     rows likewise over the columns, so that every pair meets in exactly one cell. Other keys are
     not copied.
     """
-    left = _place_in_grid(left, keys, grid, dealt="_line", copied="_column")
-    right = _place_in_grid(right, keys, grid, dealt="_column", copied="_line")
+    left = _place_in_grid(left, keys, grid, deal_by, dealt="_line", copied="_column")
+    right = _place_in_grid(right, keys, grid, deal_by, dealt="_column", copied="_line")
     right = right.drop("_lines", "_columns").withColumn("_matched", F.lit(True))
     joined = left.join(right, [*keys, "_line", "_column"], how)
     if how == "left":
@@ -123,15 +132,26 @@ def grid_join(
     return joined.drop("_line", "_lines", "_column", "_columns", "_matched")
 
 
-def _pieces(spark: SparkSession, rows: Column) -> Column:
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    wanted = F.greatest(F.ceil(rows / hot_key_rows(spark)), F.lit(1))
-    # Pieces land on tasks by hash, so it takes a few pieces per task to load them evenly.
-    return F.least(wanted, F.lit(4 * tasks)).cast("int")
+def _beyond_one_piece(sizes: DataFrame) -> DataFrame:
+    """The keys whose ``_work`` fills several ``_pieces``.
+
+    A piece is a fixed share of all work. So there are fewer such keys than ``PIECES_PER_TASK``
+    times the number of tasks, and their list can be broadcast without being cut.
+    """
+    spark = sizes.sparkSession
+    share = sizes.agg(F.sum("_work")).scalar() / (PIECES_PER_TASK * shuffle_tasks(spark))
+    smallest = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    pieces = F.ceil(F.col("_work") / F.greatest(share, F.lit(smallest)))
+    return sizes.withColumn("_pieces", pieces).where(F.col("_pieces") > 1)
 
 
 def _place_in_grid(
-    rows: DataFrame, keys: Sequence[str], grid: DataFrame, dealt: str, copied: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    grid: DataFrame,
+    deal_by: Sequence[str],
+    dealt: str,
+    copied: str,
 ) -> DataFrame:
     sized = (
         rows.withColumn("hot_key", F.struct(*keys))
@@ -140,8 +160,9 @@ def _place_in_grid(
         .fillna(1, ["_lines", "_columns"])
     )
     # Dealing by content, not at random, sends a row to the same cell when its task is retried.
+    content = [name for name in deal_by if name in rows.columns] or rows.columns
     pieces = F.col(f"{dealt}s")
-    piece = F.when(pieces > 1, F.pmod(F.xxhash64(*rows.columns), pieces).cast("int")).otherwise(0)
+    piece = F.when(pieces > 1, F.pmod(F.xxhash64(*content), pieces).cast("int")).otherwise(0)
     copies = F.sequence(F.lit(0), F.col(f"{copied}s") - 1)
     return sized.withColumn(dealt, piece).withColumn(copied, F.explode(copies))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from platelot.operators.ordered import SlicedRows, exact_medians, number_rows
 from platelot.operators.rows import first_per_key, one_of_each, top, unseen_rows
-from platelot.operators.skew import HOT_KEY_ROWS_SETTING, balanced_join
+from platelot.operators.skew import HOT_KEY_ROWS_SETTING, balanced_join, hot_keys, plan_grid
 from tests.support import column, frame, settings, tuples
 
 
@@ -56,6 +56,21 @@ def test_no_task_gets_the_whole_of_a_hot_key(spark, hot_side):
         assert largest_task_share(balanced_join(left, right, ["key"])) < 0.2
 
 
+def test_a_key_is_hot_by_its_pairs_even_if_neither_side_is(spark):
+    side = spark.range(99_000).select(F.lit(7).alias("key"))
+    [(key, lines, columns)] = plan_grid(side, side, ["key"]).collect()
+    assert key.key == 7 and lines > 1 and columns > 1 and lines * columns >= 32
+
+
+def test_every_key_beyond_its_share_is_hot_however_many_there_are(spark):
+    crowded = spark.range(12_000 * 20).select((F.col("id") % 12_000).alias("key"))
+    rows = crowded.union(spark.range(-100, 0)).coalesce(1)
+    with settings(spark, {HOT_KEY_ROWS_SETTING: "3", "spark.sql.shuffle.partitions": "4000"}):
+        assert hot_keys(rows, ["key"]).count() == 12_000
+    with settings(spark, {HOT_KEY_ROWS_SETTING: "3"}):
+        assert hot_keys(rows, ["key"]).isEmpty()
+
+
 def test_unsupported_join_is_refused(spark):
     with pytest.raises(ValueError, match="full"):
         balanced_join(spark.range(1), spark.range(1), ["id"], "full")
