@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platelot.operators.skew import balanced_join, fits_broadcast
-from platelot.sources.scratch import materialize
+from platelot.sources.scratch import materialize, release
 
 
 def label_components(rows: DataFrame, node: str, links: DataFrame, label: str) -> DataFrame:
@@ -26,7 +26,10 @@ def label_components(rows: DataFrame, node: str, links: DataFrame, label: str) -
         leaders = materialize(_choose_leaders(edges, len(passes)))
         passes.append(leaders)
         half_merged = _rename(edges, "a", leaders)
-        edges = _simplify(_rename(half_merged, "b", leaders, same_keys=edges))
+        merged = _simplify(_rename(half_merged, "b", leaders, same_keys=edges))
+        release(edges)
+        edges = merged
+    release(edges)
     labelled = _follow(rows.withColumn(label, F.col(node)), label, passes)
     return labelled.select(*dict.fromkeys([*rows.columns, label]))
 
@@ -58,7 +61,9 @@ def _choose_leaders(edges: DataFrame, pass_no: int) -> DataFrame:
 def _follow(rows: DataFrame, column: str, passes: Sequence[DataFrame]) -> DataFrame:
     """Apply all passes to a column. Large ones are composed from the last and smallest back."""
     if not all(map(fits_broadcast, passes[1:])):
-        passes = [materialize(_follow(passes[0], "leader", passes[1:]))]
+        composed = materialize(_follow(passes[0], "leader", passes[1:]))
+        release(*passes)
+        passes = [composed]
     for leaders in passes:
         rows = _rename(rows, column, leaders)
     return rows

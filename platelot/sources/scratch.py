@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterable, Sequence
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from pyspark.sql.types import StructType
 
 from platelot.sources.folders import hadoop_path
 
+_folder_of_table: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder that all executors can reach. It is removed when the application ends."""
@@ -28,9 +31,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     columns that they need, and Spark plans their joins from the table's real size.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark, "step")
+    rows.write.parquet(f"{folder}/rows")
+    table = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _folder_of_table[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free scratch tables that ``materialize`` returned and nothing will read again.
+
+    Any other frame is left alone.
+    """
+    for table in tables:
+        if folder := _folder_of_table.pop(table, None):
+            file_system, location = hadoop_path(table.sparkSession, folder)
+            file_system.cancelDeleteOnExit(location)
+            file_system.delete(location, True)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
