@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platelot.analytics.preparation import (
+    VISIT,
     clean_lots,
     cleaned_inspection_values,
     cleaned_lot_values,
@@ -88,7 +89,7 @@ def join_coverage(inspections: DataFrame, lots: DataFrame) -> DataFrame:
         .otherwise("no_value")
     )
     return (
-        balanced_join(rows, known_lots, ["bbl"], "left", left_keys=inspections)
+        balanced_join(rows, known_lots, ["bbl"], "left", inspections, deal_by=VISIT)
         .groupBy("boro", outcome.alias("outcome"))
         .agg(F.count("*").alias("num_rows"), restaurant_count().alias("num_restaurants"))
         .withColumn("row_share", _share_within("boro"))
@@ -147,7 +148,7 @@ def _blanked(name: str, cleaned: Mapping[str, Column]) -> Column:
 
 def _funnel(table_name: str, rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     outcome = F.coalesce(*(F.when(applies, name) for name, applies in rules.items()), F.lit("kept"))
-    distinct = rows.groupBy(*row_digest(rows.columns).values(), outcome.alias("outcome")).count()
+    distinct = rows.groupBy(row_digest(rows), outcome.alias("outcome")).count()
     counts = distinct.agg(
         F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("repeated"),
         *(F.count_if(F.col("outcome") == name).alias(name) for name in [*rules, "kept"]),

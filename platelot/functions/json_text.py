@@ -6,7 +6,7 @@ Left to itself ``from_json`` has three habits that a feed cannot afford:
   is parsed as an array element between two seals, and any error counts. A seal is the text's own
   hash, so both are found in their places only if the text was exactly one value.
 * It passes bare fractions through a double, which changes their digits. So they are parsed as
-  marked strings and unmarked afterwards.
+  marked strings and unmarked afterwards. The mark is the text's SHA-256, which no text can hold.
 * It returns a string and the text of any other value alike. Where the difference matters, the
   text is parsed with its strings emptied.
 """
@@ -27,7 +27,6 @@ _STRICT = {
     "columnNameOfCorruptRecord": "damage",
 }
 _SEAL_FIELD = "_seal"
-_NUMBER_MARK = "~bare-number-5f1c9e~"
 
 # The quantifiers are possessive, which keeps matching linear and off the stack in long texts.
 _STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
@@ -35,7 +34,6 @@ _NAME_OR_STRING = rf'("{_STRING_BODY}"\s*+:)|("){_STRING_BODY}(")'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _UP_TO_NEXT_FRACTION = rf'(?:"{_STRING_BODY}"|[^"\d-]++|-?\d++(?![.eE]))*+'
 _BARE_FRACTION = rf"\G({_UP_TO_NEXT_FRACTION})({_NUMBER})(?=\s*+[,}}\]])"
-_MARKED_FRACTION = rf'"{_NUMBER_MARK}({_NUMBER})"|\A{_NUMBER_MARK}'
 # A double as Java prints it, an infinite one, or a nested value.
 _MAY_HOLD_DOUBLE = r'\A(?:-?\d{1,7}\.(?:0|\d*[1-9])(?:E-?\d+)?\z|"-?Infinity|[\[{])'
 
@@ -61,11 +59,14 @@ def object_fields(text: Column, names: Sequence[str]) -> Column:
     def values(record: Column) -> Column:
         return F.when(record.isNotNull(), F.array(*(record[name] for name in names)))
 
+    def parse_marked(mark: Column) -> Column:
+        marked = _using(F.from_json(_mark_fractions(text, mark), record_type), values)
+        return F.transform(marked, lambda value: _unmark(value, mark))
+
     def with_exact_digits(found: Column) -> Column:
         # Marking costs as much as parsing, so it is kept for the few records that need it.
-        marked = _using(F.from_json(_mark_fractions(text), record_type), values)
         doubtful = F.exists(found, lambda value: value.rlike(_MAY_HOLD_DOUBLE))
-        return F.when(doubtful, F.transform(marked, _unmark)).otherwise(found)
+        return F.when(doubtful, _using(_mark_of(text), parse_marked)).otherwise(found)
 
     seal_json = f'{{"{_SEAL_FIELD}":%s}}'
     found = _parse(text, record_type, seal_json, lambda seal: seal[_SEAL_FIELD], values)
@@ -79,19 +80,22 @@ def array_objects(text: Column) -> Column:
     """
     texts = T.ArrayType(TEXT)
 
-    def keep_object(element: Column, shape: Column) -> Column:
-        return F.when(shape.startswith("{"), _unmark(element))
+    def parse_marked(mark: Column) -> Column:
+        def keep_object(element: Column, shape: Column) -> Column:
+            return F.when(shape.startswith("{"), _unmark(element, mark))
+
+        def objects(elements: Column) -> Column:
+            # Only a string that starts with a brace, perhaps escaped, could pass for an object.
+            ambiguous = text.contains('"{') | text.contains('"\\u007')
+            shapes = F.when(ambiguous, F.from_json(_empty_strings(text), texts)).otherwise(elements)
+            return F.zip_with(elements, shapes, keep_object)
 
-    def objects(elements: Column) -> Column:
-        # Only a string that starts with a brace, perhaps an escaped one, could pass for an object.
-        ambiguous = text.contains('"{') | text.contains('"\\u007')
-        shapes = F.when(ambiguous, F.from_json(_empty_strings(text), texts)).otherwise(elements)
-        return F.zip_with(elements, shapes, keep_object)
+        def parse(marked: Column) -> Column:
+            return _parse(marked, texts, "[%s]", lambda seal: F.get(seal, 0), objects)
 
-    def parse(marked: Column) -> Column:
-        return _parse(marked, texts, "[%s]", lambda seal: F.get(seal, 0), objects)
+        return _using(_mark_fractions(text, mark), parse)
 
-    return _using(_mark_fractions(text), parse)
+    return _using(_mark_of(text), parse_marked)
 
 
 def field_types(text: Column) -> Column:
@@ -148,13 +152,18 @@ def _parse(
     return _using(F.from_json(F.concat(envelope, F.lit("]}")), envelope_type, _STRICT), unseal)
 
 
-def _mark_fractions(text: Column) -> Column:
-    return F.regexp_replace(text, _BARE_FRACTION, f'$1"{_NUMBER_MARK}$2"')
+def _mark_of(text: Column) -> Column:
+    return F.sha2(text, 256)
+
+
+def _mark_fractions(text: Column, mark: Column) -> Column:
+    return F.regexp_replace(text, F.lit(_BARE_FRACTION), F.format_string('$1"%s$2"', mark))
 
 
-def _unmark(text: Column) -> Column:
-    restored = F.regexp_replace(text, _MARKED_FRACTION, "$1")
-    return F.when(text.contains(_NUMBER_MARK), restored).otherwise(text)
+def _unmark(text: Column, mark: Column) -> Column:
+    marked_fraction = F.format_string(rf'"%s({_NUMBER})"|\A%s', mark, mark)
+    restored = F.regexp_replace(text, marked_fraction, F.lit("$1"))
+    return F.when(text.contains(mark), restored).otherwise(text)
 
 
 def _empty_strings(text: Column) -> Column:

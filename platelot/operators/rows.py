@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 Order = Sequence[Column | str]
 
+DIGEST = "_digest"
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name, keeping repeats."""
@@ -52,14 +54,25 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFra
     return top_per_key(rows, keys, order, 1, "_place").drop("_place")
 
 
-def row_digest(columns: Sequence[str]) -> dict[str, Column]:
-    """Two 64-bit hashes that stand for a row when it is compared, so that it need not be shuffled.
+def row_digest(rows: DataFrame) -> Column:
+    """A SHA-256 that stands for a flat row when it is compared, so that it need not be shuffled.
 
-    Among a trillion rows, the chance that any two different ones share both is about 1 in 10**15.
+    It covers the length of every value, so neither nulls nor separators make two rows look alike.
     """
-    # Spark's hash skips nulls, so their places are hashed too.
-    content = [*columns, *map(F.isnull, columns)]
-    return {f"_digest_{half}": F.xxhash64(F.lit(half), *content) for half in (1, 2)}
+
+    def as_text(name: str, kind: str) -> Column:
+        # Adding zero turns -0.0 into 0.0, and a local time of day can occur twice.
+        exact = {"double": F.col(name) + 0.0, "timestamp": F.unix_micros(name)}
+        return exact.get(kind, F.col(name)).cast("string")
+
+    values = [F.col(n) if kind == "string" else as_text(n, kind) for n, kind in rows.dtypes]
+    lengths = F.array(*map(F.octet_length, values)).cast("string")
+    return F.unhex(F.sha2(F.concat_ws(",", lengths, *values), 256))
+
+
+def with_digest(rows: DataFrame) -> DataFrame:
+    """Add the ``row_digest`` of all columns as ``DIGEST``."""
+    return rows.withColumn(DIGEST, row_digest(rows))
 
 
 def one_of_each(rows: DataFrame) -> DataFrame:
@@ -68,18 +81,16 @@ def one_of_each(rows: DataFrame) -> DataFrame:
     ``distinct`` has to shuffle every column, however long. Here Spark shuffles the digest and just
     the columns that are read later.
     """
-    digest = row_digest(rows.columns)
-    return first_per_key(rows.withColumns(digest), list(digest), [F.lit(0)]).drop(*digest)
+    return first_per_key(with_digest(rows), [DIGEST], [F.lit(0)]).drop(DIGEST)
 
 
 def unseen_rows(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """The distinct ``incoming`` rows that a much larger ``stored`` table does not hold.
 
-    Of ``stored`` only digests are shuffled, and not even those while Spark can broadcast the
-    incoming ones.
+    ``stored`` has the same columns, or their ``DIGEST``. Only its digests are shuffled.
     """
-    digest = row_digest(incoming.columns)
-    keys, offered = list(digest), incoming.withColumns(digest)
-    held = stored.withColumns(digest).select(*keys).join(offered, keys, "left_semi").distinct()
-    unseen = first_per_key(offered, keys, [F.lit(0)]).join(held, keys, "left_anti")
-    return unseen.select(*incoming.columns)
+    if DIGEST not in stored.columns:
+        stored = with_digest(stored.select(*incoming.columns))
+    offered = first_per_key(with_digest(incoming), [DIGEST], [F.lit(0)])
+    held = stored.select(DIGEST).distinct()
+    return offered.join(held, DIGEST, "left_anti").select(*incoming.columns)
