@@ -1,7 +1,7 @@
 SELECT camis, dba, boro, zipcode,
        cuisine_description.trim(' ').lower() AS cuisine_description,
        inspection_date,
-       list_position(['Not Critical', 'Critical'], critical_flag) - 1 AS is_critical,
+       CASE critical_flag WHEN 'Critical' THEN 1 WHEN 'Not Critical' THEN 0 END AS is_critical,
        if(score < 0, NULL, score) AS score,
        grade.trim(' ').upper() AS grade,
        grade_date,

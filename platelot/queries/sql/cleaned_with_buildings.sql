@@ -5,8 +5,10 @@ SELECT camis, dba AS restaurant_name, boro AS borough, zipcode, cuisine_descript
        extract(year FROM inspection_date) AS inspection_year,
        extract(month FROM inspection_date) AS inspection_month,
        violation_description,
-       coalesce(['A (0-13)', 'B (14-27)', 'C (28+)'][1 + (score >= 14)::INT + (score >= 28)::INT],
-                'UNKNOWN') AS score_category,
+       CASE WHEN score IS NULL THEN 'UNKNOWN'
+            WHEN score < 14 THEN 'A (0-13)'
+            WHEN score < 28 THEN 'B (14-27)'
+            ELSE 'C (28+)' END AS score_category,
        (greatest(inspection_date, built_on) - built_on) / 365 AS building_age_at_inspection
 FROM cleaned
 LEFT JOIN (

@@ -4,10 +4,10 @@ WITH keyed AS (
 SELECT key[1] AS camis, key[2] AS restaurant_name, key[3] AS borough, key[4] AS cuisine_description,
        n AS num_inspections, mean AS avg_score, deviation AS score_std_dev, spread AS score_range,
        critical AS critical_rate, first_day AS first_inspection, last_day AS last_inspection,
-       coalesce(if(deviation > 10, 'High Score Volatility', NULL),
-                if(critical > 0.5, 'Frequent Critical Violations', NULL),
-                if(mean > 50, 'Consistently Poor Scores', NULL),
-                if(spread > 40, 'Extreme Score Swings', NULL),
-                'Normal') AS anomaly_type
+       CASE WHEN deviation > 10 THEN 'High Score Volatility'
+            WHEN critical > 0.5 THEN 'Frequent Critical Violations'
+            WHEN mean > 50 THEN 'Consistently Poor Scores'
+            WHEN spread > 40 THEN 'Extreme Score Swings'
+            ELSE 'Normal' END AS anomaly_type
 FROM ${group_measures}
 WHERE n >= 5
