@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from platelot.analytics.buildings import cheap_and_dear_tallies
 from platelot.functions.casts import is_finite
 from platelot.functions.categories import value_band
-from platelot.operators.linear import MAX_DENSE_UNKNOWNS, Moments, invert_covariance, solve
+from platelot.operators.linear import Moments, invert_covariance, solve
 from platelot.schemas import DOUBLE, LONG, TEXT, schema_of
 from platelot.sources.scratch import materialize, small_frame
 
@@ -57,9 +57,7 @@ def value_gap_uncertainty(
     ).where(F.col("score_gap").isNotNull())
 
 
-def adjusted_effects(
-    analysis: DataFrame, penalty: float = EFFECT_PENALTY, max_dense: int = MAX_DENSE_UNKNOWNS
-) -> DataFrame:
+def adjusted_effects(analysis: DataFrame, penalty: float = EFFECT_PENALTY) -> DataFrame:
     """The mean score of each value band, cuisine, zip code and year, net of the other three.
 
     The model is a constant plus one penalised effect per level. Its normal equations are counts
@@ -86,7 +84,7 @@ def adjusted_effects(
     on_diagonal, is_effect = F.col("row") == F.col("column"), F.col("row") != _CONSTANT
     entry = F.col("num_rows") + F.when(on_diagonal & is_effect, penalty).otherwise(0.0)
     levels = together.where(on_diagonal)
-    effects = solve(together.select("row", "column", entry.alias("entry")), levels, max_dense)
+    effects = solve(together.select("row", "column", entry.alias("entry")), levels)
 
     name_parts = F.split("row", ":", 2)
     fitted = levels.where(is_effect).join(effects, "row").withColumn("factor", name_parts[0])

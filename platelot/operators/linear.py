@@ -5,21 +5,15 @@ from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
 import numpy as np
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from platelot.operators.skew import balanced_join
-from platelot.schemas import DOUBLE, TEXT, schema_of
-from platelot.sources.scratch import materialize, small_frame
-
-# A system with at most this many unknowns is solved in memory.
-MAX_DENSE_UNKNOWNS = 2_000
+from platelot.sources.scratch import materialize, release
 
 # Columns count as dependent if their correlation matrix has an eigenvalue below this.
 _SINGULAR_BELOW = 1e-12
-_RELATIVE_RESIDUAL = 1e-11
-_MAX_ITERATIONS = 2_000
+_RELATIVE_RESIDUAL = 1e-12
 
 
 @dataclass(frozen=True)
@@ -60,47 +54,56 @@ def invert_covariance(covariance: np.ndarray) -> np.ndarray | None:
     return np.linalg.inv(correlation) / scaling
 
 
-def solve(matrix: DataFrame, targets: DataFrame, max_dense: int = MAX_DENSE_UNKNOWNS) -> DataFrame:
-    """Solve a sparse symmetric positive definite system whose unknowns have text names.
+def solve(matrix: DataFrame, targets: DataFrame) -> DataFrame:
+    """Solve a sparse symmetric positive definite system of any size.
 
     ``matrix`` has ``row``, ``column`` and ``entry``, and ``targets`` has ``row`` and ``target``
-    for every unknown. Gives ``row`` and ``solution``. A system too large for memory is solved on
-    the cluster.
+    for every unknown. Gives ``row`` and ``solution``.
+
+    The method is conjugate gradients, preconditioned by the diagonal, in the form of Chronopoulos
+    and Gear (1989). That needs its two inner products at the same moment, so an iteration is one
+    stored step that observes them. Every vector stays a DataFrame.
     """
-    unknowns = targets.select("row", "target").limit(max_dense + 1).toArrow()
-    if len(unknowns) > max_dense:
-        return _conjugate_gradients(matrix, targets)
-    names, entries = unknowns["row"], matrix.select("row", "column", "entry").toArrow()
-    rows, columns = (pc.index_in(entries[side], names).to_numpy() for side in ("row", "column"))
-    dense = np.zeros((len(names), len(names)))
-    dense[rows, columns] = entries["entry"].to_numpy()
-    solution = np.linalg.solve(dense, unknowns["target"].to_numpy())
-    schema = schema_of(row=TEXT, solution=DOUBLE)
-    return small_frame(matrix.sparkSession, zip(names.to_pylist(), solution.tolist()), schema)
-
-
-def _conjugate_gradients(matrix: DataFrame, targets: DataFrame) -> DataFrame:
-    """Conjugate gradients, preconditioned by the diagonal. Every vector stays a DataFrame."""
-    solution, residual, direction = F.col("solution"), F.col("residual"), F.col("direction")
-    scaled, image = residual / F.col("diagonal"), F.col("image")
-    diagonal = matrix.where(F.col("row") == F.col("column"))
-    state = materialize(
-        targets.join(diagonal.select("row", F.col("entry").alias("diagonal")), "row")
-        .withColumns({"solution": F.lit(0.0), "residual": F.col("target").cast("double")})
-        .withColumn("direction", scaled)
+    diagonal = matrix.where(F.col("row") == F.col("column")).select("row", "entry")
+    state = targets.join(diagonal, "row").select(
+        "row",
+        F.col("entry").alias("diagonal"),
+        F.col("target").cast("double").alias("residual"),
+        *(F.lit(0.0).alias(name) for name in ("solution", "direction", "direction_image")),
+    )
+    if state.isEmpty():
+        return state.select("row", "solution")
+    stored, error, curvature = _with_image(matrix, state)
+    enough, carry = error * _RELATIVE_RESIDUAL**2, 0.0
+    while not error <= enough:
+        if not curvature > 0:
+            raise ArithmeticError("the matrix is not positive definite")
+        step = error / curvature
+        direction = F.col("residual") / F.col("diagonal") + carry * F.col("direction")
+        image = F.col("image") + carry * F.col("direction_image")
+        moved = {
+            "solution": F.col("solution") + step * direction,
+            "residual": F.col("residual") - step * image,
+            "direction": direction,
+            "direction_image": image,
+        }
+        superseded, last_error = stored, error
+        stored, error, curvature = _with_image(matrix, stored.withColumns(moved).drop("image"))
+        release(superseded)
+        carry = error / last_error
+        curvature -= carry * error / step
+    return stored.select("row", "solution")
+
+
+def _with_image(matrix: DataFrame, state: DataFrame) -> tuple[DataFrame, float, float]:
+    """Store the state with the matrix times its scaled residual, and give two inner products."""
+    scaled, products = F.col("residual") / F.col("diagonal"), Observation()
+    on_diagonal = F.col("row") == F.col("column")
+    own = (F.max(F.when(on_diagonal, F.col(name))).alias(name) for name in state.columns[1:])
+    stored = materialize(
+        balanced_join(matrix, state.withColumnRenamed("row", "column"), ["column"])
+        .groupBy("row")
+        .agg(*own, F.sum(F.col("entry") * scaled).alias("image"))
+        .observe(products, *(F.sum(scaled * F.col(n)).alias(n) for n in ("residual", "image")))
     )
-    error = first_error = state.agg(F.sum(residual * scaled)).first()[0]
-    for _ in range(_MAX_ITERATIONS):
-        if error <= first_error * _RELATIVE_RESIDUAL**2:
-            return state.select("row", "solution")
-        vector = state.select(F.col("row").alias("column"), direction)
-        product = balanced_join(matrix, vector, ["column"]).groupBy("row")
-        product = product.agg(F.sum(F.col("entry") * direction).alias("image"))
-        state = materialize(state.drop("image").join(product, "row"))
-        step = error / state.agg(F.sum(direction * image)).first()[0]
-        state = state.withColumns(
-            {"solution": solution + step * direction, "residual": residual - step * image}
-        )
-        last_error, error = error, state.agg(F.sum(residual * scaled)).first()[0]
-        state = state.withColumn("direction", scaled + (error / last_error) * direction)
-    raise ArithmeticError(f"no convergence in {_MAX_ITERATIONS} iterations")
+    return stored, products.get["residual"], products.get["image"]

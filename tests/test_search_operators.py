@@ -126,13 +126,24 @@ def test_frequent_itemsets_of_any_size(spark):
     assert tuples(found) == sorted((list(items), n) for items, n in counts.items() if n >= 6)
 
 
-@pytest.mark.parametrize("max_dense", [2, 100], ids=["on the cluster", "in memory"])
-def test_solving_a_linear_system(spark, max_dense):
+@pytest.mark.usefixtures("any_size")
+def test_solving_a_linear_system(spark):
     dense, wanted = np.array([[4.0, 1, 0], [1, 30, 2], [0, 2, 5]]), np.array([1.0, -2, 0.5])
     entries = [(str(i), str(j), entry) for (i, j), entry in np.ndenumerate(dense) if entry]
     matrix = frame(spark, "row string, column string, entry double", entries)
     targets = frame(spark, "row string, target double", zip("012", dense @ wanted))
-    assert [x for _, x in tuples(solve(matrix, targets, max_dense))] == pytest.approx(wanted)
+    assert [x for _, x in tuples(solve(matrix, targets))] == pytest.approx(wanted)
+
+
+def test_thousands_of_unknowns_take_the_same_solver(spark):
+    wanted = np.random.default_rng(0).normal(size=2_500)
+    dense = 3 * np.eye(len(wanted))
+    dense[0, 1:] = dense[1:, 0] = 1
+    dense[0, 0] = len(wanted)
+    entries = [(i, j, dense[i, j]) for i, j in np.argwhere(dense).tolist()]
+    matrix = frame(spark, "row int, column int, entry double", entries)
+    targets = frame(spark, "row int, target double", enumerate(dense @ wanted))
+    assert [x for _, x in tuples(solve(matrix, targets))] == pytest.approx(wanted)
 
 
 def test_constant_and_dependent_columns_have_no_inverse(spark):
