@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from platelot.operators.rows import union_all
 from platelot.operators.skew import balanced_join
-from platelot.sources.scratch import materialize
+from platelot.sources.scratch import materialize, release
 
 
 def frequent_itemsets(
@@ -36,13 +36,16 @@ def frequent_itemsets(
     levels = [items.select(F.array(item).alias("itemset"), "support")]
     held = _extend(baskets.withColumn("itemset", F.slice("rest", 1, 0)))
     while True:
-        held = _extend(held)
-        counts = held.groupBy("itemset").agg(F.sum("copies").alias("support"))
+        grown = _extend(held)
+        counts = grown.groupBy("itemset").agg(F.sum("copies").alias("support"))
         frequent = materialize(counts.where(F.col("support") >= min_support))
         if frequent.isEmpty():
+            release(baskets, held, frequent)
             return union_all(levels)
         levels.append(frequent)
-        held = balanced_join(held, frequent, ["itemset"], "left_semi")
+        superseded, growing = held, grown.where(F.size("rest") > 0)
+        held = materialize(balanced_join(growing, frequent, ["itemset"], "left_semi"))
+        release(superseded)
 
 
 def _extend(held: DataFrame) -> DataFrame:
