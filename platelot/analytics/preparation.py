@@ -1,5 +1,6 @@
 """Cleaning the landed tables and joining inspections to the lots they took place on."""
 
+from collections.abc import Sequence
 from datetime import date
 from enum import StrEnum
 
@@ -13,6 +14,7 @@ from platelot.operators.ordered import number_rows
 from platelot.operators.rows import ascending, first_per_key, one_of_each
 from platelot.operators.skew import balanced_join
 from platelot.schemas import ANALYSIS, INSPECTIONS
+from platelot.sources.scratch import materialize, release
 
 # The analysis starts on this day. Comparing with a date, not its year, lets Parquet skip rows.
 FIRST_DAY = date(2015, 1, 1)
@@ -131,8 +133,9 @@ def attach_buildings(
     cleaned_lots: DataFrame,
     since: date = FIRST_DAY,
     lot_numbers: DataFrame | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """The analysis table from cleaned inspections and lots.
+    """The analysis table from cleaned inspections and lots, followed by the columns ``keep``.
 
     An inspection appears once for each row of its lot, or once without lot data. Borough and zip
     code are the inspection's. ``lot_numbers`` is a cheap frame to look for crowded lots in.
@@ -156,10 +159,21 @@ def attach_buildings(
                 "building_age_at_inspection": building_age(F.col("year_built"), day),
             }
         )
-        .select(*ANALYSIS.names)
+        .select(*ANALYSIS.names, *keep)
     )
 
 
+def lots_visited(lots: DataFrame, delivery: DataFrame) -> DataFrame:
+    """A scratch table of the lots that a delivery of inspections names.
+
+    While the delivery's lot numbers fit a broadcast, the other lots are never shuffled.
+    """
+    numbers = materialize(delivery.select("bbl").distinct())
+    visited = materialize(balanced_join(lots, numbers, ["bbl"], "left_semi").select(*lots.columns))
+    release(numbers)
+    return visited
+
+
 def analysis_data(
     inspections: DataFrame,
     lots: DataFrame,

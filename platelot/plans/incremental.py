@@ -6,16 +6,25 @@ point, and leaves the same tables.
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platelot.analytics.preparation import analysis_data, has_lot_number, in_period, is_complete
+from platelot.analytics.preparation import (
+    attach_buildings,
+    clean_inspections,
+    clean_lots,
+    has_lot_number,
+    in_period,
+    is_complete,
+    lots_visited,
+)
 from platelot.analytics.reports import monthly_trends
 from platelot.functions.dates import month_label
-from platelot.operators.rows import first_per_key, union_all, unseen_rows
+from platelot.operators.rows import DIGEST, first_per_key, union_all, unseen_rows, with_digest
 from platelot.operators.skew import balanced_join, spread_if_small
 from platelot.schemas import (
     ANALYSIS,
+    BYTES,
     INSPECTION_FEED,
     INSPECTIONS,
     LONG,
@@ -53,23 +62,42 @@ def take_in(messages: DataFrame, feed: Feed, quarantine: Table) -> DataFrame:
     return accepted_rows(decoded, feed)
 
 
+def _months_in(rows: DataFrame, month: Column) -> list[str]:
+    """The calendar bounds this list, and as literals it prunes the stored months."""
+    return sorted(rows.agg(F.collect_set(month)).first()[0])
+
+
+def _visit_month() -> Column:
+    day = F.col("inspection_date")
+    return F.when(day.isNull(), "undated").otherwise(month_label(F.year(day), F.month(day)))
+
+
 class MergedInspections:
-    """Distinct inspection rows, each with its ``origin``: ``stored`` at the start, or ``new``."""
+    """Distinct inspection rows, each with its ``origin``: ``stored`` at the start, or ``new``.
+
+    They are stored by month, and a merge reads only the months that its messages fall in.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = Table(spark, f"{folder}/table", schema_of(INSPECTIONS, origin=TEXT))
+        schema = schema_of(INSPECTIONS, origin=TEXT, month=TEXT)
+        self.table = Table(spark, f"{folder}/table", schema, partition_by=["month"])
         self.quarantine = Table(spark, f"{folder}/quarantine", QUARANTINE)
 
     def start_from(self, inspections: DataFrame) -> None:
         """Make the table hold the distinct rows of ``inspections``."""
-        self.table.replace(inspections.distinct().withColumn("origin", F.lit("stored")))
+        self.table.replace(self._filed(inspections.distinct(), "stored"))
 
     def merge(self, messages: DataFrame) -> DataFrame:
         """Add the rows that the table does not hold yet, and return the table."""
         incoming = take_in(messages, INSPECTION_FEED, self.quarantine).drop("msg_offset")
-        missing = unseen_rows(incoming, self.table.read())
-        self.table.append(missing.withColumn("origin", F.lit("new")))
-        return self.table.read()
+        touched = F.col("month").isin(_months_in(incoming, _visit_month()))
+        missing = unseen_rows(incoming, self.table.read().where(touched))
+        self.table.append(self._filed(missing, "new"))
+        return self.table.read().drop("month")
+
+    @staticmethod
+    def _filed(rows: DataFrame, origin: str) -> DataFrame:
+        return rows.withColumns({"origin": F.lit(origin), "month": _visit_month()})
 
 
 class UpsertedLots:
@@ -106,9 +134,9 @@ class UpsertedLots:
 class MonthlyAnalysis:
     """The analysis table by month and its monthly report, refreshed only where rows are gained.
 
-    ``inspections`` and ``lots`` are the landed tables that it is built from. They are not copied:
-    only the rows that came later are kept. A refresh stores those rows, their analysis rows and
-    the new report as one version, so the three always agree.
+    ``inspections`` and ``lots`` are the landed tables that it is built from. Each stored row keeps
+    the digest of its raw row, so a refresh reads only the months of its messages and never the
+    landed inspections. It stores the new rows and the new report as one version, so they agree.
     """
 
     def __init__(
@@ -120,7 +148,7 @@ class MonthlyAnalysis:
 
     def analysis(self) -> DataFrame:
         """The stored analysis table. A filter on year and month reads only those months."""
-        return union_all(map(self._analysis_in, self.versions.required()))
+        return self._stored().drop(DIGEST)
 
     def report(self) -> DataFrame:
         """The stored monthly report."""
@@ -130,7 +158,7 @@ class MonthlyAnalysis:
     def build(self) -> None:
         """Start over from the landed tables alone, storing every month and the report."""
         with self.versions.next_version() as version:
-            analysis = self._store_analysis(self.inspections, version)
+            analysis = self._store_analysis(self.inspections, self.lots, version)
             monthly_trends(analysis).write.parquet(f"{version}/monthly_trends")
 
     def refresh(self, messages: DataFrame) -> DataFrame:
@@ -139,14 +167,13 @@ class MonthlyAnalysis:
         quarantine = Table(self.spark, f"{self.versions.path}/quarantine", QUARANTINE)
         incoming = take_in(messages, INSPECTION_FEED, quarantine).drop("msg_offset")
         usable = incoming.where(is_complete() & in_period())
-        gained = materialize(unseen_rows(usable, self._known()))
+        delivered = month_label(*_MONTH).isin(_months_in(usable, _visit_month()))
+        gained = materialize(unseen_rows(usable, self._stored().where(delivered)))
         if not gained.isEmpty():
             with self.versions.next_version(delta=True) as version:
-                gained.write.parquet(f"{version}/arrivals")
-                added = self._store_analysis(gained, version)
-                # The calendar bounds this list, and as literals it prunes the stored months.
-                months = added.agg(F.collect_set(month_label(*_MONTH))).first()[0]
-                log.info("months that gain rows: %s", ", ".join(sorted(months)))
+                added = self._store_analysis(gained, lots_visited(self.lots, gained), version)
+                months = _months_in(added, month_label(*_MONTH))
+                log.info("months that gain rows: %s", ", ".join(months))
                 touched = month_label(*_MONTH).isin(months)
                 revised = monthly_trends(self.analysis().where(touched).unionByName(added))
                 before.where(~touched).union(revised).write.parquet(f"{version}/monthly_trends")
@@ -156,17 +183,17 @@ class MonthlyAnalysis:
         compared = self.report().join(sizes, _MONTH, "left").withColumn("rows_added", growth)
         return compared.drop("rows_before").orderBy(*_MONTH)
 
-    def _known(self) -> DataFrame:
-        _, *refreshes = self.versions.required()
-        reader = self.spark.read.schema(INSPECTIONS)
-        return union_all([self.inspections, *(reader.parquet(f"{v}/arrivals") for v in refreshes)])
+    def _stored(self) -> DataFrame:
+        return union_all(map(self._stored_in, self.versions.required()))
 
-    def _store_analysis(self, inspections: DataFrame, version: str) -> DataFrame:
-        rows = analysis_data(inspections, self.lots, as_of_year=self.as_of_year)
+    def _store_analysis(self, inspections: DataFrame, lots: DataFrame, version: str) -> DataFrame:
+        cleaned = clean_inspections(with_digest(inspections.distinct()))
+        buildings = clean_lots(lots.distinct(), self.as_of_year)
+        rows = attach_buildings(cleaned, buildings, lot_numbers=inspections, keep=[DIGEST])
         # Rebalancing gives a small month one file and splits a large one between tasks.
         rows.hint("rebalance", *_MONTH).write.partitionBy(*_MONTH).parquet(f"{version}/analysis")
-        return self._analysis_in(version)
+        return self._stored_in(version).drop(DIGEST)
 
-    def _analysis_in(self, version: str) -> DataFrame:
-        stored = self.spark.read.schema(ANALYSIS).parquet(f"{version}/analysis")
-        return stored.select(*ANALYSIS.names)
+    def _stored_in(self, version: str) -> DataFrame:
+        schema = schema_of(ANALYSIS, **{DIGEST: BYTES})
+        return self.spark.read.schema(schema).parquet(f"{version}/analysis").select(*schema.names)

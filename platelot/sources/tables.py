@@ -14,10 +14,20 @@ _AGE = "_age"
 
 
 class _StoredRows:
-    """What both kinds of table share. Without a schema, that of the stored files is used."""
+    """What both kinds of table share. Without a schema, that of the stored files is used.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
+    A filter on the columns ``partition_by``, which need a schema, reads only their folders.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | None = None,
+        partition_by: Sequence[str] = (),
+    ):
         self.spark = spark
+        self.partition_by = list(partition_by)
         self.path = path
         self.schema = schema
         self.versions = VersionedFolder(spark, path)
@@ -33,11 +43,16 @@ class _StoredRows:
     def _write(self, rows: DataFrame, *extra: Column, delta: bool) -> DataFrame:
         self.schema = self.schema or rows.schema
         with self.versions.next_version(delta) as folder:
-            rows.select(*self.schema.names, *extra).write.parquet(folder)
+            rows = rows.select(*self.schema.names, *extra)
+            if self.partition_by:
+                rows = rows.hint("rebalance", *self.partition_by)
+            rows.write.parquet(folder, partitionBy=self.partition_by or None)
         return self._scan([folder])
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
+        if self.partition_by:
+            return union_all(map(reader.parquet, folders)).select(*self.schema.names)
         return reader.parquet(*folders)
 
 

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from platelot.operators.rows import unseen_rows
 from platelot.plans.analysis import REPORTS, Exports, exports_folder, run_analysis
 from platelot.plans.end_to_end import Workspace
 from platelot.plans.incremental import MergedInspections, MonthlyAnalysis, UpsertedLots
@@ -106,6 +107,29 @@ def test_merging_twice_adds_nothing(spark, tmp_path):
         assert tuples(merged.quarantine.read(), "msg_offset") == [(3,)]
 
 
+def test_a_delivery_is_compared_with_its_own_months_only(spark, tmp_path, monkeypatch):
+    days = [date(2020, 1, 9), date(2020, 2, 9), date(2021, 2, 9), None]
+    rows = [inspection(inspection_date=day) for day in days]
+    landed = frame(spark, INSPECTIONS, rows)
+    sent = messages(spark, [rows[1], rows[1] | {"score": 1}, rows[3], rows[3] | {"score": 2}])
+    months_read = []
+
+    def spy(incoming, stored):
+        stored.collect()
+        scan = stored._jdf.queryExecution().executedPlan().collectLeaves().head()
+        months_read.append(scan.metrics().apply("numPartitions").value())
+        return unseen_rows(incoming, stored)
+
+    monkeypatch.setattr("platelot.plans.incremental.unseen_rows", spy)
+    merged = MergedInspections(spark, f"{tmp_path}/merged")
+    merged.start_from(landed)
+    assert tuples(merged.merge(sent).where("origin = 'new'"), "score") == [(1,), (2,)]
+    monthly = MonthlyAnalysis(landed, frame(spark, LOTS, [lot()]), f"{tmp_path}/monthly")
+    monthly.build()
+    assert tuples(monthly.refresh(sent), "rows_added") == [(0,), (0,), (1,)]
+    assert months_read == [2, 1]
+
+
 def test_upserts_give_one_result_in_any_order(spark, tmp_path):
     lots = UpsertedLots(spark, str(tmp_path))
     stored = [lot(bbl=bbl, yearbuilt=year) for bbl in (0, 1, 2) for year in (1901, 1902)]
