@@ -16,7 +16,7 @@ from platelot.sources.messages import field_census
 from platelot.sources.scratch import scratch_folder
 from platelot.sources.topics import FolderTopic
 from platelot.streaming import live_tables
-from platelot.streaming.consumer import LandedTable, consume
+from platelot.streaming.consumer import BATCH_SIZE, LandedTable, consume
 from platelot.streaming.producer import publish_pages, publish_rows
 
 # The moment at which ``ingest_restart`` stops its consumer for the first time.
@@ -58,6 +58,17 @@ def ingest_lots(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingest(Snapshot(spark, data_dir), LOT_FEED).rows()
 
 
+def ingest_in_batches(
+    spark: SparkSession, data_dir: str, batch_size: int = BATCH_SIZE
+) -> DataFrame:
+    """Land both topics in batches of 10,000, and show each message's batch and running total."""
+    source = Snapshot(spark, data_dir)
+    ledgers = map_concurrently(spark, lambda f: _ingest(source, f, batch_size).ledger(), FEEDS)
+    stacked = stack_named("topic", {feed.name: ledger for feed, ledger in zip(FEEDS, ledgers)})
+    bbl = F.when(F.col("landed"), F.col("bbl")).alias("bbl")
+    return stacked.select("topic", "msg_offset", "landed", bbl, "batch_no", "landed_so_far")
+
+
 def load_inspections_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the inspections from fetched pages through a topic into a typed table."""
     return _load(Snapshot(spark, data_dir), INSPECTION_FEED)
@@ -88,7 +99,7 @@ def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily and running totals of the messages received, accepted and rejected."""
     source = Snapshot(spark, data_dir)
-    topics = {feed: source.topic(feed).stream(spark) for feed in FEEDS}
+    topics = {feed: source.topic(feed).stream(spark, drain=True) for feed in FEEDS}
     return live_tables.track_progress(topics, scratch_folder(spark, "progress"))
 
 
@@ -139,9 +150,9 @@ def _publish(source: Snapshot, feed: Feed) -> DataFrame:
     return topic.read(source.spark).select("fetch_id", "element_no", *as_text)
 
 
-def _ingest(source: Snapshot, feed: Feed) -> LandedTable:
+def _ingest(source: Snapshot, feed: Feed, batch_size: int | None = None) -> LandedTable:
     table = LandedTable(source.spark, scratch_folder(source.spark, "ingest"), feed)
-    consume(source.topic(feed), table)
+    consume(source.topic(feed), table, batch_size)
     return table
 
 

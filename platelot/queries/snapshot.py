@@ -61,7 +61,7 @@ class Snapshot:
 
     def arriving_rows(self, feed: Feed) -> DataFrame:
         """A feed's accepted messages as a stream of typed rows."""
-        return accepted_rows(decode(self.topic(feed).stream(self.spark), feed), feed)
+        return accepted_rows(decode(self.topic(feed).stream(self.spark, drain=True), feed), feed)
 
     def cleaned_inspections(self) -> DataFrame:
         """The distinct inspection rows, cleaned."""

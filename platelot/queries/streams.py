@@ -2,27 +2,28 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platelot.queries.snapshot import Snapshot
+from platelot.queries.snapshot import AS_OF_YEAR, Snapshot
 from platelot.schemas import FEEDS, INSPECTION_FEED, INSPECTIONS
-from platelot.sources.messages import skim_lot_numbers
-from platelot.sources.scratch import materialize, scratch_folder
+from platelot.sources.scratch import scratch_folder
 from platelot.sources.topics import stream_parquet
 from platelot.streaming import live_tables
 from platelot.streaming.consumer import LandedTable, consume
+from platelot.streaming.live_analysis import LiveAnalysis
 
 
 def stream_distinct_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop redelivered records while ingesting, so that the table never needs a rewrite."""
-    return _land_without_copies(Snapshot(spark, data_dir)).rows()
+    table = LandedTable(spark, scratch_folder(spark, "distinct"), INSPECTION_FEED)
+    consume(Snapshot(spark, data_dir).topic(INSPECTION_FEED), table, distinct=True)
+    return table.rows()
 
 
 def stream_analysis_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean inspection messages and add their buildings as they arrive."""
     source = Snapshot(spark, data_dir)
-    landed = _land_without_copies(source)
-    lots = materialize(source.cleaned_lots())
-    folder = scratch_folder(spark, "analysis")
-    return live_tables.track_analysis_table(landed.stream_rows(), lots, landed.rows(), folder)
+    table = LiveAnalysis(source.lots(), scratch_folder(spark, "analysis"), AS_OF_YEAR)
+    table.follow(source.topic(INSPECTION_FEED))
+    return table.rows()
 
 
 def stream_monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,17 +48,10 @@ def stream_join_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair inspection messages with assessed lot messages, whichever comes first."""
     source = Snapshot(spark, data_dir)
     inspections, lots = map(source.arriving_rows, FEEDS)
-    history = tuple(skim_lot_numbers(source.messages(feed)) for feed in FEEDS)
-    return live_tables.join_topics(inspections, lots, history, scratch_folder(spark, "pairs"))
+    return live_tables.join_topics(inspections, lots, scratch_folder(spark, "pairs"))
 
 
 def stream_current_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each restaurant's newest grade, which a late old record never overwrites."""
     rows = Snapshot(spark, data_dir).arriving_rows(INSPECTION_FEED)
     return live_tables.track_current_grades(rows, scratch_folder(spark, "grades"))
-
-
-def _land_without_copies(source: Snapshot) -> LandedTable:
-    table = LandedTable(source.spark, scratch_folder(source.spark, "distinct"), INSPECTION_FEED)
-    consume(source.topic(INSPECTION_FEED), table, distinct=True)
-    return table

@@ -77,12 +77,6 @@ def drop_accepted_payloads(decoded: DataFrame) -> DataFrame:
     )
 
 
-def skim_lot_numbers(messages: DataFrame) -> DataFrame:
-    """The ``bbl`` that each message seems to carry. Unchecked, but enough to find hot lots by."""
-    digits = F.regexp_extract(F.col("msg_value").cast(TEXT), r'"bbl"\s*:\s*"?(\d{1,18})', 1)
-    return messages.select(F.nullif(digits, F.lit("")).cast("long").alias("bbl"))
-
-
 def message_key(key_text: Column | None) -> Column:
     """A message's key in UTF-8: empty if the record lacks it, null on a topic without keys."""
     if key_text is None:

@@ -1,7 +1,10 @@
 """Topics of messages: on Kafka, or in a folder of Parquet files where there is no broker."""
 
+import math
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import compress
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from platelot.operators.ordered import SlicedRows
 from platelot.operators.skew import estimated_bytes, spread_if_small
 from platelot.schemas import INT, LONG, MESSAGES, schema_of
 from platelot.sources.folders import exists, hadoop_path
+from platelot.sources.scratch import release
+from platelot.streaming.runtime import run_stream
 
 # A message made from a page, with the page's number and the record's place in it.
 PUBLISHED = schema_of(MESSAGES, fetch_id=LONG, element_no=INT)
@@ -24,8 +30,17 @@ _KAFKA_PARTITION_BITS = 16
 class Topic(Protocol):
     """Where a producer writes and consumers read."""
 
-    def stream(self, spark: SparkSession, batch_size: int | None = None) -> DataFrame:
-        """The messages from the earliest on, in batches of at most ``batch_size`` if given."""
+    def stream(self, spark: SparkSession, drain: bool = False) -> DataFrame:
+        """The messages from the earliest on, each batch taking all that are waiting.
+
+        With ``drain`` the stream will end with the present backlog, and may be tuned to its size.
+        """
+
+    def batches(self, spark: SparkSession, batch_size: int, folder: str) -> DataFrame:
+        """The present backlog as a stream of batches of at most ``batch_size`` messages.
+
+        ``folder`` belongs to the consumer, and holds whatever it takes to cut them.
+        """
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         """A writer that appends a stream of messages."""
@@ -50,44 +65,78 @@ def stream_parquet(
 
 
 def stream_for_parsing(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: StructType, drain: bool
 ) -> DataFrame:
-    """``stream_parquet``, with a small backlog spread over all cores by its first column."""
-    rows = stream_parquet(spark, path, schema, files_per_batch)
+    """``stream_parquet``, with a small backlog spread over all cores by its first column.
+
+    That is only for a stream that will ``drain``: the batches of any other may grow without bound.
+    """
+    rows = stream_parquet(spark, path, schema)
+    if not drain:
+        return rows
     waiting = estimated_bytes(spark.read.schema(schema).parquet(path))
     return spread_if_small(rows, schema.names[0], waiting)
 
 
+def _write_even_files(messages: DataFrame, per_file: int, folder: str) -> None:
+    """Write files of ``per_file`` consecutive messages each, and after them one with the rest."""
+    in_order = SlicedRows.sort(messages, "msg_offset")
+    file_no = F.expr(f"(place - 1) div {per_file}")
+    numbered = in_order.running_sums([], place=F.lit(1)).rows()
+    full_files, left_over = divmod(in_order.rows().count(), per_file)
+    for part in compress([file_no < full_files, file_no == full_files], [full_files, left_over]):
+        files = numbered.where(part).repartition(file_no).sortWithinPartitions("place")
+        files.drop("place").write.option("maxRecordsPerFile", per_file).parquet(folder, "append")
+    release(in_order.sliced)
+
+
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet files. A batch is made of whole files, and of at least one."""
+    """A topic kept as Parquet files of any length."""
 
     path: str
-    messages_per_file: int = MESSAGES_PER_FILE
 
     @classmethod
-    def create(cls, spark: SparkSession, path: str, batch_size: int | None = None) -> "FolderTopic":
-        """Make the folder if it is missing, for files small enough to fit ``batch_size``."""
+    def create(cls, spark: SparkSession, path: str) -> "FolderTopic":
+        """Make the folder if it is missing."""
         file_system, location = hadoop_path(spark, path)
         file_system.mkdirs(location)
-        return cls(path, min(batch_size or MESSAGES_PER_FILE, MESSAGES_PER_FILE))
+        return cls(path)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages sent so far."""
         return spark.read.schema(PUBLISHED).parquet(self.path)
 
-    def stream(self, spark: SparkSession, batch_size: int | None = None) -> DataFrame:
-        files = max(1, batch_size // self.messages_per_file) if batch_size else None
-        return stream_for_parsing(spark, self.path, MESSAGES, files)
+    def stream(self, spark: SparkSession, drain: bool = False) -> DataFrame:
+        return stream_for_parsing(spark, self.path, MESSAGES, drain)
+
+    def batches(self, spark: SparkSession, batch_size: int, folder: str) -> DataFrame:
+        """Spark takes files whole, so new messages are first copied into files of even length."""
+        files_per_batch = math.ceil(batch_size / MESSAGES_PER_FILE)
+        file_system, ready = hadoop_path(spark, f"{folder}/ready")
+        file_system.mkdirs(ready)
+
+        def cut(backlog: DataFrame, number: int) -> None:
+            draft, done = f"{folder}/draft-{uuid.uuid4().hex}", f"{folder}/ready/{number}"
+            source, target = (hadoop_path(spark, path)[1] for path in (draft, done))
+            if not file_system.exists(target):
+                file_system.mkdirs(source)
+                _write_even_files(backlog, batch_size // files_per_batch, draft)
+                if not file_system.rename(source, target):
+                    raise OSError(f"could not publish {draft} as {done}")
+
+        cutter = self.stream(spark).writeStream.foreachBatch(cut)
+        run_stream(spark, cutter, f"{folder}/checkpoint")
+        return stream_parquet(spark, f"{folder}/ready/*", MESSAGES, files_per_batch)
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         writer = messages.writeStream.format("parquet")
-        return writer.options(path=self.path, maxRecordsPerFile=self.messages_per_file)
+        return writer.options(path=self.path, maxRecordsPerFile=MESSAGES_PER_FILE)
 
     def deliver(self, messages: DataFrame) -> None:
         if exists(messages.sparkSession, f"{self.path}/_spark_metadata"):
             raise ValueError(f"a stream writes {self.path}; its readers would not see other files")
-        writer = messages.write.option("maxRecordsPerFile", self.messages_per_file)
+        writer = messages.write.option("maxRecordsPerFile", MESSAGES_PER_FILE)
         writer.mode("append").parquet(self.path)
 
 
@@ -109,7 +158,11 @@ class KafkaTopic:
         """The options of the Kafka sink."""
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
 
-    def stream(self, spark: SparkSession, batch_size: int | None = None) -> DataFrame:
+    def stream(self, spark: SparkSession, drain: bool = False) -> DataFrame:
+        reader = spark.readStream.format("kafka").options(**self.read_options())
+        return from_kafka_records(reader.load())
+
+    def batches(self, spark: SparkSession, batch_size: int, folder: str) -> DataFrame:
         reader = spark.readStream.format("kafka").options(**self.read_options(batch_size))
         return from_kafka_records(reader.load())
 

@@ -1,19 +1,25 @@
 """Consuming a topic into a typed table and a quarantine."""
 
+import time
 from collections import Counter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from platelot.functions.text import fingerprint
-from platelot.schemas import INT, QUARANTINE, TEXT, Feed, schema_of
+from platelot.operators.skew import balanced_join
+from platelot.schemas import INT, QUARANTINE, TEXT, TIMESTAMP, Feed, schema_of
 from platelot.sources.folders import VersionedFolder, exists
 from platelot.sources.messages import decode, drop_accepted_payloads, is_accepted
-from platelot.sources.scratch import small_frame
-from platelot.sources.topics import Topic, stream_parquet
+from platelot.sources.scratch import materialize, small_frame
+from platelot.sources.topics import Topic
 from platelot.streaming.copies import drop_copies
 from platelot.streaming.runtime import run_stream
 
+BATCH_SIZE = 10_000
+
+_POLL_SECONDS = 1
 _ACCEPTED = "accepted"
 _QUARANTINED = "quarantined"
 
@@ -30,7 +36,9 @@ class LandedTable:
         self.spark = spark
         self.feed = feed
         self.versions = VersionedFolder(spark, path)
-        self._sink_schema = schema_of(QUARANTINE, feed.schema, run_no=INT, outcome=TEXT)
+        self._sink_schema = schema_of(
+            QUARANTINE, feed.schema, run_no=INT, batch_time=TIMESTAMP, outcome=TEXT
+        )
 
     def exists(self) -> bool:
         """Whether the table has been created."""
@@ -44,7 +52,7 @@ class LandedTable:
             initial_rows.select(*self.feed.schema.names).write.parquet(f"{folder}/initial")
 
     def folder(self, part: str) -> str:
-        """The current ``initial``, ``consumed`` or ``checkpoint`` folder."""
+        """The current ``initial``, ``consumed``, ``batches`` or ``checkpoint`` folder."""
         return f"{self.versions.required()[-1]}/{part}"
 
     def rows(self) -> DataFrame:
@@ -54,24 +62,31 @@ class LandedTable:
 
     def consumed_rows(self) -> DataFrame:
         """The rows that came from messages, led by ``msg_offset`` and the consumer's ``run_no``."""
-        return self._sink(_ACCEPTED).select("msg_offset", "run_no", *self.feed.schema.names)
-
-    def stream_rows(self) -> DataFrame:
-        """The consumed rows as a stream, for jobs that follow the table without parsing again."""
-        sink = stream_parquet(self.spark, self.folder("consumed"), self._sink_schema)
-        accepted = sink.where(F.col("outcome") == _ACCEPTED)
-        return accepted.select("msg_offset", *self.feed.schema.names)
+        accepted = self._sink().where(F.col("outcome") == _ACCEPTED)
+        return accepted.select("msg_offset", "run_no", *self.feed.schema.names)
 
     def quarantine(self) -> DataFrame:
         """The rejected messages, with their bytes unchanged and the reason."""
-        return self._sink(_QUARANTINED).select(*QUARANTINE.names)
-
-    def _sink(self, outcome: str) -> DataFrame:
+        return self._sink().where(F.col("outcome") == _QUARANTINED).select(*QUARANTINE.names)
+
+    def ledger(self) -> DataFrame:
+        """Every consumed message with whether it ``landed``, and the batch that committed it.
+
+        ``batch_no`` counts the batches from 1, and ``landed_so_far`` the rows up to its end.
+        """
+        consumed = self._sink().withColumn("landed", F.col("outcome") == _ACCEPTED)
+        in_order = Window.orderBy("batch_time")
+        batches = consumed.groupBy("batch_time").agg(
+            F.row_number().over(in_order).cast("long").alias("batch_no"),
+            F.sum(F.count_if("landed")).over(in_order).alias("landed_so_far"),
+        )
+        return balanced_join(consumed, materialize(batches), ["batch_time"], deal_by=["msg_offset"])
+
+    def _sink(self) -> DataFrame:
         folder = self.folder("consumed")
         if not exists(self.spark, folder):
             return small_frame(self.spark, [], self._sink_schema)
-        sink = self.spark.read.schema(self._sink_schema).parquet(folder)
-        return sink.where(F.col("outcome") == outcome)
+        return self.spark.read.schema(self._sink_schema).parquet(folder)
 
 
 def consume(
@@ -84,28 +99,56 @@ def consume(
 ) -> Counter:
     """Append the messages that earlier runs have not read, creating the table on a first start.
 
-    A bad message goes to the quarantine and holds up nothing else. With ``distinct``, which must
-    not change between resets, a row equal to one consumed before is dropped. ``run_no`` is stored
-    with each row. Returns this run's counts of ``accepted`` and ``quarantined`` messages.
+    Each batch is committed on its own. It has at most ``batch_size`` messages, or without one all
+    that are waiting. A bad message goes to the quarantine and holds up nothing else. With
+    ``distinct``, a row equal to one consumed before is dropped. Neither option may be turned on or
+    off between resets. ``run_no`` is stored with each row. Returns this run's counts of
+    ``accepted`` and ``quarantined`` messages.
     """
+    spark = table.spark
     if not table.exists():
         table.reset()
-    messages = topic.stream(table.spark, batch_size)
+    checkpoint = table.folder("checkpoint"), f"{table.folder('batches')}/position"
+    own, other = reversed(checkpoint) if batch_size else checkpoint
+    if exists(spark, other):
+        raise ValueError("reset the table before turning its batch size on or off")
+
+    def land(messages: DataFrame, until_drained: bool) -> Counter:
+        return run_stream(spark, _writer(messages, table, distinct, run_no), own, until_drained)
+
+    if not batch_size:
+        return land(topic.stream(spark, drain), drain)
+    while True:
+        counts = land(topic.batches(spark, batch_size, table.folder("batches")), True)
+        if drain:
+            return counts
+        time.sleep(_POLL_SECONDS)
+
+
+def without_repeats(decoded: DataFrame, feed: Feed) -> DataFrame:
+    """A decoded stream without the rows seen before. Every rejected message stays."""
+    rejected_at = F.when(~is_accepted(), F.col("msg_offset")).alias("rejected_at")
+    return drop_copies(decoded, fingerprint(*feed.schema.names, rejected_at), *decoded.columns)
+
+
+def _writer(
+    messages: DataFrame, table: LandedTable, distinct: bool, run_no: int | None
+) -> DataStreamWriter:
     decoded = drop_accepted_payloads(decode(messages, table.feed)).observe(
         "messages",
         F.count_if(is_accepted()).alias(_ACCEPTED),
         F.count_if(~is_accepted()).alias(_QUARANTINED),
     )
     if distinct:
-        # A rejected message is told apart by its offset, so every one reaches the quarantine.
-        rejected_at = F.when(~is_accepted(), F.col("msg_offset")).alias("rejected_at")
-        identity = fingerprint(*table.feed.schema.names, rejected_at)
-        decoded = drop_copies(decoded, identity, *decoded.columns)
-    outcome = F.when(is_accepted(), _ACCEPTED).otherwise(_QUARANTINED)
-    writer = (
-        decoded.withColumns({"run_no": F.lit(run_no).cast(INT), "outcome": outcome})
+        decoded = without_repeats(decoded, table.feed)
+    stamps = {
+        "run_no": F.lit(run_no).cast(INT),
+        "batch_time": F.current_timestamp(),
+        "outcome": F.when(is_accepted(), _ACCEPTED).otherwise(_QUARANTINED),
+    }
+    return (
+        decoded.withColumns(stamps)
         .writeStream.format("parquet")
         .partitionBy("outcome")
         .option("path", table.folder("consumed"))
     )
-    return run_stream(table.spark, writer, table.folder("checkpoint"), drain)

@@ -13,18 +13,12 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from platelot.analytics.preparation import (
-    attach_buildings,
-    clean_inspections,
-    has_lot_number,
-    in_period,
-)
+from platelot.analytics.preparation import clean_inspections, has_lot_number, in_period
 from platelot.analytics.reports import NORMAL, restaurant_profiles
 from platelot.functions.dates import recent_mondays, utc_day
 from platelot.functions.measures import critical_rate
 from platelot.functions.text import fingerprint, trimmed_upper
 from platelot.operators.rows import union_all
-from platelot.operators.skew import grid_join, plan_grid
 from platelot.schemas import DATE, INSPECTIONS, LONG, TEXT, Feed, schema_of
 from platelot.sources.messages import decode, is_accepted
 from platelot.sources.scratch import small_frame
@@ -33,6 +27,7 @@ from platelot.streaming.copies import drop_copies
 from platelot.streaming.runtime import run_stream
 
 ROLLING_WEEKS = 4
+JOIN_FAN_OUT = 8
 
 PROGRESS = schema_of(
     topic=TEXT, msg_date=DATE, received=LONG, accepted=LONG, rejected=LONG, accepted_so_far=LONG
@@ -145,45 +140,33 @@ def track_current_grades(inspections: DataFrame, folder: str, drain: bool = True
     return _after_each_batch(grades, "update", table.upsert, table, folder, drain)
 
 
-def track_analysis_table(
-    distinct_inspections: DataFrame,
-    cleaned_lots: DataFrame,
-    lot_numbers: DataFrame,
-    folder: str,
-    drain: bool = True,
-) -> DataFrame:
-    """The analysis table of a stream without copies, against a fixed table of lots.
-
-    A stream cannot be counted, so crowded lots are looked for in ``lot_numbers``: any table of
-    inspections with a similar spread, such as those landed so far.
-    """
-    cleaned = clean_inspections(distinct_inspections)
-    return _append(attach_buildings(cleaned, cleaned_lots, lot_numbers=lot_numbers), folder, drain)
-
-
 def join_topics(
     inspections: DataFrame,
     lots: DataFrame,
-    lot_numbers: tuple[DataFrame, DataFrame],
     folder: str,
+    fan_out: int = JOIN_FAN_OUT,
     drain: bool = True,
 ) -> DataFrame:
     """Pair the inspection messages of each lot with its assessed lot messages, in any order.
 
-    Both inputs are decoded rows with ``msg_offset``. ``lot_numbers`` has a batch of ``bbl`` values
-    for each, such as those of its history, and lots that are hot there are split between tasks.
-    State cannot be moved later, so this is settled at the first start and kept in the folder.
+    Both inputs are decoded rows with ``msg_offset``. Any lot may turn hot, and state cannot be
+    moved later. So the inspections of every lot are dealt over ``fan_out`` shares, each of which
+    keeps the lot's messages. It is kept in the folder, and a later start cannot change it.
     """
-    grid = Table(inspections.sparkSession, f"{folder}/hot_lots")
-    if not grid.exists():
-        grid.replace(plan_grid(*(side.where(has_lot_number()) for side in lot_numbers), ["bbl"]))
+    settled = Table(inspections.sparkSession, f"{folder}/fan_out", schema_of(shares=LONG))
+    if not settled.exists():
+        settled.replace(small_frame(settled.spark, [(fan_out,)], settled.schema))
+    elif settled.read().first().shares != fan_out:
+        raise ValueError(f"{folder} was started with another fan_out")
     visits = inspections.where(has_lot_number()).select(
         F.col("msg_offset").alias("inspection_offset"), "bbl", "camis", "inspection_date", "score"
     )
     buildings = lots.where(has_lot_number() & F.col("assesstot").isNotNull()).select(
         F.col("msg_offset").alias("lot_offset"), "bbl", "assesstot", "yearbuilt"
     )
-    pairs = grid_join(visits, buildings, ["bbl"], grid.read())
+    dealt = visits.withColumn("share", F.pmod(F.hash("inspection_offset"), F.lit(fan_out)))
+    copied = buildings.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(fan_out - 1))))
+    pairs = dealt.join(copied, ["bbl", "share"]).drop("share")
     offsets = ["inspection_offset", "lot_offset"]
     return _append(pairs.select(*offsets, *pairs.drop(*offsets).columns), folder, drain)
 

@@ -25,7 +25,7 @@ def publish_pages(
     Returns this run's counts of messages ``sent``, ``unreadable_pages`` and ``skipped_elements``,
     the last being array elements that are not objects.
     """
-    pages = split_pages(stream_for_parsing(spark, pages_path, RESPONSES)).observe(
+    pages = split_pages(stream_for_parsing(spark, pages_path, RESPONSES, drain)).observe(
         "pages",
         F.sum("num_records").alias("sent"),
         F.count_if(F.col("elements").isNull()).alias("unreadable_pages"),

@@ -49,13 +49,11 @@ def run_stream(
 
 def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     """Start with defaults for what the session leaves unset. A stream copies its settings."""
-    cores = str(spark.sparkContext.defaultParallelism)
-    defaults = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": cores}
     with _starting:
-        unset = [name for name in defaults if spark.conf.get(name, None) is None]
+        unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
         try:
             for name in unset:
-                spark.conf.set(name, defaults[name])
+                spark.conf.set(name, _STATE_ON_DISK[name])
             return writer.option("checkpointLocation", checkpoint).start()
         finally:
             for name in unset:

@@ -7,16 +7,17 @@ from datetime import date
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, StreamingQueryException
+from pyspark.sql import functions as F
 
-from platelot.queries import sql
-from platelot.queries.snapshot import Snapshot
+from platelot.queries import feeds, sql
+from platelot.queries.snapshot import AS_OF_YEAR, Snapshot
 from platelot.schemas import FEEDS, INSPECTION_FEED, INSPECTIONS, LOT_FEED, LOTS, RESPONSES
-from platelot.sources.messages import skim_lot_numbers
-from platelot.sources.tables import Table
+from platelot.sources.messages import decode, rejected_messages
 from platelot.sources.topics import FolderTopic, stream_parquet
-from platelot.streaming import live_tables
+from platelot.streaming import consumer, live_tables
 from platelot.streaming.consumer import LandedTable, consume
+from platelot.streaming.live_analysis import LiveAnalysis
 from platelot.streaming.producer import publish_pages
 from tests.odd_tables import odd_tables
 from tests.support import (
@@ -24,10 +25,12 @@ from tests.support import (
     SENT_AT,
     SOURCE_TABLES,
     assert_matches_sql,
+    column,
     frame,
     inspection,
     lot,
     messages,
+    sample_folder,
     settings,
     tuples,
 )
@@ -35,7 +38,7 @@ from tests.support import (
 
 @pytest.fixture
 def topic(spark, tmp_path):
-    return FolderTopic.create(spark, f"{tmp_path}/topic", batch_size=2)
+    return FolderTopic.create(spark, f"{tmp_path}/topic")
 
 
 @pytest.fixture
@@ -72,6 +75,56 @@ def test_batches_have_a_settable_size_and_totals_are_reported(spark, topic, tabl
     assert rejected == [(1, b"key", b"\xff", "invalid_json")]
 
 
+def test_one_long_file_lands_in_full_batches_and_resumes_after_a_stop(spark, tmp_path, monkeypatch):
+    source = Snapshot(spark, sample_folder("sf0.01"))
+    topic, table = source.topic(INSPECTION_FEED), LandedTable(spark, str(tmp_path), INSPECTION_FEED)
+    offsets = sorted(column(source.messages(INSPECTION_FEED), "msg_offset"))
+
+    def stop_midway(arriving, feed):
+        survives = F.assert_true(F.col("msg_offset") != offsets[1200], "stopped").isNull()
+        return decode(arriving.where(survives), feed)
+
+    with monkeypatch.context() as stopping, pytest.raises(StreamingQueryException, match="stopped"):
+        stopping.setattr(consumer, "decode", stop_midway)
+        consume(topic, table, batch_size=500)
+    assert table.ledger().count() == 1000
+    consume(topic, table, batch_size=500)
+    *full, last = (size for _, size in tuples(table.ledger().groupBy("batch_no").count()))
+    assert len(full) >= 5 and set(full) == {500} and sum(full) + last == len(offsets)
+    assert_matches_sql(table.rows(), sql.statement("ingest_inspections"), source.folder)
+    with pytest.raises(ValueError, match="reset the table"):
+        consume(topic, table)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_many_short_files_are_gathered_into_full_batches(spark, tmp_path):
+    payloads = [lot(bbl=n) if n != 3 else '{"bbl": 3, "yearbuilt": "x"}' for n in range(7)]
+    for name, sent in (("lot_messages", payloads), ("inspection_messages", [])):
+        messages(spark, sent).repartition(5).write.parquet(f"{tmp_path}/{name}.parquet")
+    rows = sorted(feeds.ingest_in_batches(spark, str(tmp_path), batch_size=3).collect())
+    assert [row.bbl for row in rows] == [0, 1, 2, None, 4, 5, 6]
+    assert sorted(row.batch_no for row in rows) == [1, 1, 1, 2, 2, 2, 3]
+    for row in rows:
+        assert row.landed_so_far == sum(r.landed for r in rows if r.batch_no <= row.batch_no)
+
+
+def test_a_lot_that_turns_hot_after_an_empty_start_is_spread(spark, tmp_path):
+    source = Snapshot(spark, f"{tmp_path}/source")
+    topics = [FolderTopic.create(spark, source.topic(feed).path) for feed in FEEDS]
+
+    def join(**options):
+        arriving = map(source.arriving_rows, FEEDS)
+        return live_tables.join_topics(*arriving, f"{tmp_path}/job", **options)
+
+    assert join().isEmpty()
+    for topic, sent in zip(topics, ([inspection()] * 400, [lot()])):
+        topic.deliver(messages(spark, sent))
+    pairs_by_task = column(join().groupBy("_metadata.file_name").count(), "count")
+    assert sum(pairs_by_task) == 400 and len(pairs_by_task) >= 4
+    with pytest.raises(ValueError, match="fan_out"):
+        join(fan_out=3)
+
+
 def test_a_restart_neither_loses_nor_repeats_rows(spark, topic, table):
     topic.deliver(messages(spark, [lot(), "[]"]))
     consume(topic, table, run_no=1)
@@ -99,12 +152,12 @@ def test_a_following_consumer_lands_what_a_later_producer_sends(spark, tmp_path,
 
     def wait_until(condition):
         deadline = time.monotonic() + 120
-        while not condition() and not consumer.done():
+        while not condition() and not following.done():
             assert time.monotonic() < deadline
             time.sleep(0.2)
 
     with ThreadPoolExecutor(1) as pool:
-        consumer = pool.submit(consume, topic, table, drain=False)
+        following = pool.submit(consume, topic, table, drain=False)
         try:
             wait_until(lambda: spark.streams.active)
             counts = publish_pages(spark, f"{tmp_path}/pages", LOT_FEED, topic, f"{tmp_path}/sent")
@@ -112,7 +165,7 @@ def test_a_following_consumer_lands_what_a_later_producer_sends(spark, tmp_path,
         finally:
             for query in spark.streams.active:
                 query.stop()
-    consumer.result()
+    following.result()
     assert counts == {"sent": 2, "unreadable_pages": 2, "skipped_elements": 1}
     assert tuples(table.rows(), "bbl") == [(1,), (2,)]
     with pytest.raises(ValueError, match="a stream writes"):
@@ -138,25 +191,18 @@ def test_a_restaurant_leaves_the_watch_list_when_it_turns_normal(spark, tmp_path
     assert after("Not Critical", 2016) == []
 
 
-def distinct_rows(source, folder):
-    landed = LandedTable(source.spark, f"{folder}/landed", INSPECTION_FEED)
-    consume(source.topic(INSPECTION_FEED), landed, distinct=True)
-    return landed
-
-
 def analysis_table(source, folder):
-    landed = distinct_rows(source, folder)
+    table = LiveAnalysis(source.lots(), folder, AS_OF_YEAR)
     with settings(source.spark, AS_IF_LARGE):
-        lots = source.cleaned_lots()
-        return live_tables.track_analysis_table(landed.stream_rows(), lots, landed.rows(), folder)
+        table.follow(source.topic(INSPECTION_FEED))
+    rejected = rejected_messages(decode(source.messages(INSPECTION_FEED), INSPECTION_FEED))
+    assert tuples(table.quarantine(), "msg_offset") == tuples(rejected, "msg_offset")
+    return table.rows()
 
 
 def joined_topics(source, folder):
-    history = tuple(skim_lot_numbers(source.messages(feed)) for feed in FEEDS)
     with settings(source.spark, AS_IF_LARGE):
-        pairs = live_tables.join_topics(*map(source.arriving_rows, FEEDS), history, folder)
-    assert not Table(source.spark, f"{folder}/hot_lots").read().isEmpty()
-    return pairs
+        return live_tables.join_topics(*map(source.arriving_rows, FEEDS), folder)
 
 
 def of_inspections(job):
