@@ -17,6 +17,7 @@ from platelot.sources.page_client import HttpPages
 from platelot.sources.pages import PAUSE_SECONDS, audit_pulls
 from platelot.sources.remote_feed import PAGE_SIZE, RemoteFeed
 from platelot.sources.topics import KafkaTopic
+from platelot.streaming.consumer import BATCH_SIZE
 
 _FEEDS = {feed.name: feed for feed in FEEDS}
 
@@ -61,7 +62,6 @@ def _parser() -> argparse.ArgumentParser:
     ingest = command("ingest", _ingest, "workspace", "feed")
     ingest.add_argument("--reset", action="store_true", help="start over from the first message")
     for streaming in (publish, ingest):
-        streaming.add_argument("--batch-size", type=int, help="most messages per batch")
         streaming.add_argument("--kafka", nargs=2, metavar=("SERVERS", "TOPIC"))
         streaming.add_argument("--follow", action="store_true", help="run until interrupted")
 
@@ -70,6 +70,10 @@ def _parser() -> argparse.ArgumentParser:
     command("insights", _insights, "workspace")
     run_all = command("run", _run, "workspace", "inspection_pages", "lot_pages")
     run_all.add_argument("--start-at", choices=STAGES, default=STAGES[0])
+    run_all.add_argument("--kafka", nargs=3, metavar=("SERVERS", "INSPECTION_TOPIC", "LOT_TOPIC"))
+    for consuming in (ingest, run_all):
+        meaning = "most messages per batch; 0 for all that are waiting"
+        consuming.add_argument("--batch-size", type=int, default=BATCH_SIZE, help=meaning)
     for analysing in (analyse, run_all):
         analysing.add_argument("--grain", type=Grain, choices=list(Grain), default=Grain.VIOLATION)
         analysing.add_argument("--as-of-year", type=int, help="default: the current year")
@@ -90,9 +94,9 @@ def _workspace(options: argparse.Namespace) -> Workspace:
     return Workspace(_session(options), options.workspace)
 
 
-def _loader(options: argparse.Namespace) -> FeedLoader:
+def _loader(options: argparse.Namespace, batch_size: int | None = None) -> FeedLoader:
     topic = KafkaTopic(*options.kafka) if options.kafka else None
-    return _workspace(options).loader(_FEEDS[options.feed], topic, options.batch_size)
+    return _workspace(options).loader(_FEEDS[options.feed], topic, batch_size)
 
 
 def _fetch(options: argparse.Namespace) -> None:
@@ -109,7 +113,7 @@ def _publish(options: argparse.Namespace) -> None:
 
 def _ingest(options: argparse.Namespace) -> None:
     """Consume the feed's topic into its typed table and quarantine."""
-    loader = _loader(options)
+    loader = _loader(options, options.batch_size)
     if options.reset:
         loader.table.reset()
     print(dict(loader.ingest(drain=not options.follow)))
@@ -131,13 +135,13 @@ def _insights(options: argparse.Namespace) -> None:
 
 
 def _run(options: argparse.Namespace) -> None:
-    """Run every stage, from the fetched pages of both feeds to the findings."""
+    """Run every stage up to the findings. Each feed is a folder of fetched pages, or a URL."""
+    given = options.inspection_pages, options.lot_pages
+    pages = (HttpPages(at) if at.startswith(("http://", "https://")) else at for at in given)
+    servers, *names = options.kafka or [None]
+    topics = {feed: KafkaTopic(servers, name) for feed, name in zip(FEEDS, names)}
     insights = _workspace(options).feeds_to_findings(
-        options.inspection_pages,
-        options.lot_pages,
-        options.as_of_year,
-        options.grain,
-        options.start_at,
+        *pages, options.as_of_year, options.grain, options.start_at, topics, options.batch_size
     )
     _print_findings(insights.findings)
 

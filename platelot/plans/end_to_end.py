@@ -1,5 +1,6 @@
 """Every stage in order, from the fetched pages of both feeds to the findings."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -11,7 +12,9 @@ from platelot.plans.load import FeedLoader
 from platelot.plans.prepare import Preparation, distinct_tables, prepare
 from platelot.schemas import FEEDS, Feed
 from platelot.session import map_concurrently
+from platelot.sources.page_client import GetPage
 from platelot.sources.topics import Topic
+from platelot.streaming.consumer import BATCH_SIZE
 
 STAGES = ("load", "prepare", "analyse", "insights")
 
@@ -48,19 +51,25 @@ class Workspace:
 
     def feeds_to_findings(
         self,
-        inspection_pages: str,
-        lot_pages: str,
+        inspection_pages: str | GetPage,
+        lot_pages: str | GetPage,
         as_of_year: int | None = None,
         grain: Grain = Grain.VIOLATION,
         start_at: str = STAGES[0],
+        topics: Mapping[Feed, Topic] | None = None,
+        batch_size: int | None = BATCH_SIZE,
     ) -> Insights:
-        """Run the stages from ``start_at`` on, given the folders of fetched pages."""
+        """Run the stages from ``start_at`` on, given folders of fetched pages or remote feeds.
+
+        A feed that has none of the ``topics`` goes through a folder in the workspace.
+        """
         if start_at not in STAGES:
             raise ValueError(f"start_at must be one of {', '.join(STAGES)}")
         due = STAGES[STAGES.index(start_at) :]
         if "load" in due:
             pages = dict(zip(FEEDS, (inspection_pages, lot_pages)))
-            map_concurrently(self.spark, lambda feed: self.loader(feed).load(pages[feed]), FEEDS)
+            loaders = [self.loader(feed, (topics or {}).get(feed), batch_size) for feed in FEEDS]
+            map_concurrently(self.spark, lambda loader: loader.load(pages[loader.feed]), loaders)
         if "prepare" in due:
             self.prepare()
         if "analyse" in due:

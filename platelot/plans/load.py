@@ -1,12 +1,16 @@
 """Loading a feed: fetched pages to topic to typed table."""
 
 import logging
+import time
 from collections import Counter
 
 from pyspark.sql import SparkSession
 
 from platelot.plans.stages import stage
 from platelot.schemas import Feed
+from platelot.sources.page_client import GetPage
+from platelot.sources.pages import PAUSE_SECONDS
+from platelot.sources.remote_feed import PAGE_SIZE, RemoteFeed
 from platelot.sources.topics import FolderTopic, Topic
 from platelot.streaming.consumer import LandedTable, consume
 from platelot.streaming.producer import publish_pages
@@ -33,9 +37,10 @@ class FeedLoader:
         self.spark = spark
         self.feed = feed
         self.batch_size = batch_size
-        self.topic = topic or FolderTopic.create(spark, f"{folder}/topic", batch_size)
+        self.topic = topic or FolderTopic.create(spark, f"{folder}/topic")
         self.table = LandedTable(spark, f"{folder}/table", feed)
         self._producer_checkpoint = f"{folder}/producer"
+        self._relayed_pages = f"{folder}/pages"
 
     def publish(self, pages_path: str, drain: bool = True) -> Counter:
         """Send the records of the pages that are new since the last run."""
@@ -44,14 +49,45 @@ class FeedLoader:
                 self.spark, pages_path, self.feed, self.topic, self._producer_checkpoint, drain
             )
 
+    def relay(
+        self,
+        get_page: GetPage,
+        page_size: int = PAGE_SIZE,
+        max_records: int | None = None,
+        pause_seconds: float = PAUSE_SECONDS,
+    ) -> Counter:
+        """Page through a remote feed, publishing each page before the next is asked for.
+
+        The pages are kept, so a stopped relay resumes at its next offset and sends nothing twice.
+        """
+        totals: Counter = Counter()
+
+        def send() -> None:
+            totals.update(self.publish(self._relayed_pages))
+            log.info("relayed %d records of %s", totals["sent"], self.feed.name)
+
+        def send_and_pause() -> None:
+            send()
+            time.sleep(pause_seconds)
+
+        one_by_one = {"readers": 1, "max_pages_per_reader": 1, "after_wave": send_and_pause}
+        remote = RemoteFeed(self.spark, get_page, self._relayed_pages, 1, page_size, **one_by_one)
+        remote.responses(max_records, pause_seconds)
+        # An earlier run may have stopped between storing its last page and sending it.
+        send()
+        return totals
+
     def ingest(self, drain: bool = True) -> Counter:
         """Land the messages that are new since the last run."""
         with stage(f"ingest {self.feed.name}"):
             return consume(self.topic, self.table, self.batch_size, drain=drain)
 
-    def load(self, pages_path: str) -> Counter:
-        """Publish, then ingest. Counts the records ``sent``, ``accepted`` and ``quarantined``."""
-        counts = self.publish(pages_path)
+    def load(self, pages: str | GetPage) -> Counter:
+        """Publish a folder of pages or relay a remote feed, then ingest.
+
+        Counts the records ``sent``, ``accepted`` and ``quarantined``.
+        """
+        counts = self.relay(pages) if callable(pages) else self.publish(pages)
         counts.update(self.ingest())
         log.info("loaded %s: %s", self.feed.name, dict(counts))
         return counts

@@ -136,7 +136,7 @@ def feeds_to_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every stage, from the fetched pages of both feeds to the findings."""
     pages = map(Snapshot(spark, data_dir).pages_path, FEEDS)
     workspace = end_to_end.Workspace(spark, scratch_folder(spark, "workspace"))
-    return workspace.feeds_to_findings(*pages, AS_OF_YEAR).findings
+    return workspace.feeds_to_findings(*pages, AS_OF_YEAR, batch_size=None).findings
 
 
 def _analyse(spark: SparkSession, data_dir: str, grain: Grain) -> analysis.Exports:

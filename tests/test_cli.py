@@ -7,7 +7,7 @@ from platelot.queries import sql
 from platelot.queries.snapshot import Snapshot
 from platelot.schemas import FEEDS
 from platelot.sources.tables import Table
-from tests.support import assert_matches_sql, sample_folder, tuples
+from tests.support import assert_matches_sql, inspection, sample_folder, tuples
 
 
 @pytest.fixture(autouse=True)
@@ -38,6 +38,14 @@ def test_stages_run_one_by_one_and_a_run_restarts_at_any(spark, tmp_path, capsys
     assert_matches_sql(findings, sql.statement("feeds_to_findings"), source.folder)
 
 
+def test_one_command_goes_from_feed_addresses_to_findings(tmp_path, monkeypatch, capsys):
+    visits = [inspection(camis=str(n), violation_description="mice") for n in range(3)]
+    bodies = {"https://a.example": json.dumps(visits, default=str), "https://b.example": "[{}]"}
+    monkeypatch.setattr(cli, "HttpPages", lambda url: lambda at, _: "[]" if at else bodies[url])
+    cli.main(["run", str(tmp_path), *bodies, "--batch-size=2"])
+    assert "mice" in capsys.readouterr().out.lower()
+
+
 def test_queries_are_listed_and_their_results_stored(spark, tmp_path, capsys):
     cli.main(["queries"])
     listed = [line.split()[0] for line in capsys.readouterr().out.splitlines()]

@@ -8,13 +8,21 @@ from urllib.parse import parse_qs, urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 from platelot.operators.chains import reached_from_zero
+from platelot.plans.load import FeedLoader
 from platelot.queries import feeds
-from platelot.schemas import RESPONSES
+from platelot.schemas import LOT_FEED, RESPONSES
 from platelot.sources import page_client
 from platelot.sources.page_client import HttpPages, fetch_range
-from platelot.sources.pages import StoredPages, audit_pulls, read_paged_feed
+from platelot.sources.pages import (
+    StoredPages,
+    audit_pulls,
+    page_messages,
+    read_paged_feed,
+    split_pages,
+)
 from platelot.sources.remote_feed import FeedUnavailable, RemoteFeed
 from tests.support import SENT_AT, column, frame, sample_folder, tuples
 
@@ -155,6 +163,25 @@ def test_a_failed_pull_is_an_error_and_resumes_where_it_stopped(spark, tmp_path)
     assert len(set(column(responses, "fetch_id"))) == audit.num_responses
 
 
+def test_a_relay_publishes_each_page_as_it_comes_and_resumes(spark, tmp_path):
+    loader = FeedLoader(spark, LOT_FEED, str(tmp_path))
+
+    def sent():
+        return sorted(json.loads(v)["n"] for v in column(loader.topic.read(spark), "msg_value"))
+
+    with pytest.raises(FeedUnavailable, match="offset 5"):
+        loader.relay(service(8, down_from=5), page_size=5, pause_seconds=0)
+    assert sent() == list(range(5))
+    assert loader.relay(service(8), page_size=5, pause_seconds=0)["sent"] == 3
+    assert sent() == list(range(8))
+
+
+def test_records_never_share_an_offset(spark):
+    pages = frame(spark, RESPONSES, [(n, 1, 0, SENT_AT, "[{}]") for n in (1, 2**44 + 1)])
+    with pytest.raises(PySparkException, match="does not fit an offset"):
+        page_messages(split_pages(pages), LOT_FEED).collect()
+
+
 def test_a_reader_pauses_and_backs_off_after_failures():
     answers = iter(["[1, 2]", "<html>", '{"error": true}', "[3]", "[]"])
     fetched = list(fetch_range(lambda *_: next(answers), range(100), 5, 0.05, attempts=3))

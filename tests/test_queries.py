@@ -19,6 +19,18 @@ ORDERED = {
     "restaurant_anomalies",
     "violation_frequency",
 }
+OTHER_JOINS = {
+    "analysis_data",
+    "assessed_inspections",
+    "building_score_correlations",
+    "frequent_violation_sets",
+    "join_coverage",
+    "persistent_violations",
+    "prepare_restaurant_lots",
+    "refresh_monthly_trends",
+    "restaurant_identity_groups",
+    "table_summary",
+}
 
 
 @pytest.fixture(scope="module")
@@ -54,6 +66,16 @@ def test_query_matches_its_sql(comparisons, name, tables):
     comparisons[name, tables].result()
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_joining_queries_match_their_sql_on_the_paths_for_large_data(spark, folders):
+    def compare(name):
+        result = QUERIES[name](spark, folders["odd"])
+        assert_matches_sql(result, sql.statement(name), folders["odd"], name in ORDERED)
+
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(compare, sorted(ORDERED | OTHER_JOINS)))
+
+
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - sql.names() - {"score_regression"}))
 def test_other_queries_give_no_rows_for_empty_tables(spark, folders, name):
     assert QUERIES[name](spark, folders["empty"]).collect() == []
