@@ -86,7 +86,7 @@ def similar_pairs(
 
 
 class _TiledJoin:
-    """The stored steps of one join: set sizes, cells, seats in cells, and the seated texts."""
+    """The stored steps of one join: set sizes, cells, and the seats in them with their texts."""
 
     def __init__(self, docs: DataFrame, similarity: Similarity, slice_load: int):
         self.similarity, self.slice_load = similarity, slice_load
@@ -104,13 +104,13 @@ class _TiledJoin:
             .where(F.col("members") > 1)
         )
         hopeful = reaches(F.col("shareable"), F.col("size"), F.col("smallest"), similarity.percent)
-        self.seats = materialize(balanced_join(routed, self.cells, ["cell"]).where(hopeful))
-        self.texts = materialize(texts.join(self.seats, "id", "left_semi").distinct())
-        release(routed)
+        seats = materialize(balanced_join(routed, self.cells, ["cell"]).where(hopeful))
+        self.seats = materialize(seats.join(texts, "id").distinct())
+        release(routed, seats)
 
     def release(self) -> None:
         """Free all steps but the sizes."""
-        release(self.cells, self.seats, self.texts)
+        release(self.cells, self.seats)
 
     def links_within_slices(self) -> DataFrame:
         """Enough links to connect what is linked inside each slice, or to its cell's pivot."""
@@ -136,7 +136,7 @@ class _TiledJoin:
             )
             .where(F.col("outer_slices") > 0)
         )
-        unsettled = balanced_join(seats, mixed_cells, ["cell"])
+        unsettled = balanced_join(seats, mixed_cells, ["cell"], deal_by=["id"])
         outside = F.col("label") != F.col("largest")
         placed = _pair_up_slices(unsettled.withColumn("outside", outside))
         return self.verified_links(placed, spanning=True).select("id_a", "id_b")
@@ -150,8 +150,7 @@ class _TiledJoin:
             return pa.table(list(links.reshape(-1, len(schema)).T), schema=schema)
 
         return (
-            placed.join(self.texts, "id")
-            .select("cell", F.explode("tiles").alias("tile"), "label", "text")
+            placed.select("cell", F.explode("tiles").alias("tile"), "label", "text")
             .groupBy("cell", "tile")
             .applyInArrow(join_tile, _LINKS)
         )
