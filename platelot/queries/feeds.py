@@ -64,9 +64,10 @@ def ingest_in_batches(
     """Land both topics in batches of 10,000, and show each message's batch and running total."""
     source = Snapshot(spark, data_dir)
     ledgers = map_concurrently(spark, lambda f: _ingest(source, f, batch_size).ledger(), FEEDS)
-    stacked = stack_named("topic", {feed.name: ledger for feed, ledger in zip(FEEDS, ledgers)})
     bbl = F.when(F.col("landed"), F.col("bbl")).alias("bbl")
-    return stacked.select("topic", "msg_offset", "landed", bbl, "batch_no", "landed_so_far")
+    columns = ["msg_offset", "landed", bbl, "batch_no", "landed_so_far"]
+    shown = (ledger.select(*columns) for ledger in ledgers)
+    return stack_named("topic", {feed.name: rows for feed, rows in zip(FEEDS, shown)})
 
 
 def load_inspections_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
