@@ -45,17 +45,16 @@ def similarity_classes(
     share their links, and a row without one has a null component. Other columns are ignored.
     """
     join = _TiledJoin(docs, similarity, slice_load)
-    labelled = materialize(label_components(join.sizes, "id", join.links_within_slices(), "label"))
+    labelled = _label_linked(join.links_within_slices())
     if not join.cells.where(F.col("slices") > 1).isEmpty():
-        links = join.links_across_slices(labelled)
-        labelled = materialize(label_components(labelled, "label", links, "label"))
+        labelled = _label_linked(join.links_across_slices(labelled).union(labelled))
     join.release()
-    lowest = labelled.groupBy("label").agg(F.min("id").alias("lowest"))
-    renamed = materialize(lowest.where(F.col("lowest") != F.col("label")))
-    return balanced_join(labelled, renamed, ["label"], "left").select(
+    lowest = materialize(labelled.groupBy("label").agg(F.min("id").alias("lowest")))
+    linked = materialize(balanced_join(labelled, lowest, ["label"]).drop("label"))
+    return balanced_join(join.sizes, linked, ["id"], "left").select(
         F.col("id").alias("doc_id"),
         F.col("size").alias("n_shingles"),
-        F.coalesce("lowest", "label").alias("component_id"),
+        F.coalesce("lowest", "id").alias("component_id"),
     )
 
 
@@ -122,8 +121,8 @@ class _TiledJoin:
 
     def links_across_slices(self, labelled: DataFrame) -> DataFrame:
         """Links between labels in sliced cells. Each has an end outside the largest class."""
-        labels = labelled.select("id", "label").distinct()
-        seats = materialize(self.seats.where(F.col("slices") > 1).join(labels, "id"))
+        sliced = self.seats.where(F.col("slices") > 1).join(labelled, "id", "left")
+        seats = materialize(sliced.withColumn("label", F.coalesce("label", "id")))
         largest = F.max(F.struct("load", "label"))
         mixed_cells = materialize(
             seats.groupBy("cell", "label")
@@ -156,6 +155,15 @@ class _TiledJoin:
         )
 
 
+def _label_linked(links: DataFrame) -> DataFrame:
+    """The ``id`` and component ``label`` of just the documents that have a link."""
+    stored = materialize(links)
+    ends = stored.select(F.explode(F.array("id_a", "id_b")).alias("id")).distinct()
+    labelled = materialize(label_components(ends, "id", stored, "label"))
+    release(stored)
+    return labelled
+
+
 def _load() -> Column:
     return F.sum(F.col("size") + _LOAD_PER_DOCUMENT)
 
