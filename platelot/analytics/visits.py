@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from platelot.analytics.charts import DECLINING, IMPROVING
 from platelot.analytics.preparation import FIRST_DAY, has_lot_number
-from platelot.analytics.reports import MAX_SCORE_RANGE
+from platelot.analytics.reports import GRADES, MAX_SCORE_RANGE
 from platelot.functions.categories import score_category
 from platelot.functions.dates import DAYS_PER_YEAR
 from platelot.functions.measures import exact_sum, highest, restaurant_count
@@ -139,3 +139,36 @@ def chain_report(visits: DataFrame) -> DataFrame:
         highest("camis", "branch_score").alias("worst_camis"),
     )
     return chains.where(F.col("num_restaurants") > 1)
+
+
+def grades_in_force(visits: DataFrame, as_of_year: int) -> DataFrame:
+    """How many restaurants of a borough hold each grade, at every month's end to ``as_of_year``.
+
+    A letter grade takes effect on the later of its visit's two dates, and holds until that of a
+    later visit does. Only gains and losses are summed, so no restaurant gets a row for each month.
+    """
+    effective = F.greatest("inspection_date", "grade_date")
+    newest_first = Window.partitionBy("camis").orderBy(F.desc("inspection_date"))
+    later_visits = newest_first.rowsBetween(Window.unboundedPreceding, -1)
+    horizon = F.lit((as_of_year + 1) * 12)
+    spells = (
+        visits.where(F.col("grade").isin(*GRADES))
+        .withColumn("gained", F.year(effective) * 12 + F.month(effective) - 1)
+        .withColumn("lost", F.least(F.min("gained").over(later_visits), horizon))
+        .where(F.col("gained") < F.col("lost"))
+    )
+    month, holders = F.col("month"), F.col("num_restaurants")
+    course = Window.partitionBy("boro", "grade").orderBy(month)
+    net_gain = F.sum(F.when(F.col("event") == "gained", 1).otherwise(-1))
+    first_day = F.make_date(F.floor(month / 12).cast("int"), month % 12 + 1, F.lit(1))
+    in_borough = F.sum(holders).over(Window.partitionBy("month_end", "boro"))
+    return (
+        spells.unpivot(["boro", "grade"], ["gained", "lost"], "event", "month")
+        .groupBy("boro", "grade", "month")
+        .agg(F.sum(net_gain).over(course).alias("num_restaurants"))
+        .withColumn("next_change", F.lead(month).over(course))
+        .where(holders > 0)
+        .withColumn("month", F.explode(F.sequence(month, F.col("next_change") - 1)))
+        .select(F.last_day(first_day).alias("month_end"), "boro", "grade", holders)
+        .withColumn("borough_share", holders / in_borough)
+    )

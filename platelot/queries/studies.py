@@ -6,9 +6,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from platelot.analytics import buildings, sketches, violations, visits
-from platelot.analytics.preparation import Grain
+from platelot.analytics.preparation import Grain, clean_visits, in_period
 from platelot.models import lot_values, restaurant_types, value_effects, visit_risk
-from platelot.queries.snapshot import Snapshot
+from platelot.queries.snapshot import AS_OF_YEAR, Snapshot
 from platelot.sources.scratch import scratch_folder
 from platelot.sources.tables import Table
 
@@ -80,6 +80,12 @@ def score_category_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.score_category_transitions(Snapshot(spark, data_dir).visits())
 
 
+def grades_in_force(spark: SparkSession, data_dir: str, as_of_year: int = AS_OF_YEAR) -> DataFrame:
+    """Count the restaurants of each borough that hold each grade at every month's end."""
+    recent = Snapshot(spark, data_dir).inspections().where(in_period())
+    return visits.grades_in_force(clean_visits(recent), as_of_year)
+
+
 def persistent_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the codes that a restaurant was cited for at three or more visits in a row."""
     return violations.persistent_violations(Snapshot(spark, data_dir).inspections())
