@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platelot.analytics import linkage, preparation, quality, violations
+from platelot.analytics import linkage, preparation, quality, reconciliation, violations
 from platelot.operators.rows import stack_named
 from platelot.operators.skew import spread_if_small
 from platelot.queries.snapshot import AS_OF_YEAR, Snapshot
-from platelot.schemas import FEEDS
+from platelot.schemas import FEEDS, INSPECTION_FEED
+from platelot.sources.messages import accepted_rows, decode
+from platelot.sources.pages import page_messages, split_pages
 
 
 def table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,3 +72,11 @@ def restaurant_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def violation_wording_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the rewordings of one violation, whose counts the frequency report splits."""
     return violations.violation_wording_groups(Snapshot(spark, data_dir).cleaned_inspections())
+
+
+def reconcile_inspection_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each visit what reloading the table from the feed would add, change or lose."""
+    source, feed = Snapshot(spark, data_dir), INSPECTION_FEED
+    pages = split_pages(spread_if_small(source.pages(feed), "fetch_id"))
+    fetched = accepted_rows(decode(page_messages(pages, feed), feed), feed)
+    return reconciliation.reconcile_visits(source.inspections(), fetched)
