@@ -6,6 +6,7 @@ from platelot.analytics import linkage, preparation
 from platelot.analytics.preparation import Grain
 from platelot.operators.skew import spread_if_small
 from platelot.plans.incremental import MergedInspections, MonthlyAnalysis, UpsertedLots
+from platelot.plans.lot_changes import RevisedAnalysis
 from platelot.plans.prepare import deduplicate_table, prepare
 from platelot.plans.stages import store
 from platelot.queries.snapshot import AS_OF_YEAR, Snapshot
@@ -98,6 +99,14 @@ def upsert_lots(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.apply(source.messages(LOT_FEED)).drop("msg_offset")
 
 
+def propagate_lot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the lot messages into the stored analysis table, and list the rows that change."""
+    source = Snapshot(spark, data_dir)
+    stored = RevisedAnalysis(source.inspections(), scratch_folder(spark, "revised"), AS_OF_YEAR)
+    stored.build(source.lots())
+    return stored.apply(source.messages(LOT_FEED))
+
+
 def refresh_monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the monthly analysis, then rewrite only the months that the messages add to."""
     source = Snapshot(spark, data_dir)
