@@ -11,7 +11,7 @@ from platelot.analytics.preparation import Grain
 from platelot.plans.end_to_end import STAGES, Workspace
 from platelot.plans.load import FeedLoader
 from platelot.queries import feeds, quality, reports, streams, studies, tables
-from platelot.schemas import FEEDS
+from platelot.schemas import FEEDS, Feed
 from platelot.session import build_session
 from platelot.sources.page_client import HttpPages
 from platelot.sources.pages import PAUSE_SECONDS, audit_pulls
@@ -54,9 +54,11 @@ def _parser() -> argparse.ArgumentParser:
 
     fetch = command("fetch", _fetch, "url", "pages")
     fetch.add_argument("--pull", type=int, default=1, help="a known number resumes that pull")
-    fetch.add_argument("--page-size", type=int, default=PAGE_SIZE)
-    fetch.add_argument("--pause", type=float, default=PAUSE_SECONDS, help="seconds per request")
-    fetch.add_argument("--max-records", type=int)
+    relay = command("relay", _relay, "workspace", "inspection_url", "lot_url")
+    for paging in (fetch, relay):
+        paging.add_argument("--page-size", type=int, default=PAGE_SIZE)
+        paging.add_argument("--pause", type=float, default=PAUSE_SECONDS, help="seconds a request")
+        paging.add_argument("--max-records", type=int)
 
     publish = command("publish", _publish, "workspace", "feed", "pages")
     ingest = command("ingest", _ingest, "workspace", "feed")
@@ -65,12 +67,14 @@ def _parser() -> argparse.ArgumentParser:
         streaming.add_argument("--kafka", nargs=2, metavar=("SERVERS", "TOPIC"))
         streaming.add_argument("--follow", action="store_true", help="run until interrupted")
 
+    command("replay", _replay, "workspace", "feed")
     command("prepare", _prepare, "workspace")
     analyse = command("analyse", _analyse, "workspace")
     command("insights", _insights, "workspace")
     run_all = command("run", _run, "workspace", "inspection_pages", "lot_pages")
     run_all.add_argument("--start-at", choices=STAGES, default=STAGES[0])
-    run_all.add_argument("--kafka", nargs=3, metavar=("SERVERS", "INSPECTION_TOPIC", "LOT_TOPIC"))
+    for both in (relay, run_all):
+        both.add_argument("--kafka", nargs=3, metavar=("SERVERS", "INSPECTION_TOPIC", "LOT_TOPIC"))
     for consuming in (ingest, run_all):
         meaning = "most messages per batch; 0 for all that are waiting"
         consuming.add_argument("--batch-size", type=int, default=BATCH_SIZE, help=meaning)
@@ -99,6 +103,11 @@ def _loader(options: argparse.Namespace, batch_size: int | None = None) -> FeedL
     return _workspace(options).loader(_FEEDS[options.feed], topic, batch_size)
 
 
+def _kafka_topics(options: argparse.Namespace) -> dict[Feed, KafkaTopic]:
+    servers, *names = options.kafka or [None]
+    return {feed: KafkaTopic(servers, name) for feed, name in zip(FEEDS, names)}
+
+
 def _fetch(options: argparse.Namespace) -> None:
     """Fetch a remote paged feed into a folder of responses."""
     source = HttpPages(options.url)
@@ -106,6 +115,14 @@ def _fetch(options: argparse.Namespace) -> None:
     audit_pulls(feed.responses(options.max_records, options.pause)).show()
 
 
+def _relay(options: argparse.Namespace) -> None:
+    """Page through both remote feeds, sending each page to its topic as it comes."""
+    urls = dict(zip(FEEDS, (options.inspection_url, options.lot_url)))
+    paging = options.page_size, options.max_records, options.pause
+    for name, counts in _workspace(options).relay(urls, _kafka_topics(options), *paging).items():
+        print(name, dict(counts))
+
+
 def _publish(options: argparse.Namespace) -> None:
     """Send the records of fetched pages to the feed's topic."""
     print(dict(_loader(options).publish(options.pages, drain=not options.follow)))
@@ -119,6 +136,12 @@ def _ingest(options: argparse.Namespace) -> None:
     print(dict(loader.ingest(drain=not options.follow)))
 
 
+def _replay(options: argparse.Namespace) -> None:
+    """Blank the values that do not convert in quarantined messages, and land those."""
+    table = _workspace(options).loader(_FEEDS[options.feed]).table
+    print({"replayed": table.replay_quarantine()})
+
+
 def _prepare(options: argparse.Namespace) -> None:
     """Remove exact copies from the landed tables and join restaurants to their lots."""
     _workspace(options).prepare()
@@ -138,8 +161,7 @@ def _run(options: argparse.Namespace) -> None:
     """Run every stage up to the findings. Each feed is a folder of fetched pages, or a URL."""
     given = options.inspection_pages, options.lot_pages
     pages = (HttpPages(at) if at.startswith(("http://", "https://")) else at for at in given)
-    servers, *names = options.kafka or [None]
-    topics = {feed: KafkaTopic(servers, name) for feed, name in zip(FEEDS, names)}
+    topics = _kafka_topics(options)
     insights = _workspace(options).feeds_to_findings(
         *pages, options.as_of_year, options.grain, options.start_at, topics, options.batch_size
     )

@@ -1,5 +1,6 @@
 """Every stage in order, from the fetched pages of both feeds to the findings."""
 
+from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -12,7 +13,9 @@ from platelot.plans.load import FeedLoader
 from platelot.plans.prepare import Preparation, distinct_tables, prepare
 from platelot.schemas import FEEDS, Feed
 from platelot.session import map_concurrently
-from platelot.sources.page_client import GetPage
+from platelot.sources.page_client import GetPage, HttpPages
+from platelot.sources.pages import PAUSE_SECONDS, PageSupplier
+from platelot.sources.remote_feed import PAGE_SIZE
 from platelot.sources.topics import Topic
 from platelot.streaming.consumer import BATCH_SIZE
 
@@ -32,6 +35,26 @@ class Workspace:
         """The producer and consumer that land a feed here."""
         return FeedLoader(self.spark, feed, f"{self.folder}/landed/{feed.name}", topic, batch_size)
 
+    def relay(
+        self,
+        sources: Mapping[Feed, str | GetPage | PageSupplier],
+        topics: Mapping[Feed, Topic] | None = None,
+        page_size: int = PAGE_SIZE,
+        max_records: int | None = None,
+        pause_seconds: float = PAUSE_SECONDS,
+    ) -> dict[str, Counter]:
+        """Run the producers side by side, each from an address or a supplier, and give the counts.
+
+        A feed that has none of the ``topics`` goes to a folder in the workspace.
+        """
+
+        def produce(feed: Feed) -> tuple[str, Counter]:
+            source = HttpPages(sources[feed]) if isinstance(sources[feed], str) else sources[feed]
+            loader = self.loader(feed, (topics or {}).get(feed))
+            return feed.name, loader.relay(source, page_size, max_records, pause_seconds)
+
+        return dict(map_concurrently(self.spark, produce, sources))
+
     def prepare(self) -> Preparation:
         """Store the landed tables without copies, and their join."""
         inspections, lots = (self.loader(feed).table.rows() for feed in FEEDS)

@@ -4,12 +4,20 @@ import logging
 import time
 from collections import Counter
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from platelot.operators.ordered import number_rows
 from platelot.plans.stages import stage
 from platelot.schemas import Feed
 from platelot.sources.page_client import GetPage
-from platelot.sources.pages import PAUSE_SECONDS
+from platelot.sources.pages import (
+    PAUSE_SECONDS,
+    PageSupplier,
+    append_responses,
+    follow_pulls,
+    read_responses,
+)
 from platelot.sources.remote_feed import PAGE_SIZE, RemoteFeed
 from platelot.sources.topics import FolderTopic, Topic
 from platelot.streaming.consumer import LandedTable, consume
@@ -17,6 +25,8 @@ from platelot.streaming.producer import publish_pages
 
 log = logging.getLogger(__name__)
 
+_PAGE = ["pull_id", "page_offset"]
+
 
 class FeedLoader:
     """The producer and the consumer of one feed. Without a ``topic``, a folder serves as one.
@@ -51,7 +61,7 @@ class FeedLoader:
 
     def relay(
         self,
-        get_page: GetPage,
+        source: GetPage | PageSupplier,
         page_size: int = PAGE_SIZE,
         max_records: int | None = None,
         pause_seconds: float = PAUSE_SECONDS,
@@ -59,6 +69,8 @@ class FeedLoader:
         """Page through a remote feed, publishing each page before the next is asked for.
 
         The pages are kept, so a stopped relay resumes at its next offset and sends nothing twice.
+        A supplier's pages have all arrived, so its pulls are followed side by side. A pull ends
+        with the page that reaches ``max_records``.
         """
         totals: Counter = Counter()
 
@@ -70,13 +82,25 @@ class FeedLoader:
             send()
             time.sleep(pause_seconds)
 
-        one_by_one = {"readers": 1, "max_pages_per_reader": 1, "after_wave": send_and_pause}
-        remote = RemoteFeed(self.spark, get_page, self._relayed_pages, 1, page_size, **one_by_one)
-        remote.responses(max_records, pause_seconds)
+        if callable(source):
+            one_by_one = {"readers": 1, "max_pages_per_reader": 1, "after_wave": send_and_pause}
+            remote = RemoteFeed(self.spark, source, self._relayed_pages, 1, page_size, **one_by_one)
+            remote.responses(max_records, pause_seconds)
+        else:
+            reached = follow_pulls(source.responses(max_records, pause_seconds))
+            kept = read_responses(self.spark, self._relayed_pages)
+            append_responses(reached.join(kept, _PAGE, "left_anti"), self._relayed_pages)
         # An earlier run may have stopped between storing its last page and sending it.
         send()
         return totals
 
+    def relayed_pages(self) -> DataFrame:
+        """Each relayed page's ``pull_id``, ``page_offset``, ``fetch_id`` and ``page_no`` from 1."""
+        kept = read_responses(self.spark, self._relayed_pages)
+        # Only failed attempts come before the page at an offset.
+        pages = kept.groupBy(*_PAGE).agg(F.max("fetch_id").alias("fetch_id"))
+        return number_rows(pages, ["pull_id"], ["page_offset"], "page_no", row_keys=kept)
+
     def ingest(self, drain: bool = True) -> Counter:
         """Land the messages that are new since the last run."""
         with stage(f"ingest {self.feed.name}"):

@@ -2,11 +2,12 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platelot.operators.rows import stack_named
 from platelot.operators.skew import spread_if_small
+from platelot.plans.end_to_end import Workspace
 from platelot.plans.load import FeedLoader
 from platelot.queries.snapshot import Snapshot
 from platelot.schemas import FEEDS, INSPECTION_FEED, LOT_FEED, Feed
@@ -48,6 +49,20 @@ def publish_lot_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return _publish(Snapshot(spark, data_dir), LOT_FEED)
 
 
+def relay_feeds_to_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow every pull of both feeds, send each page reached once, and read the topics back."""
+    source, workspace = Snapshot(spark, data_dir), Workspace(spark, scratch_folder(spark, "relay"))
+    suppliers = {feed: pages.StoredPages(source.pages(feed)) for feed in FEEDS}
+    workspace.relay(suppliers, pause_seconds=0)
+
+    def read_back(loader: FeedLoader) -> DataFrame:
+        sent = loader.topic.read(spark).join(loader.relayed_pages(), "fetch_id")
+        record_offset = (F.col("page_offset") + F.col("element_no")).alias("record_offset")
+        return sent.select("pull_id", record_offset, "page_no", *_key_and_value())
+
+    return stack_named("feed", {feed.name: read_back(workspace.loader(feed)) for feed in FEEDS})
+
+
 def ingest_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the inspection topic into a typed table."""
     return _ingest(Snapshot(spark, data_dir), INSPECTION_FEED).rows()
@@ -97,6 +112,24 @@ def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected.select("topic", "msg_offset", "reason", "bad_field", value_bytes)
 
 
+def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blank the values that do not convert in quarantined messages, and land those once."""
+    source = Snapshot(spark, data_dir)
+
+    def replay(feed: Feed) -> DataFrame:
+        table = _ingest(source, feed)
+        table.replay_quarantine()
+        landed = table.replayed_rows().withColumn("outcome", F.lit("replayed"))
+        held = table.quarantine().withColumn("outcome", F.lit("still_quarantined"))
+        both = landed.unionByName(held, allowMissingColumns=True)
+        return both.withColumn("topic", F.lit(feed.name))
+
+    inspections, lots = map_concurrently(spark, replay, FEEDS)
+    values = ["camis", "inspection_date", "score", "assesstot", "bbl"]
+    outcomes = inspections.unionByName(lots, allowMissingColumns=True)
+    return outcomes.select("topic", "msg_offset", "outcome", "blanked_fields", *values)
+
+
 def ingest_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily and running totals of the messages received, accepted and rejected."""
     source = Snapshot(spark, data_dir)
@@ -147,8 +180,11 @@ def _publish(source: Snapshot, feed: Feed) -> DataFrame:
     folder = scratch_folder(source.spark, "publish")
     topic = FolderTopic(f"{folder}/topic")
     publish_pages(source.spark, source.pages_path(feed), feed, topic, f"{folder}/producer")
-    as_text = [F.col(name).cast("string") for name in ("msg_key", "msg_value")]
-    return topic.read(source.spark).select("fetch_id", "element_no", *as_text)
+    return topic.read(source.spark).select("fetch_id", "element_no", *_key_and_value())
+
+
+def _key_and_value() -> list[Column]:
+    return [F.col(name).cast("string") for name in ("msg_key", "msg_value")]
 
 
 def _ingest(source: Snapshot, feed: Feed, batch_size: int | None = None) -> LandedTable:

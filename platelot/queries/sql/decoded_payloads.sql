@@ -19,11 +19,14 @@ WITH fields AS (
     SELECT feed, via, msg_offset, element_no,
            map_from_entries(list((field_name, typed))) AS record,
            arg_min(field_name, column_no) FILTER (content IS NOT NULL AND typed IS NULL)
-               AS bad_field
+               AS bad_field,
+           string_agg(field_name, ',' ORDER BY column_no)
+               FILTER (column_no IS NOT NULL AND content IS NOT NULL AND typed IS NULL)
+               AS bad_fields
     FROM converted
     GROUP BY ALL
 )
-SELECT feed, via, msg_offset, msg_time, value_bytes, record, bad_field,
+SELECT feed, via, msg_offset, msg_time, value_bytes, record, bad_field, bad_fields,
        CASE WHEN kind IS NULL THEN 'invalid_json'
             WHEN kind <> 'OBJECT' THEN 'not_object'
             WHEN bad_field IS NOT NULL THEN 'bad_field' END AS reason

@@ -31,28 +31,22 @@ def decode(
     read in the same parse but never reject a message.
     """
     kinds = {field.name: field.dataType for field in feed.schema} | dict(extra_fields or {})
-    text, fields = F.col("_text"), F.col("_fields")
-    raw = {name: f"_raw_{name}" for name in kinds if kinds[name] != TEXT}
-    typed = F.struct(*(convert(F.col(raw[name]), kinds[name]).alias(name) for name in raw))
-    # Spark pushes a filter through a projection by repeating its expressions, which would parse
-    # each message again for every field tested. It does not push one through a generator.
-    converted = (
-        messages.withColumn("_text", utf8_text(F.col("msg_value")))
-        .withColumn("_fields", F.explode(F.array(object_fields(text, list(kinds)))))
-        .withColumns({raw.get(name, name): F.get(fields, at) for at, name in enumerate(kinds)})
-        .select("*", F.inline(F.array(typed)))
-    )
-
-    failures = [
-        F.when(F.col(raw[name]).isNotNull() & F.col(name).isNull(), name)
-        for name in feed.schema.names
-        if name in raw
-    ]
-    bad_field = F.coalesce(*failures)
-    no_object = F.when(is_json(text), NOT_OBJECT).otherwise(INVALID_JSON)
-    reason = F.when(fields.isNull(), no_object).when(bad_field.isNotNull(), BAD_FIELD)
+    bad_field = F.coalesce(*_failures(feed))
+    no_object = F.when(is_json(F.col("_text")), NOT_OBJECT).otherwise(INVALID_JSON)
+    reason = F.when(F.col("_fields").isNull(), no_object).when(bad_field.isNotNull(), BAD_FIELD)
     verdict = [reason.alias("reason"), bad_field.alias("bad_field")]
-    return converted.select(*messages.columns, *kinds, *verdict)
+    return _convert_fields(messages, kinds).select(*messages.columns, *kinds, *verdict)
+
+
+def repair(quarantine: DataFrame, feed: Feed) -> DataFrame:
+    """Decode the messages whose only fault is values that do not convert, making those null.
+
+    Gives ``msg_offset``, the names of the ``blanked_fields`` with commas, and the feed's columns.
+    """
+    repairable = quarantine.where(F.col("reason") == BAD_FIELD)
+    converted = _convert_fields(repairable, {field.name: field.dataType for field in feed.schema})
+    blanked = F.concat_ws(",", *_failures(feed)).alias("blanked_fields")
+    return converted.select("msg_offset", blanked, *feed.schema.names)
 
 
 def is_accepted() -> Column:
@@ -100,3 +94,24 @@ def field_census(messages: DataFrame, feed: Feed) -> DataFrame:
         .agg(F.count("*").alias("num_messages"), F.min("msg_offset").alias("first_offset"))
         .withColumn("is_column", F.col("field_name").isin(feed.schema.names))
     )
+
+
+def _convert_fields(messages: DataFrame, kinds: Mapping[str, DataType]) -> DataFrame:
+    """Add the payload's ``_text`` and ``_fields``, and each field both raw and converted."""
+    text, fields = F.col("_text"), F.col("_fields")
+    raw = {name: f"_raw_{name}" for name in kinds if kinds[name] != TEXT}
+    typed = F.struct(*(convert(F.col(raw[name]), kinds[name]).alias(name) for name in raw))
+    # Spark pushes a filter through a projection by repeating its expressions, which would parse
+    # each message again for every field tested. It does not push one through a generator.
+    return (
+        messages.withColumn("_text", utf8_text(F.col("msg_value")))
+        .withColumn("_fields", F.explode(F.array(object_fields(text, list(kinds)))))
+        .withColumns({raw.get(name, name): F.get(fields, at) for at, name in enumerate(kinds)})
+        .select("*", F.inline(F.array(typed)))
+    )
+
+
+def _failures(feed: Feed) -> list[Column]:
+    """For each typed column in order, its name if it had a value that did not convert."""
+    typed = (field.name for field in feed.schema if field.dataType != TEXT)
+    return [F.when(F.col(f"_raw_{n}").isNotNull() & F.col(n).isNull(), n) for n in typed]

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from platelot.functions.text import fingerprint
+from platelot.operators.rows import union_all
 from platelot.operators.skew import balanced_join
-from platelot.schemas import INT, QUARANTINE, TEXT, TIMESTAMP, Feed, schema_of
+from platelot.schemas import INT, LONG, QUARANTINE, TEXT, TIMESTAMP, Feed, schema_of
 from platelot.sources.folders import VersionedFolder, exists
-from platelot.sources.messages import decode, drop_accepted_payloads, is_accepted
+from platelot.sources.messages import decode, drop_accepted_payloads, is_accepted, repair
 from platelot.sources.scratch import materialize, small_frame
+from platelot.sources.tables import Table
 from platelot.sources.topics import Topic
 from platelot.streaming.copies import drop_copies
 from platelot.streaming.runtime import run_stream
@@ -52,22 +54,40 @@ class LandedTable:
             initial_rows.select(*self.feed.schema.names).write.parquet(f"{folder}/initial")
 
     def folder(self, part: str) -> str:
-        """The current ``initial``, ``consumed``, ``batches`` or ``checkpoint`` folder."""
+        """The current ``initial``, ``consumed``, ``replayed``, ``batches`` or ``checkpoint``."""
         return f"{self.versions.required()[-1]}/{part}"
 
     def rows(self) -> DataFrame:
         """The typed table."""
         initial = self.spark.read.schema(self.feed.schema).parquet(self.folder("initial"))
-        return initial.unionByName(self.consumed_rows().select(*self.feed.schema.names))
+        parts = initial, self.consumed_rows(), self.replayed_rows()
+        return union_all(rows.select(*self.feed.schema.names) for rows in parts)
 
     def consumed_rows(self) -> DataFrame:
         """The rows that came from messages, led by ``msg_offset`` and the consumer's ``run_no``."""
         accepted = self._sink().where(F.col("outcome") == _ACCEPTED)
         return accepted.select("msg_offset", "run_no", *self.feed.schema.names)
 
+    def replayed_rows(self) -> DataFrame:
+        """The rows that came out of the quarantine, led by ``msg_offset``, ``blanked_fields``."""
+        replayed = self._replayed()
+        if not replayed.exists():
+            return small_frame(self.spark, [], replayed.schema)
+        return replayed.read()
+
     def quarantine(self) -> DataFrame:
-        """The rejected messages, with their bytes unchanged and the reason."""
-        return self._sink().where(F.col("outcome") == _QUARANTINED).select(*QUARANTINE.names)
+        """The rejected messages not yet replayed, with their bytes unchanged and the reason."""
+        held = self._sink().where(F.col("outcome") == _QUARANTINED).select(*QUARANTINE.names)
+        return held.join(self.replayed_rows(), "msg_offset", "left_anti")
+
+    def replay_quarantine(self) -> int:
+        """Land the messages that ``repair`` can mend, and return how many there were.
+
+        Storing a repaired row is also what releases its message. So wherever a replay stops, each
+        message is in the table or in the quarantine, and never in both.
+        """
+        repaired = repair(self.quarantine(), self.feed)
+        return 0 if repaired.isEmpty() else self._replayed().append(repaired).count()
 
     def ledger(self) -> DataFrame:
         """Every consumed message with whether it ``landed``, and the batch that committed it.
@@ -82,6 +102,10 @@ class LandedTable:
         )
         return balanced_join(consumed, materialize(batches), ["batch_time"], deal_by=["msg_offset"])
 
+    def _replayed(self) -> Table:
+        schema = schema_of(schema_of(msg_offset=LONG, blanked_fields=TEXT), self.feed.schema)
+        return Table(self.spark, self.folder("replayed"), schema)
+
     def _sink(self) -> DataFrame:
         folder = self.folder("consumed")
         if not exists(self.spark, folder):

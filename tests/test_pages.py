@@ -176,6 +176,33 @@ def test_a_relay_publishes_each_page_as_it_comes_and_resumes(spark, tmp_path):
     assert sent() == list(range(8))
 
 
+def test_a_relay_of_stored_pulls_sends_each_reached_page_once(spark, responses, tmp_path):
+    loader = FeedLoader(spark, LOT_FEED, str(tmp_path))
+    runs = [loader.relay(StoredPages(responses), max_records=cap) for cap in (1, None, None)]
+    assert [(run["sent"], run["skipped_elements"]) for run in runs] == [(3, 1), (2, 0), (0, 0)]
+    sent = loader.topic.read(spark).join(loader.relayed_pages(), "fetch_id")
+    assert tuples(sent, "pull_id", "page_no") == [(1, 1), (1, 1), (1, 2), (1, 2), (2, 1)]
+
+
+def test_relayed_sample_feeds_match_a_walk(spark):
+    expected = {}
+    for feed, table in (("inspections", "inspection_pages"), ("lots", "lot_pages")):
+        first = {}
+        for page in sample_pages(table):
+            first.setdefault((page["pull_id"], page["page_offset"]), page["elements"])
+        for pull in {pull for pull, _ in first}:
+            offset, page_no = 0, 1
+            while elements := first.get((pull, offset)):
+                for at, record in enumerate(elements, offset):
+                    if isinstance(record, dict):
+                        key = str(record.get("camis") or "") if feed == "inspections" else None
+                        expected[feed, pull, at] = page_no, key, record
+                offset, page_no = offset + len(elements), page_no + 1
+    sent = feeds.relay_feeds_to_topics(spark, sample_folder("sf0.01")).collect()
+    assert len(sent) == len(expected)
+    assert {row[:3]: (*row[3:5], json.loads(row.msg_value)) for row in sent} == expected
+
+
 def test_records_never_share_an_offset(spark):
     pages = frame(spark, RESPONSES, [(n, 1, 0, SENT_AT, "[{}]") for n in (1, 2**44 + 1)])
     with pytest.raises(PySparkException, match="does not fit an offset"):

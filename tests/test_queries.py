@@ -27,6 +27,8 @@ OTHER_JOINS = {
     "join_coverage",
     "persistent_violations",
     "prepare_restaurant_lots",
+    "propagate_lot_changes",
+    "reconcile_inspection_feed",
     "refresh_monthly_trends",
     "restaurant_identity_groups",
     "table_summary",
