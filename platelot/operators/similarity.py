@@ -9,6 +9,8 @@ Sets are filed into buckets so that any two similar ones share a bucket:
 
 What stays crowded then is mostly a family of near copies. Only the groups are wanted and not each
 link, so a family is merged through a few pivots, and sets in one group are never compared.
+Families that are almost but not quite linked still share buckets after that. Those are split again
+and again by the words that their sets have left, for as long as that saves work.
 """
 
 from fractions import Fraction
@@ -18,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platelot.operators.components import label_components
-from platelot.operators.rows import top_per_key
+from platelot.operators.rows import top_per_key, union_all
 from platelot.operators.skew import balanced_join
 from platelot.sources.scratch import materialize
 
@@ -26,6 +28,9 @@ from platelot.sources.scratch import materialize
 CROWDED_SETS = 200
 PIVOTS_PER_BUCKET = 3
 
+# A round of pivots or of splitting is worth repeating if it leaves at most this share of the pairs.
+_PROGRESS = 0.75
+
 # Sets of about one size have to cut the vocabulary alike, so part counts rise in steps this large.
 _PART_COUNT_STEP = 1.25
 
@@ -41,7 +46,8 @@ def group_similar_sets(
     distinct = word_sets.select("words").where(F.size("words") > 0).distinct()
     sets = materialize(distinct.withColumn("id", F.monotonically_increasing_id()))
     groups = sets.select("id", F.col("id").alias("group"))
-    filed = materialize(_file_under_rare_words(sets, threshold))
+    unmerged = sets.withColumns({"bucket": F.lit(0), "group": F.col("id")})
+    filed = materialize(_file_under_rare_words(unmerged, threshold, merged=False))
 
     crowded = F.col("partners") >= crowded_sets
     buckets = _open_buckets(filed)
@@ -50,8 +56,8 @@ def group_similar_sets(
         pairs_before = float("inf")
         for seed in count():
             buckets = _open_buckets(filed)
-            pairs = buckets.where(crowded).agg(F.sum("open_pairs")).first()[0]
-            if not pairs or pairs > 0.75 * pairs_before:
+            pairs, _ = _count_pairs(buckets, crowded)
+            if not pairs or pairs > _PROGRESS * pairs_before:
                 break
             order = [F.desc("leads"), F.xxhash64("id", F.lit(seed))]
             outsiders = _outsiders(filed, buckets.where(crowded))
@@ -60,34 +66,81 @@ def group_similar_sets(
             groups = materialize(label_components(groups, "group", links, "group"))
             filed = materialize(filed.drop("group").join(groups, "id"))
             pairs_before = pairs
+        if pairs:
+            filed = materialize(_split_by_words(filed, buckets, crowded, sets, threshold))
+            buckets = _open_buckets(filed)
 
     links = _links(_outsiders(filed, buckets), filed, sets, threshold)
     groups = label_components(groups, "group", links, "group")
     return sets.join(groups, "id").select("words", "group")
 
 
-def _file_under_rare_words(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """A row per set and word in which it could first meet a similar set.
+def _file_under_rare_words(members: DataFrame, threshold: Fraction, merged: bool) -> DataFrame:
+    """A row per set and word in which it could first meet a similar set of its ``bucket``.
 
     ``remaining`` counts that word and the commoner ones: the most that the two could then share.
     A set ``leads`` if that is enough for a partner of its own size. Of any pair, one has to.
+
+    A word is as common as the pairs of different groups that hold it. So once sets are ``merged``,
+    the words that tell a family from its neighbours count as rare, however large it is.
     """
-    size, remaining = F.col("size"), F.col("remaining")
+    size, remaining, holders = F.col("size"), F.col("remaining"), F.sum("holders")
     sketch = F.aggregate("words", F.lit(0).cast("long"), _flip_bit_of_word)
-    described = sets.select("id", "words", F.size("words").alias("size"), sketch.alias("sketch"))
+    described = members.withColumns({"size": F.size("words"), "sketch": sketch})
     uses = described.withColumn("word", F.explode("words")).drop("words")
-    shared_words = materialize(uses.groupBy("word").count().where(F.col("count") > 1))
-    commonest_first = Window.partitionBy("id").orderBy(F.desc("count"), "word")
+    by_group = uses.withColumn("holders", F.lit(1))
+    if merged:
+        summed = holders.alias("holders"), F.min(size).alias("size")
+        by_group = by_group.groupBy("bucket", "word", "group").agg(*summed)
+    pairs = (holders - F.max("holders")).cast("double") * holders
+    shared_words = materialize(
+        by_group.groupBy("bucket", "word")
+        .agg(pairs.alias("pairs"), F.min(size).alias("smallest"))
+        .where(F.col("pairs") > 0)
+    )
+    commonest_first = Window.partitionBy("bucket", "id").orderBy(F.desc("pairs"), "word")
+    smallest_union = size + F.greatest("smallest", remaining) - remaining
     return (
-        balanced_join(uses, shared_words, ["word"])
+        balanced_join(uses, shared_words, ["bucket", "word"])
         .withColumn("remaining", F.row_number().over(commonest_first))
-        .where(_reaches(remaining, size, threshold))
+        .where(_reaches(remaining, smallest_union, threshold))
         .withColumn("leads", _reaches(remaining, 2 * size - remaining, threshold))
-        .withColumns({"bucket": F.xxhash64("word"), "group": F.col("id")})
-        .drop("word", "count")
+        .withColumn("bucket", F.xxhash64("bucket", "word"))
+        .drop("word", "pairs", "smallest")
     )
 
 
+def _split_by_words(
+    filed: DataFrame, buckets: DataFrame, crowded: Column, sets: DataFrame, threshold: Fraction
+) -> DataFrame:
+    """File the sets of crowded buckets anew by their rare words, and so on in what stays crowded.
+
+    Every level keeps all links. The one that leaves the fewest pairs to compare is returned.
+    """
+
+    def entries(entered: DataFrame, chosen: DataFrame) -> DataFrame:
+        return balanced_join(entered, chosen, ["bucket"], "left_semi")
+
+    best, fewest, pairs_before = filed, sum(_count_pairs(buckets, crowded)), float("inf")
+    # A set stands in many crowded buckets, so the first level pools them into one. That also
+    # covers every other bucket whose sets are all in the pool.
+    crowd = entries(filed, buckets.where(crowded)).withColumn("bucket", F.lit(1))
+    uncovered = materialize(entries(buckets, filed.join(crowd, "id", "left_anti")))
+    settled, settled_pairs = [entries(filed, uncovered)], sum(_count_pairs(uncovered, crowded))
+    while True:
+        members = crowd.select("bucket", "id", "group").distinct().join(sets, "id")
+        level = materialize(_file_under_rare_words(members, threshold, merged=True))
+        buckets = _open_buckets(level)
+        crowded_pairs, other_pairs = _count_pairs(buckets, crowded)
+        settled_pairs += other_pairs
+        if settled_pairs + crowded_pairs < fewest:
+            best, fewest = union_all([*settled, level]), settled_pairs + crowded_pairs
+        if not crowded_pairs or crowded_pairs > _PROGRESS * pairs_before:
+            return best
+        settled.append(entries(level, buckets.where(~crowded)))
+        crowd, pairs_before = entries(level, buckets.where(crowded)), crowded_pairs
+
+
 def _flip_bit_of_word(sketch: Column, word: Column) -> Column:
     """Two sets differ in at least as many words as their sketches differ in bits."""
     position = F.pmod(F.hash(word), F.lit(64))
@@ -146,6 +199,12 @@ def _open_buckets(filed: DataFrame) -> DataFrame:
     )
 
 
+def _count_pairs(buckets: DataFrame, crowded: Column) -> tuple[float, float]:
+    """The open pairs of the crowded buckets, and those of the others."""
+    sums = (F.sum(F.when(chosen, F.col("open_pairs"))) for chosen in (crowded, ~crowded))
+    return tuple(pairs or 0.0 for pairs in buckets.agg(*sums).first())
+
+
 def _outsiders(filed: DataFrame, buckets: DataFrame) -> DataFrame:
     """The sets outside their bucket's largest group. Every new link has one at an end."""
     return balanced_join(filed, buckets, ["bucket"]).where(F.col("group") != F.col("largest"))

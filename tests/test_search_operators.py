@@ -4,11 +4,12 @@ import math
 import random
 from collections import Counter, defaultdict
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
 
+from platelot.operators import similarity
 from platelot.operators.components import label_components
 from platelot.operators.itemsets import frequent_itemsets
 from platelot.operators.linear import Moments, invert_covariance, solve
@@ -81,6 +82,28 @@ def test_similar_sets_miss_no_link(spark, threshold, crowded_sets):
     assert groups_of((tuple(words), group) for words, group in found) == connected(distinct, links)
 
 
+def test_almost_linked_families_are_not_compared_pair_by_pair(spark, monkeypatch):
+    # The families would be linked by two sets with the same three digits, which parity rules out.
+    core, threshold = [f"w{n}" for n in range(30)], Fraction(85, 100)
+    sets = [
+        frozenset([*core, f"a{(x + y + z) % 2}", f"b{(x + y + z) % 2}", f"x{x}", f"y{y}", f"z{z}"])
+        for x, y, z in product(range(10), repeat=3)
+    ]
+    comparisons, find_links = [], similarity._links
+
+    def counting(probes, filed, *others):
+        comparisons.append(probes.select("bucket").join(filed, "bucket").count())
+        return find_links(probes, filed, *others)
+
+    monkeypatch.setattr(similarity, "_links", counting)
+    rows = frame(spark, "words array<string>", [(sorted(words),) for words in sets])
+    found = group_similar_sets(rows, threshold, crowded_sets=10).collect()
+    links = [(a, b) for a, b in combinations(sets, 2) if 100 * len(a & b) >= 85 * len(a | b)]
+    assert groups_of((frozenset(words), group) for words, group in found) == connected(sets, links)
+    assert len({group for _, group in found}) == 2
+    assert comparisons[-1] <= 20 * len(sets)
+
+
 def metres_between(a, b):
     def in_space(latitude, longitude):
         north, east = math.radians(latitude), math.radians(longitude)
