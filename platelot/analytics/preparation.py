@@ -180,11 +180,18 @@ def analysis_data(
     grain: Grain = Grain.VIOLATION,
     as_of_year: int | None = None,
     since: date = FIRST_DAY,
+    whole_rows: bool = False,
 ) -> DataFrame:
-    """The table behind every report, straight from the landed tables."""
+    """The table behind every report, straight from the landed tables.
+
+    Copies are found by a digest, so that a report shuffles only the columns that it reads. Say
+    ``whole_rows`` if nearly all will be read: the result is the same, and the digest is saved.
+    """
     usable = inspections.where(is_complete() & in_period(since))
-    by_visit = Grain(grain) is Grain.VISIT
-    cleaned = clean_visits(usable) if by_visit else clean_inspections(one_of_each(usable))
+    if whole_rows or Grain(grain) is Grain.VISIT:
+        cleaned = clean_at_grain(usable, grain)
+    else:
+        cleaned = clean_inspections(one_of_each(usable))
     return attach_buildings(cleaned, clean_lots(lots.distinct(), as_of_year), since, inspections)
 
 

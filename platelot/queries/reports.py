@@ -110,7 +110,8 @@ def top_violation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Condense the six reports into a list of findings."""
-    rows = materialize(Snapshot(spark, data_dir).analysis().select(*reports.COLUMNS_READ))
+    table = Snapshot(spark, data_dir).analysis(whole_rows=True)
+    rows = materialize(table.select(*reports.COLUMNS_READ))
     computed = {name: report.compute(rows) for name, report in analysis.REPORTS.items()}
     return findings.key_findings(computed | {"violations": reports.ranked_violations(rows)})
 

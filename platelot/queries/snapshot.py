@@ -75,6 +75,6 @@ class Snapshot:
         """The scored visits of the analysed period."""
         return preparation.scored_visits(self.inspections())
 
-    def analysis(self, grain: Grain = Grain.VIOLATION) -> DataFrame:
-        """The analysis table."""
-        return preparation.analysis_data(*self.landed(), grain, AS_OF_YEAR)
+    def analysis(self, grain: Grain = Grain.VIOLATION, whole_rows: bool = False) -> DataFrame:
+        """The analysis table. ``whole_rows`` is faster for a reader of nearly all its columns."""
+        return preparation.analysis_data(*self.landed(), grain, AS_OF_YEAR, whole_rows=whole_rows)

@@ -47,7 +47,8 @@ def assessed_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the inspections, keeping one row per violation."""
-    return _stored(Snapshot(spark, data_dir).cleaned_inspections(), "clean_inspections")
+    distinct = Snapshot(spark, data_dir).inspections().distinct()
+    return _stored(preparation.clean_inspections(distinct), "clean_inspections")
 
 
 def ranked_visit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +69,7 @@ def clean_lots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analysis_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the table behind every report, with one row per violation and lot row."""
-    return _stored(Snapshot(spark, data_dir).analysis(), "analysis_data")
+    return _stored(Snapshot(spark, data_dir).analysis(whole_rows=True), "analysis_data")
 
 
 def analysis_data_by_visit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +80,7 @@ def analysis_data_by_visit(spark: SparkSession, data_dir: str) -> DataFrame:
 def analysis_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the analysis table as CSV and load it back."""
     path = f"{scratch_folder(spark, 'csv')}/analysis_data.csv"
-    write_csv(Snapshot(spark, data_dir).analysis(), path)
+    write_csv(Snapshot(spark, data_dir).analysis(whole_rows=True), path)
     return read_csv(spark, path, ANALYSIS)
 
 
