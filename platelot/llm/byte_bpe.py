@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType
 
 from platelot.llm.batches import sliced_udf, whole_text
+from platelot.llm.prefix_tables import PrefixTables
 from platelot.llm.tokenizer import START, Memo, Tokenizer, as_bytes, piece_memo
 from platelot.schemas import INT, LONG
 
@@ -28,8 +29,8 @@ def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Add the ``token_ids`` of each whole ``text``. A null or empty text has none."""
     encoder = docs.sparkSession.sparkContext.broadcast(Encoder(tokenizer))
 
-    def bpe_encode(texts: pa.Array) -> list[np.ndarray]:
-        return list(map(encoder.value.encode, texts.to_pylist()))
+    def bpe_encode(texts: pa.Array) -> pa.ListArray:
+        return encoder.value.encode_batch(texts.to_pylist())
 
     token_ids = sliced_udf(docs.sparkSession, bpe_encode, TOKEN_IDS)
     return docs.withColumn("token_ids", token_ids(whole_text("text")))
@@ -86,8 +87,12 @@ class Encoder:
 
     tokenizer: Tokenizer
 
+    def encode_batch(self, texts: list[str]) -> pa.ListArray:
+        """The ids of many texts."""
+        return PrefixTables(self.tokenizer, list(map(self.tokenizer.split, texts))).token_ids()
+
     def encode(self, text: str) -> np.ndarray:
-        """The ids of a text."""
+        """The ids of one short text, such as the words around an edit."""
         packed = map(self._packed_ids.__getitem__, self.tokenizer.split(text))
         return np.frombuffer(b"".join(packed), np.int32)
 

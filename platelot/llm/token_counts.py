@@ -6,11 +6,10 @@ longer prefix, since half a word often takes more tokens than the whole.
 
 from array import array
 from bisect import bisect_left, bisect_right
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate
-from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
 from platelot.llm.batches import sliced_udf, whole_text, with_fields
+from platelot.llm.prefix_tables import PrefixTables
 from platelot.llm.tokenizer import START, Memo, Tokenizer, as_bytes, piece_memo
 from platelot.schemas import INT, LONG, schema_of
 
@@ -75,18 +75,23 @@ class PieceCounts:
 
     tokenizer: Tokenizer
 
+    def of_texts(self, texts: list[str]) -> Iterator["PrefixCounts"]:
+        """The counts of each text. Their pieces are solved together."""
+        split_texts = list(map(self.tokenizer.split, texts))
+        sizes = PrefixTables(self.tokenizer, split_texts).piece_counts()
+        for number, (text, pieces) in enumerate(zip(texts, split_texts)):
+            yield PrefixCounts(text, pieces, sizes[number].tolist(), self)
+
     @cached_property
     def tables(self) -> Memo:
-        """From a piece to its counts by number of characters."""
+        """From a piece that is cut to its counts by number of characters."""
         return piece_memo(self._tabulate)
 
     def _tabulate(self, piece: str) -> array:
         tokenizer, data = self.tokenizer, as_bytes(piece)
         if piece in tokenizer.special:
             return array("I", [1])
-        counts, spellings = [0], tokenizer.spellings
-        for token in tokenizer.extend([START], data)[1:]:
-            counts.append(counts[-len(spellings[token])] + 1)
+        counts = tokenizer.count_along(tokenizer.extend([START], data))
         if tokenizer.whole_pieces:
             for size in range(1, min(len(data), tokenizer.longest_token) + 1):
                 counts[size] = 1 if data[:size] in tokenizer.ids else counts[size]
@@ -99,11 +104,9 @@ class PieceCounts:
 class PrefixCounts:
     """The token count at every prefix of one text: whole pieces summed, plus a part of the next."""
 
-    def __init__(self, text: str, known: PieceCounts):
+    def __init__(self, text: str, pieces: list[str], sizes: list[int], known: PieceCounts):
         self.text, self.tokenizer, self.tables = text, known.tokenizer, known.tables
-        self.pieces = self.tokenizer.split(text)
-        self.sizes = list(map(itemgetter(-1), map(self.tables.__getitem__, self.pieces)))
-        self.total = sum(self.sizes)
+        self.pieces, self.sizes, self.total = pieces, sizes, sum(sizes)
 
     def at(self, chars: int) -> int:
         """The number of tokens of ``text[:chars]``."""
@@ -140,6 +143,6 @@ def _from_counts(
     known = docs.sparkSession.sparkContext.broadcast(PieceCounts(tokenizer))
 
     def prefix_counts(texts: pa.Array) -> list:
-        return [answer(PrefixCounts(text, known.value)) for text in texts.to_pylist()]
+        return list(map(answer, known.value.of_texts(texts.to_pylist())))
 
     return sliced_udf(docs.sparkSession, prefix_counts, kind)(whole_text("text"))

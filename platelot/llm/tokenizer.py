@@ -19,8 +19,13 @@ from math import inf
 from pathlib import Path
 
 import ahocorasick
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
+from platelot.llm.token_endings import NO_TOKEN, TokenEndings
+
 # Cuts text into the pieces that are encoded separately: contractions, words, numbers, other signs
 # and white space.
 SPLIT_PATTERN = regex.compile(
@@ -118,7 +123,7 @@ class Tokenizer:
 
     def extend(self, last_tokens: list[int], data: str) -> list[int]:
         """Grow a table of each prefix's last token, ``[START]`` at first, to cover all ``data``."""
-        may_follow, known = self._may_follow, len(last_tokens) - 1
+        may_follow, known = self.may_follow, len(last_tokens) - 1
         if known < len(data):
             for end, (token, size) in self._endings.iter(data, max(known - self.longest_token, 0)):
                 if end == known and may_follow[last_tokens[-size], token]:
@@ -126,6 +131,34 @@ class Tokenizer:
                     known += 1
         return last_tokens
 
+    def count_along(self, last_tokens: list[int]) -> list[int]:
+        """The token count of each prefix, from the table of their last tokens."""
+        counts, spellings = [0], self.spellings
+        for token in last_tokens[1:]:
+            counts.append(counts[-len(spellings[token])] + 1)
+        return counts
+
+    def whole_tokens(self, pieces: pa.BinaryArray) -> np.ndarray:
+        """The id of each piece that is taken as one token without merging, else ``NO_TOKEN``."""
+        spellings, ids = self._taken_whole
+        return ids.take(pc.index_in(pieces, spellings)).fill_null(NO_TOKEN).to_numpy()
+
+    @cached_property
+    def may_follow(self) -> Memo:
+        """By pair of ids, whether the two can be neighbours in an encoding."""
+        return Memo(self._is_own_encoding, 300_000)
+
+    @cached_property
+    def token_endings(self) -> TokenEndings:
+        """The vocabulary in the form that extends many tables at once."""
+        return TokenEndings(self.ids)
+
+    @cached_property
+    def _taken_whole(self) -> tuple[pa.Array, pa.Array]:
+        ids = [*self.special.values(), *(self.ids.values() if self.whole_pieces else ())]
+        spellings = [self.spellings[token].encode("latin-1") for token in ids]
+        return pa.array(spellings, pa.binary()), pa.array(ids, pa.int32())
+
     @cached_property
     def _endings(self) -> ahocorasick.Automaton:
         automaton = ahocorasick.Automaton()
@@ -134,10 +167,6 @@ class Tokenizer:
         automaton.make_automaton()
         return automaton
 
-    @cached_property
-    def _may_follow(self) -> Memo:
-        return Memo(self._is_own_encoding, 300_000)
-
     def _is_own_encoding(self, pair: tuple[int, int]) -> bool:
         """Whether merging the bytes of two tokens, lowest rank first, gives just those two."""
         tokens = [self.spellings[token] for token in pair if token != START]

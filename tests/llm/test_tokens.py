@@ -18,7 +18,6 @@ from platelot.llm.corpus import Corpus
 from platelot.llm.queries import COUNTING_VOCABULARY, ENCODING_VOCABULARY
 from platelot.llm.token_counts import (
     PieceCounts,
-    PrefixCounts,
     count_tokens,
     longest_prefix_within,
     truncate_to_budget,
@@ -55,7 +54,7 @@ def library_encoder(name: str):
 @thorough
 @given(text=tricky_texts)
 def test_every_prefix_and_budget_agrees_with_encoding_again(name, text):
-    counts = PrefixCounts(text, PieceCounts(load(name)))
+    [counts] = PieceCounts(load(name)).of_texts([text])
     expected = [len(library_encoder(name)(text[:end])) for end in range(len(text) + 1)]
     assert [counts.at(end) for end in range(len(text) + 1)] == expected
     for budget in range(max(expected) + 1):
@@ -78,7 +77,17 @@ def test_texts_glued_from_all_over_the_vocabulary(name):
     tokens = random.Random(0).sample(list(load(name).ids), 20_000)
     text = "".join(tokens).encode("latin-1").decode(errors="ignore")
     for variant in (text, text.replace(" ", "")[:20_000]):
-        assert Encoder(load(name)).encode(variant).tolist() == library_encoder(name)(variant)
+        encoder, expected = Encoder(load(name)), library_encoder(name)(variant)
+        assert encoder.encode(variant).tolist() == expected
+        assert encoder.encode_batch([variant]).to_pylist() == [expected]
+
+
+@pytest.mark.parametrize("name", VOCABULARIES)
+@thorough
+@given(texts=st.lists(tricky_texts | st.integers(40, 70).map("=".__mul__), max_size=5))
+def test_a_batch_is_encoded_like_each_of_its_texts(name, texts):
+    expected = list(map(library_encoder(name), texts))
+    assert Encoder(load(name)).encode_batch(texts).to_pylist() == expected
 
 
 def test_a_table_of_last_tokens_grows_by_appending():
