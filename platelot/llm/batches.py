@@ -16,6 +16,9 @@ from platelot.sources.shipping import ship_package
 SLICE_BYTES = 2 << 20
 _BYTES_PER_ROW = 64
 
+# A task holds a batch and its result several times over, in the JVM and in each Python worker.
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
+
 
 def whole_text(text: Column | str) -> Column:
     """A text as all operators read it: empty for null, and valid UTF-8."""
@@ -39,8 +42,11 @@ def sliced_udf(
     """An Arrow UDF whose working memory follows ``limit`` and not the size of Spark's batches.
 
     Slices are cut by the first argument. ``function`` may answer with an array or a plain list.
+    A session that sets no bound of its own on the bytes of an Arrow batch is given one.
     """
     ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     arrow_type = to_arrow_type(result_type)
 
     def apply(*columns: pa.Array) -> pa.Array:
