@@ -1,7 +1,7 @@
 """Reading a page, however broken, into blocks of visible text and the elements that hold them."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import lru_cache
 from html.parser import HTMLParser
@@ -17,7 +17,7 @@ _BLOCK_TAGS = PROSE_TAGS | TABLE_TAGS | _FURNITURE_TAGS | _SECTION_TAGS | {"fiel
 _VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN_TAGS = set(
     "title script style template noscript svg canvas iframe object video audio "
-    "button select textarea".split()
+    "button select textarea label legend datalist".split()
 )
 # The open elements that a start tag ends, and those beyond which it does not look for them.
 _IMPLIED_ENDS = {
@@ -39,8 +39,8 @@ _FURNITURE_WORDS = set(
     "comment comments commentlist reply replies respond responses discussion disqus".split()
 )
 _CONTENT_WORDS = set("main article content post entry story".split())
-# Classes such as "has-sidebar" describe an element and do not say what it is.
-_DESCRIPTIVE_CLASS = re.compile(r"\b(?:has|with|no|tag|category)-\S+")
+# Classes such as "has-sidebar" or "comments-open" describe an element and do not say what it is.
+_DESCRIPTIVE_CLASS = re.compile(r"\b(?:(?:has|with|no|tag|category)-\S+|comments-(?:open|closed))")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
 
@@ -85,7 +85,8 @@ class _BlockReader(HTMLParser):
         root = Element("body", "body", None)
         root.block = root
         self.elements, self.blocks = [root], []
-        self.open, self.open_tags = [root], Counter()
+        # The open elements, and for each tag the depths at which it is open.
+        self.open, self.depths = [root], defaultdict(list)
         self.parts, self.link_chars = [], 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -103,7 +104,7 @@ class _BlockReader(HTMLParser):
 
         outer, given = self.open[-1], dict(attrs)
         names = " ".join(filter(None, map(given.get, ("class", "id", "role"))))
-        step, is_furniture, is_content = _classify(tag, names, self.open_tags["article"] > 0)
+        step, is_furniture, is_content = _classify(tag, names, bool(self.depths["article"]))
         hidden = "hidden" in given or _HIDING_STYLE.search(given.get("style") or "") is not None
         unseen = outer.is_unseen or hidden or tag in _UNSEEN_TAGS or (is_furniture and not is_block)
         in_link = outer.in_link or (tag == "a" and "href" in given)
@@ -111,17 +112,17 @@ class _BlockReader(HTMLParser):
         element.block = element if is_block else outer.block
         if is_block:
             self.elements.append(element)
+        self.depths[tag].append(len(self.open))
         self.open.append(element)
-        self.open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCK_TAGS:
             self.end_block()
-        still_open = self.open_tags[tag]
-        while still_open and self.open_tags[tag] == still_open:
+        depth = self._innermost(tag)
+        while 0 < depth < len(self.open):
             if self.open[-1].block is self.open[-1]:
                 self.end_block()
-            self.open_tags[self.open.pop().tag] -= 1
+            self.depths[self.open.pop().tag].pop()
 
     def handle_data(self, data: str) -> None:
         if not self.open[-1].is_unseen:
@@ -139,10 +140,14 @@ class _BlockReader(HTMLParser):
         self.parts, self.link_chars = [], 0
 
     def _end_sibling(self, siblings: set[str], limits: set[str]) -> None:
-        if any(self.open_tags[tag] for tag in siblings):
-            nearest = next(e.tag for e in reversed(self.open) if e.tag in siblings | limits)
-            if nearest in siblings:
-                self.handle_endtag(nearest)
+        nearest = max(siblings | limits, key=self._innermost)
+        if nearest in siblings and self.depths[nearest]:
+            self.handle_endtag(nearest)
+
+    def _innermost(self, tag: str) -> int:
+        """The depth of the last open element with this tag, or 0 if there is none."""
+        depths = self.depths[tag]
+        return depths[-1] if depths else 0
 
 
 @lru_cache(4096)

@@ -23,6 +23,12 @@ from platelot.schemas import TEXT
 MIN_SHARE_OF_BEST = 0.5
 
 _PUNCTUATION = re.compile(r"[.,;:!?…。、，；：！？،؛؟।]")
+# Headings under which readers' comments and links to other articles are listed.
+_APPENDIX_HEADING = re.compile(
+    r"(?:\d+ )?(?:(?:reader )?comments?|replies|responses|related (?:articles|posts|stories)"
+    r"|kommentare|commentaires|comentarios)(?: \(\d+\))?:?",
+    re.IGNORECASE,
+)
 # How much a path gains inside an <article>, inside other content markup, and beside the headline.
 _ARTICLE_WEIGHT, _CONTENT_WEIGHT, _HEADLINE_WEIGHT = 30, 4, 4
 
@@ -75,7 +81,8 @@ class _Path:
 def main_text(html: str, min_share: float = MIN_SHARE_OF_BEST) -> str:
     """The main text of one page."""
     elements, blocks = read_blocks(html)
-    path_of = _tag_paths(elements, _page_wrappers(elements, blocks))
+    furniture = {element for element in elements if element.is_furniture} | _appendices(blocks)
+    path_of = _tag_paths(elements, furniture, _page_wrappers(elements, blocks))
     for block in blocks:
         path_of[block.element].add(block)
     paths = list(dict.fromkeys(path_of.values()))
@@ -92,28 +99,61 @@ def main_text(html: str, min_share: float = MIN_SHARE_OF_BEST) -> str:
     return "\n".join(reversed(kept))
 
 
+def _appendices(blocks: list[Block]) -> set[Element]:
+    """Sections that only a heading such as "Comments" gives away, and that have no prose."""
+    sections = {
+        block.element.parent
+        for block in blocks
+        if block.element.tag in HEADINGS and _APPENDIX_HEADING.fullmatch(block.text)
+    }
+    with_prose = (block.element.parent for block in blocks if block.element.tag in ("p", "h1"))
+    return {part for part in sections.difference(with_prose) if part.tag in ("section", "div")}
+
+
 def _page_wrappers(elements: list[Element], blocks: list[Block]) -> set[Element]:
-    """Elements around a headline and most of the text: no furniture, whatever their names."""
+    """Elements around a headline and most of the text: no furniture, whatever their names.
+
+    An ``h2`` counts as a headline in a page's only article, and in an element that holds the whole
+    page, furniture and all.
+    """
     chars: Counter = Counter()
     for block in blocks:
         if block.element.tag != "h1":
             chars[block.element] += len(block.text) - block.link_chars
-    headed = {element for element in elements if element.tag in ("h1", "main")}
     for element in reversed(elements):
         chars[element.parent] += chars[element]
-        if element in headed:
-            headed.add(element.parent)
-    return {element for element in headed if 2 * chars[element] > chars[elements[0]]}
-
-
-def _tag_paths(elements: list[Element], wrappers: set[Element]) -> dict[Element, _Path]:
+    total = chars[elements[0]]
+
+    subheadings = [element for element in elements if element.tag == "h2"]
+    articles = [element for element in elements if element.tag == "article"]
+    headlines = [element for element in elements if element.tag in ("h1", "main")]
+    if len(articles) == 1 and not articles[0].is_furniture:
+        headlines += [heading for heading in subheadings if heading.parent is articles[0]]
+    furniture = [element.parent for element in elements if element.is_furniture]
+    whole_pages = {e for e in _around(subheadings) & _around(furniture) if chars[e] == total}
+    return whole_pages | {element for element in _around(headlines) if 2 * chars[element] > total}
+
+
+def _around(elements: list[Element]) -> set[Element]:
+    """The elements and all that contain them."""
+    found = set()
+    for element in elements:
+        while element and element not in found:
+            found.add(element)
+            element = element.parent
+    return found
+
+
+def _tag_paths(
+    elements: list[Element], furniture: set[Element], wrappers: set[Element]
+) -> dict[Element, _Path]:
     """The path of each element. Furniture weighs nothing, and neither does what is inside it."""
     root, *inner = elements
     path_of, known = {root: _Path(root.tag, None, 1)}, {}
     parents = {element.parent for element in inner}
     for element in inner:
         parent = path_of[element.parent]
-        if not parent.weight or element.is_furniture and element not in wrappers:
+        if not parent.weight or element in furniture and element not in wrappers:
             weight = 0
         elif element.tag == "article":
             weight = _ARTICLE_WEIGHT

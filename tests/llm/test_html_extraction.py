@@ -1,3 +1,5 @@
+import time
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -30,6 +32,7 @@ LAYOUTS = {
     "unnamed": f"<div>{MENU}</div><div>{ARTICLE}</div><div><p>{NOISE}</p></div>",
     "table": f"<table><tr><td>{MENU}<p>{NOISE}<td>{ARTICLE}<tr><td>{NOISE}</table>",
     "form": f"<form><div>{MENU}</div><div>{ARTICLE}</div><div class=footer>{NOISE}</div></form>",
+    "appendix": f"<article>{ARTICLE}<section><h3>2 Comments</h3>{REMARK * 2}</section></article>",
 }
 
 
@@ -39,6 +42,26 @@ def test_the_whole_article_stays_and_nothing_else(layout):
     assert main_text(f"<!DOCTYPE html><html>{head}<body>{LAYOUTS[layout]}").split("\n") == LINES
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        f"<form><div class=menu>{MENU}</div><div>%s</div></form>",
+        f"<div class=sidebar-left><aside>{NOISE}</aside><article>%s</article></div><footer>{NOISE}",
+        "<header><h1>Site</h1></header><div class='post comments-open'>%s</div>",
+    ],
+    ids=["form", "sidebar", "comments"],
+)
+def test_an_article_without_a_main_heading_is_not_taken_for_furniture(layout):
+    assert main_text(layout % ARTICLE.replace("h1>", "h2>")).split("\n") == LINES
+
+
+def test_list_items_deep_in_unclosed_tags_take_linear_time():
+    page = "<li><ul>" + "<span>" * 30_000 + "<li>item</li>" * 30_000
+    started = time.process_time()
+    assert main_text(page).split("\n") == ["item"] * 30_000
+    assert time.process_time() - started < 20
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
@@ -51,8 +74,12 @@ def test_the_whole_article_stays_and_nothing_else(layout):
         ("<p>cut off<a href='", "cut off"),
         ("<![odd]><p>&#" + "9" * 5000 + ";</p></div></p>", "\ufffd"),
         ("<div>" * 20_000 + "deep", "deep"),
+        ("<article><p>Text.</p><label>Your email:</label><input></article>", "Text."),
+        ("<article><div><h2>Comments</h2><p>They begin with #.", "Comments\nThey begin with #."),
+        (f"<form><h2>Subscribe</h2><p>{NOISE}</form><article></article>", ""),
+        (f"<div class=sidebar><h2>About</h2><p>{LONG}<div class=ad>Buy</div></div><footer>Us", ""),
     ],
-    ids=range(9),
+    ids=range(13),
 )
 def test_small_and_broken_pages(html, text):
     assert main_text(html) == text
