@@ -4,6 +4,8 @@ Columns named ``total_inspections`` or ``num_inspections`` count its rows, so th
 or visits according to its grain. A lower score is better.
 """
 
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -199,6 +201,30 @@ def property_value_bands(analysis: DataFrame) -> DataFrame:
     )
 
 
+def brief_reports(analysis: DataFrame) -> dict[str, DataFrame]:
+    """The borough, month and value band reports with just the measures that findings quote.
+
+    Without restaurant counts all three come from one pass, which shuffles a row per group and task.
+    """
+    groups = {
+        "borough": ["borough"],
+        "temporal": ["inspection_year", "inspection_month"],
+        "property": ["property_value_range"],
+    }
+    value = F.col("property_value")
+    measured = materialize(
+        analysis.withColumn("property_value_range", F.when(value.isNotNull(), value_band(value)))
+        .groupingSets(list(groups.values()), *chain(*groups.values()))
+        .agg(
+            F.count("*").alias("num_inspections"),
+            F.avg("score").alias("avg_score"),
+            critical_rate().alias("critical_rate"),
+            critical_rate().alias("critical_violation_rate"),
+        )
+    )
+    return {name: measured.where(F.col(keys[0]).isNotNull()) for name, keys in groups.items()}
+
+
 def ranked_violations(analysis: DataFrame, limit: int = LISTED_VIOLATIONS) -> DataFrame:
     """``violation_frequency`` led by ``row_no``, the place that its cut labels cannot restore."""
     text = F.col("violation_description")

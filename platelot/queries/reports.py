@@ -112,8 +112,12 @@ def key_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Condense the six reports into a list of findings."""
     table = Snapshot(spark, data_dir).analysis(whole_rows=True)
     rows = materialize(table.select(*reports.COLUMNS_READ))
-    computed = {name: report.compute(rows) for name, report in analysis.REPORTS.items()}
-    return findings.key_findings(computed | {"violations": reports.ranked_violations(rows)})
+    by_restaurant = {
+        "cuisine": reports.cuisine_performance(rows),
+        "anomalies": reports.restaurant_anomalies(rows),
+        "violations": reports.ranked_violations(rows),
+    }
+    return findings.key_findings(reports.brief_reports(rows) | by_restaurant)
 
 
 def run_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
