@@ -14,9 +14,12 @@ from platelot.plans.stages import stage, store
 from platelot.session import map_concurrently
 from platelot.sources.csv_files import read_csv, read_report, write_csv
 from platelot.sources.folders import VersionedFolder, child_names
+from platelot.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
+_BY_YEAR = ["inspection_year"]
+
 
 @dataclass(frozen=True)
 class Export:
@@ -112,7 +115,7 @@ def run_analysis(
         counts |= {name: table.num_rows for name, table in zip(cleaned, stored)}
     with stage("join"):
         joined = attach_buildings(*(table.rows for table in stored))
-        analysis, counts["analysis_data"] = store(joined, folder, "analysis_data")
+        analysis, counts["analysis_data"] = store(joined, folder, "analysis_data", _BY_YEAR)
 
     with VersionedFolder(spark, exports_folder(folder)).next_version() as version:
 
@@ -125,6 +128,11 @@ def run_analysis(
     return AnalysisRun(analysis, Exports(spark, version), counts)
 
 
+def stored_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    """The analysis table of the last run in ``folder``. A filter on years reads only those."""
+    return Table(spark, f"{folder}/analysis_data", schemas.ANALYSIS, _BY_YEAR).read()
+
+
 def exports_folder(folder: str) -> str:
     """Where ``run_analysis`` puts its exports, given its own folder."""
     return f"{folder}/exports"

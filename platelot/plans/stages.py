@@ -2,7 +2,7 @@
 
 import logging
 import time
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -37,10 +37,11 @@ def stage(name: str) -> Iterator[None]:
     log.info("%s took %.1f s", name, time.monotonic() - started)
 
 
-def store(rows: DataFrame, folder: str, name: str) -> Stored:
+def store(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> Stored:
     """Store ``rows`` as the table ``name`` in ``folder``, replacing an earlier one."""
     with stage(f"store {name}"):
-        stored = Table(rows.sparkSession, f"{folder}/{name}").replace(rows)
+        table = Table(rows.sparkSession, f"{folder}/{name}", rows.schema, partition_by)
+        stored = table.replace(rows)
         num_rows = stored.count()
     log.info("%s has %d rows", name, num_rows)
     return Stored(stored, num_rows)

@@ -1,6 +1,7 @@
 """The jobs of several stages: what they store, and how they behave when run again or stopped."""
 
 import csv
+import re
 import shutil
 from datetime import date
 from pathlib import Path
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from platelot.operators.rows import unseen_rows
-from platelot.plans.analysis import REPORTS, Exports, exports_folder, run_analysis
+from platelot.plans.analysis import REPORTS, Exports, exports_folder, run_analysis, stored_analysis
 from platelot.plans.end_to_end import Workspace
 from platelot.plans.incremental import MergedInspections, MonthlyAnalysis, UpsertedLots
 from platelot.plans.insights import run_insights
@@ -22,6 +23,7 @@ from platelot.schemas import INSPECTIONS, LOT_FEED, LOTS, RESPONSES
 from platelot.sources.tables import Table
 from tests.odd_tables import odd_tables, write_tables
 from tests.support import SENT_AT, assert_matches_sql, frame, inspection, lot, messages, tuples
+from tests.test_query_plans import plan_of
 
 
 @pytest.fixture(scope="module")
@@ -67,11 +69,18 @@ def test_a_second_run_replaces_each_report_with_all_columns_in_order(spark, odd,
     assert_matches_sql(exported.orderBy("row_no").drop("row_no"), statement, odd.folder, True)
 
 
-@pytest.mark.parametrize("table", ["clean_inspections", "clean_lots", "analysis_data"])
+@pytest.mark.parametrize("table", ["clean_inspections", "clean_lots"])
 def test_a_second_run_replaces_each_table(spark, odd, analysed, table):
     assert_matches_sql(Table(spark, f"{analysed}/{table}").read(), sql.statement(table), odd.folder)
 
 
+def test_a_second_run_replaces_the_analysis_table_which_is_read_by_year(spark, odd, analysed):
+    stored = stored_analysis(spark, analysed)
+    assert_matches_sql(stored, sql.statement("analysis_data"), odd.folder)
+    one_year = plan_of(stored.where(F.col("inspection_year") == 2020))
+    assert re.search(r"PartitionFilters: .*inspection_year#\w+ = 2020", one_year)
+
+
 def test_a_failed_stage_fails_the_run_and_exports_nothing(spark, odd, tmp_path):
     broken = odd.lots().withColumn("address", F.raise_error(F.lit("unreadable")).cast("string"))
     with pytest.raises(StageFailed, match="store clean_lots"):
