@@ -4,7 +4,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,11 +47,14 @@ def predict_visit_risk(visits: DataFrame, cleaned_lots: DataFrame, cut: date) ->
         return examples.where(~is_past).select(*answer, F.col("prior_poor_share").alias("risk"))
 
     featured = _with_cuisine_record(examples, is_past, poor / seen)
-    label = F.col("is_poor").cast("int")
-    featured = featured.withColumns({"features": _features(), "label": label})
-    model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(featured.where(is_past))
-    risk = vector_to_array("probability")[1]
-    return model.transform(featured.where(~is_past)).select(*answer, risk.alias("risk"))
+    featured = featured.withColumn("features", _features())
+    past = featured.where(is_past).select(array_to_vector("features"), F.col("is_poor").cast("int"))
+    model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(past.toDF("features", "label"))
+    # ``model.transform`` would ship the session inside the model's summary, and Spark cannot
+    # serialize a session that has observed metrics.
+    terms = (F.col("features")[n] * weight for n, weight in enumerate(model.coefficients.toArray()))
+    risk = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    return featured.where(~is_past).select(*answer, risk.alias("risk"))
 
 
 def _with_history(visits: DataFrame) -> DataFrame:
@@ -111,7 +114,7 @@ def _features() -> Column:
         F.coalesce("log_value", F.lit(0.0)),
         F.col("log_value").isNull().cast("double"),
     ]
-    return array_to_vector(F.array(*features))
+    return F.array(*features)
 
 
 def measure_risk_quality(predictions: DataFrame) -> RiskQuality:

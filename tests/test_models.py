@@ -6,6 +6,7 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from platelot.models import lot_values, restaurant_types, value_effects, visit_risk
@@ -188,6 +189,12 @@ def test_risk_ranks_later_visits_as_well_as_the_record_and_is_calibrated(spark):
     assert reported.area_under_roc == pytest.approx(reached, abs=0.002)
 
 
+def test_risk_is_predicted_in_a_session_that_has_observed_metrics(spark):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    risks = column(studies.next_visit_risk(spark, sample_folder("sf0.001")), "risk")
+    assert risks and all(0 < risk < 1 for risk in risks)
+
+
 @pytest.mark.parametrize("cut", [date(2015, 1, 1), date(2024, 1, 1)], ids=["untrained", "trained"])
 def test_risk_never_sees_the_score_that_it_predicts(spark, folder, cut):
     source = Snapshot(spark, folder)
