@@ -4,7 +4,8 @@ With all shingles in one order, two similar sets must meet among the first quart
 (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006). Three things keep the cells few and small,
 and none of them can lose a pair:
 
-* Common shingles come last in the order, so boilerplate seldom brings documents together.
+* The rarest shingles come first, as counted in the whole corpus. So a document with enough words of
+  its own has no cell, however many of its other phrases recur as the corpus grows.
 * A shingle's cell is named after the first document that has it. So the hundreds of shingles that
   near copies share lead to a few cells, and no pairs are ever listed.
 * Prefixes are made a little longer, so that similar sets meet in several shingles. A document can
@@ -18,16 +19,20 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platelot.llm.batches import slices
-from platelot.llm.words import SHINGLE_WORDS, Ragged, ranges, shingle_hashes
+from platelot.llm.words import SHINGLE_WORDS, Ragged, shingle_hashes
+from platelot.operators.skew import shuffle_tasks
 from platelot.sources.scratch import materialize
 from platelot.sources.shipping import ship_package
 
 # A document may skip one shingle for every so many that it has.
 _SHINGLES_PER_SKIP = 64
+# One task counts about this many shingles in memory.
+_SHINGLES_PER_BUCKET = 1_500_000
 
 
 @dataclass(frozen=True)
@@ -37,8 +42,8 @@ class Similarity:
     Texts are lower-cased from A to Z and split at ASCII white space. They are similar if their sets
     of shingles of ``width`` words have a Jaccard similarity of at least ``percent``.
 
-    The order is fitted on about ``sample_documents`` and lists at most ``common_shingles``. It
-    decides the speed only: every order finds the same pairs.
+    Up to ``common_shingles`` are found in about ``sample_documents``, and come last without being
+    counted. That decides the speed only: every order finds the same pairs.
     """
 
     width: int = SHINGLE_WORDS
@@ -72,30 +77,27 @@ def route(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFram
     the document can have in common with a similar one.
     """
     ship_package(texts.sparkSession)
-    postings = _prefix_postings(texts, similarity, _common_shingles(texts, similarity))
-    # A common shingle knows its cell already, so its postings need not gather in one task.
-    alone = F.col("cell").isNotNull() | (F.col("size") == 0)
-    shingle = F.when(alone, F.xxhash64("shingle", "id")).otherwise(F.col("shingle"))
-    holders = Window.partitionBy("shingle")
-    first_holder = F.when(F.count("id").over(holders) > 1, F.min("id").over(holders))
-    met = materialize(
-        postings.withColumn("shingle", shingle)
-        .select("id", "size", "position", F.coalesce("cell", first_holder).alias("cell"))
-        .where(F.col("cell").isNotNull() | (F.col("position") == 0))
+    common = texts.sparkSession.sparkContext.broadcast(_common_shingles(texts, similarity)["cell"])
+    outlines = materialize(_outlines(texts, similarity, common))
+    named = outlines.where(F.col("id").isNotNull())
+    total = named.agg(F.sum("uncommon")).first()[0] or 0
+    buckets = max(shuffle_tasks(texts.sparkSession), total // _SHINGLES_PER_BUCKET + 1)
+    postings = _bucketed_postings(texts.where(F.col("id").isNotNull()), similarity, common, buckets)
+    met = _uncommon_hits(postings, named, buckets).unionByName(
+        named.select("id", "size", F.inline("common_prefix"), F.lit(1).alias("hits"))
     )
 
     document = Window.partitionBy("id", "size")
     skipped = F.sum("hits").over(document.orderBy("hits", "cell"))
     shareable = F.col("size") - F.min("position").over(document)
     seats = (
-        met.where(F.col("cell").isNotNull() & F.col("id").isNotNull() & (F.col("size") > 0))
-        .groupBy("id", "size", "cell")
-        .agg(F.count("*").alias("hits"), F.min("position").alias("position"))
+        met.groupBy("id", "size", "cell")
+        .agg(F.sum("hits").alias("hits"), F.min("position").alias("position"))
         .withColumns({"skipped": skipped, "shareable": shareable})
         .where(F.col("skipped") * _SHINGLES_PER_SKIP > F.col("size"))
         .select("id", "size", "cell", "shareable")
     )
-    return met.where(F.col("position") == 0).select("id", "size"), materialize(seats)
+    return outlines.select("id", "size"), materialize(seats)
 
 
 def _common_shingles(texts: DataFrame, similarity: Similarity) -> pd.DataFrame:
@@ -118,28 +120,106 @@ def _common_shingles(texts: DataFrame, similarity: Similarity) -> pd.DataFrame:
     return common.toArrow().to_pandas().sort_values(["holders", "shingle"]).set_index("shingle")
 
 
-def _prefix_postings(texts: DataFrame, similarity: Similarity, common: pd.DataFrame) -> DataFrame:
-    """A row for each ``position`` in each document's prefix, and one for a document without any."""
-    shared = texts.sparkSession.sparkContext.broadcast(common["cell"])
+def _outlines(texts: DataFrame, similarity: Similarity, common: Broadcast) -> DataFrame:
+    """Each row's ``size``, its number of ``uncommon`` shingles and the length of its ``prefix``.
 
-    def list_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = pa.array(shared.value.to_numpy(), pa.int64())
+    ``common_prefix`` has the ``cell`` and ``position`` of each common shingle within the prefix.
+    """
+
+    def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = common.value.to_numpy(np.int64)
         for ids, sets in similarity.hashed_sets(batches):
-            places = shared.value.index.get_indexer(sets.values.view("i8"))
-            order = np.argsort(sets.owners * (len(cells) + 1) + places, kind="stable")
-            lengths = np.maximum(similarity.prefix_lengths(sets.sizes), 1)
-            prefixes = Ragged(ranges(sets.starts, lengths), lengths)
-            sizes = sets.sizes[prefixes.owners]
-            chosen = pa.array(order).take(pa.array(prefixes.values, mask=sizes == 0))
+            places = common.value.index.get_indexer(sets.values.view("i8"))
+            last = Ragged(places, sets.sizes).where(places >= 0).distinct()
+            uncommon, prefix = sets.sizes - last.sizes, similarity.prefix_lengths(sets.sizes)
+            positions = np.arange(len(last.values)) + (uncommon - last.starts)[last.owners]
+            within = positions < prefix[last.owners]
+            reached = last.where(within)
+            hits = pa.StructArray.from_arrays(
+                [cells[reached.values], positions[within]], ["cell", "position"]
+            )
             yield pa.record_batch(
-                {
-                    "shingle": pa.array(sets.values.view("i8")).take(chosen),
-                    "id": ids.take(prefixes.owners),
-                    "size": sizes,
-                    "cell": cells.take(pa.array(places, mask=places < 0).take(chosen)),
-                    "position": prefixes.values - sets.starts[prefixes.owners],
-                }
+                [ids, sets.sizes, uncommon, prefix, _as_lists(hits, reached.sizes)],
+                ["id", "size", "uncommon", "prefix", "common_prefix"],
             )
 
-    schema = "shingle long, id long, size long, cell long, position long"
-    return texts.mapInArrow(list_prefixes, schema)
+    counts = "id long, size long, uncommon long, prefix long"
+    return texts.mapInArrow(
+        outline, f"{counts}, common_prefix array<struct<cell: long, position: long>>"
+    )
+
+
+def _bucketed_postings(
+    texts: DataFrame, similarity: Similarity, common: Broadcast, buckets: int
+) -> DataFrame:
+    """The uncommon shingles as lists of ``keys`` by ``bucket``, and the ``steps`` between ids.
+
+    Lists shuffle in a fraction of the bytes of single rows. A key is half of a shingle's hash, and
+    the other half picks the bucket. Shingles that agree in both merely seem less rare.
+    """
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, sets in similarity.hashed_sets(batches):
+            sets = sets.where(common.value.index.get_indexer(sets.values.view("i8")) < 0)
+            bucket = ((sets.values >> 32) % buckets).astype(np.min_scalar_type(buckets))
+            order = np.argsort(bucket, kind="stable")
+            filled, sizes = np.unique(bucket[order], return_counts=True)
+            holders = Ragged(ids.to_numpy()[sets.owners[order]], sizes)
+            steps = np.diff(holders.values, prepend=0)
+            steps[holders.starts] = holders.values[holders.starts]
+            keys = sets.values[order].astype(np.int32)
+            yield pa.record_batch(
+                [filled.astype(np.int32), _as_lists(keys, sizes), _as_lists(steps, sizes)],
+                ["bucket", "keys", "steps"],
+            )
+
+    return texts.mapInArrow(deal, "bucket int, keys array<int>, steps array<long>")
+
+
+def _uncommon_hits(postings: DataFrame, outlines: DataFrame, buckets: int) -> DataFrame:
+    """The ``hits`` of each prefix in the cells of uncommon shingles, from a ``position`` on.
+
+    The order is by number of holders and then by cell. Shingles that nobody else has come first
+    and are not listed, so positions are counted from the end. Rows that share an id pool their
+    hits, which can only lengthen their prefixes.
+    """
+    shared = (
+        postings.repartitionById(buckets, "bucket")
+        .groupBy("bucket")
+        .applyInArrow(_count_holders, "id long, holders long, cell long, hits long")
+        .repartition(buckets, "id")
+        .groupBy("id", "holders", "cell")
+        .agg(F.sum("hits").alias("hits"))
+    )
+    lengths = outlines.drop("common_prefix").distinct()
+    from_end = Window.partitionBy(*lengths.columns).orderBy(F.desc("holders"), F.desc("cell"))
+    position, prefix = F.col("position"), F.col("prefix")
+    return (
+        shared.join(lengths.hint("shuffle_hash"), "id")
+        .withColumn("position", F.col("uncommon") - F.sum("hits").over(from_end))
+        .where(position < prefix)
+        .withColumn("hits", F.least("hits", prefix - position))
+        .select("id", "size", "cell", F.greatest(position, F.lit(0)).alias("position"), "hits")
+    )
+
+
+def _count_holders(bucket: pa.Table) -> pa.Table:
+    """Each document's shared shingles in a bucket, counted by their ``holders`` and ``cell``."""
+    steps = pc.list_flatten(bucket["steps"]).to_numpy()
+    sums = Ragged(np.cumsum(steps), pc.list_value_length(bucket["steps"]).to_numpy())
+    ids = sums.values - np.repeat(sums.values[sums.starts] - steps[sums.starts], sums.sizes)
+    keys = pc.list_flatten(bucket["keys"]).to_numpy()
+    # Sorting each key together with its place is several times faster than argsort.
+    placed = np.sort(keys.astype(np.int64) << 32 | np.arange(len(keys)))
+    starts = np.flatnonzero(np.append(True, np.diff(placed >> 32) != 0))
+    counts = np.diff(starts, append=len(keys))
+    shared = Ragged(ids[placed[np.repeat(counts > 1, counts)] & 0xFFFFFFFF], counts[counts > 1])
+    first = np.minimum.reduceat(shared.values, shared.starts)
+    names = ["id", "holders", "cell"]
+    hits = pa.table([shared.values, shared.sizes[shared.owners], first[shared.owners]], names)
+    counted = hits.group_by(names, use_threads=False).aggregate([([], "count_all")])
+    return counted.select([*names, "count_all"]).rename_columns([*names, "hits"])
+
+
+def _as_lists(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), values)

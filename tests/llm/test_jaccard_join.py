@@ -85,6 +85,26 @@ def test_a_passage_that_all_documents_share_brings_none_of_them_together(spark):
     assert sizes.count() == 200 and seats.isEmpty()
 
 
+def test_phrases_that_recur_outside_the_sample_seat_only_the_near_copies(spark):
+    chance = random.Random(6)
+    phrases = [prose(chance, 10) for _ in range(1500)]
+    texts = [" ".join(chance.sample(phrases, 30)) for _ in range(200)]
+    docs = documents(spark, [*texts, edited(chance, texts[7], 2)])
+    _, seats = route(docs.toDF("id", "text"), Similarity(sample_documents=5))
+    assert {seat.id for seat in seats.collect()} == {7, 200}
+
+
+def test_classes_hold_for_ids_of_any_size_and_for_repeated_rows(spark):
+    texts, chance = families(7), random.Random(7)
+    ids = sorted(chance.randrange(-(2**63), 2**63) for _ in texts)
+    rows = [*zip(ids, texts), *zip(ids[:40], texts)]
+    chance.shuffle(rows)
+    expected = [(ids[n], size, ids[label]) for n, size, label in all_classes(texts)]
+    docs = frame(spark, "doc_id long, text string", rows)
+    found = similarity_classes(docs, Similarity(sample_documents=20))
+    assert tuples(found) == sorted(expected + expected[:40])
+
+
 def test_one_whole_row_of_each_class_stays(spark):
     text, schema = prose(random.Random(5), 50), "doc_id long, text string, row int, id string"
     stay = [(3, text, 1, "a"), (4, None, 2, None), (5, "", 3, "c"), (None, text, 4, "d")]
