@@ -24,6 +24,7 @@ from platelot.llm.count_tree import CountTree, reaches
 from platelot.llm.words import shingle_numbers
 from platelot.operators.components import label_components
 from platelot.operators.rows import first_per_key
+from platelot.operators.sieve import sieve
 from platelot.operators.skew import balanced_join
 from platelot.schemas import LONG, schema_of
 from platelot.sources.scratch import materialize, release
@@ -64,10 +65,14 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     Of rows that share that id, the one with the first text stays. Rows without an id all stay.
     """
     classes = similarity_classes(docs, similarity)
-    copies = classes.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    rows = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.struct("*").alias("row"))
+    is_copy, has_id = F.col("doc_id") != F.col("component_id"), F.col("doc_id").isNotNull()
+    counted = classes.where(has_id).groupBy("doc_id", "component_id").count()
+    losing_rows = materialize(counted.where(is_copy | (F.col("count") > 1)))
+    doubtful, untouched = sieve(docs.where(has_id), losing_rows, ["doc_id"])
+    copies = losing_rows.where(is_copy).select("doc_id")
+    rows = doubtful.select("doc_id", F.struct("*").alias("row"))
     stay = first_per_key(rows, ["doc_id"], ["row.text"]).join(copies, "doc_id", "left_anti")
-    return stay.select("row.*").union(docs.where(F.col("doc_id").isNull()))
+    return stay.select("row.*").union(untouched).union(docs.where(~has_id))
 
 
 def similar_pairs(
@@ -104,7 +109,8 @@ class _TiledJoin:
         )
         hopeful = reaches(F.col("shareable"), F.col("size"), F.col("smallest"), similarity.percent)
         seats = materialize(balanced_join(routed, self.cells, ["cell"]).where(hopeful))
-        self.seats = materialize(seats.join(texts, "id").distinct())
+        seated, _ = sieve(texts, seats, ["id"])
+        self.seats = materialize(seats.join(seated, "id").distinct())
         release(routed, seats)
 
     def release(self) -> None:

@@ -10,7 +10,7 @@ from platelot.llm.count_tree import CountTree
 from platelot.llm.jaccard_join import drop_near_copies, similar_pairs, similarity_classes
 from platelot.llm.words import shingle_hashes, shingle_numbers
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, shingle_set
-from tests.support import frame, tuples
+from tests.support import frame, settings, stages_run, tuples
 
 
 def families(seed: int) -> list[str | None]:
@@ -111,3 +111,13 @@ def test_one_whole_row_of_each_class_stays(spark):
     go = [(3, text, 1, "a"), (7, f"{text} more", 5, "e"), (9, text.upper(), None, "f")]
     kept = drop_near_copies(frame(spark, schema, stay + go))
     assert tuples(kept) == tuples(frame(spark, schema, stay))
+
+
+def test_texts_without_a_near_copy_are_not_shuffled(spark):
+    chance = random.Random(8)
+    texts = [chance.randbytes(10_000).hex() for _ in range(200)]
+    no_broadcasts = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, no_broadcasts), stages_run(spark) as stages:
+        kept = tuples(drop_near_copies(documents(spark, [*texts, texts[0].upper()])))
+    assert kept == list(enumerate(texts))
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < sum(map(len, texts)) / 4

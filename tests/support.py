@@ -5,6 +5,7 @@ import os
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, date, datetime
+from itertools import takewhile
 from json import dumps
 
 import duckdb
@@ -58,6 +59,23 @@ def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def stages_run(spark: SparkSession) -> Iterator[list]:
+    """A list that, after the block, holds Spark's metrics of each stage that the block ran."""
+    context, gateway = spark.sparkContext._jsc.sc(), spark.sparkContext._gateway
+
+    def newest_first() -> Iterator:
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = gateway.new_array(gateway.jvm.double, 0)
+        listed = context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+        while listed.hasNext():
+            yield listed.next()
+
+    stages, last = [], next((stage.stageId() for stage in newest_first()), -1)
+    yield stages
+    stages += takewhile(lambda stage: stage.stageId() > last, newest_first())
+
+
 def frame(spark: SparkSession, schema: StructType | str, rows: Iterable) -> DataFrame:
     """A DataFrame from tuples, or from dicts in which a missing column is null."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
