@@ -152,6 +152,12 @@ def test_remote_feed_is_read_to_its_end_or_the_cap(spark, tmp_path, size, cap, e
     assert numbers(read_paged_feed(feed, cap, 0)) == [(1, n, n) for n in range(expected)]
 
 
+def test_all_readers_share_the_pages_of_the_last_wave(spark, tmp_path):
+    feed = RemoteFeed(spark, service(80), f"{tmp_path}/pages", page_size=5, readers=4)
+    last_wave = feed.responses(pause_seconds=0).where("page_offset between 60 and 79")
+    assert column(last_wave.groupBy("_metadata.file_name").count(), "count") == [1, 1, 1, 1]
+
+
 def test_a_failed_pull_is_an_error_and_resumes_where_it_stopped(spark, tmp_path):
     paging = {"path": f"{tmp_path}/pages", "page_size": 5, "readers": 3, "attempts": 2}
     with pytest.raises(FeedUnavailable, match="offset 10"):
