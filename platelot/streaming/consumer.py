@@ -167,7 +167,9 @@ def _writer(
         decoded = without_repeats(decoded, table.feed)
     stamps = {
         "run_no": F.lit(run_no).cast(INT),
-        "batch_time": F.current_timestamp(),
+        # Spark writes a plain timestamp into its generated code, and compiles that anew for every
+        # batch. The arguments of ``transform`` are not compiled.
+        "batch_time": F.explode(F.transform(F.array(F.current_timestamp()), lambda now: now)),
         "outcome": F.when(is_accepted(), _ACCEPTED).otherwise(_QUARANTINED),
     }
     return (

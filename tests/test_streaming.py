@@ -75,6 +75,19 @@ def test_batches_have_a_settable_size_and_totals_are_reported(spark, topic, tabl
     assert rejected == [(1, b"key", b"\xff", "invalid_json")]
 
 
+def test_later_batches_reuse_the_compiled_code(spark, topic, table):
+    metrics = spark._jvm.org.apache.spark.metrics.source.CodegenMetrics
+
+    def compilations(batches, first_offset):
+        topic.deliver(messages(spark, [lot()] * batches, first_offset))
+        before = metrics.METRIC_COMPILATION_TIME().getCount()
+        consume(topic, table, batch_size=1)
+        return metrics.METRIC_COMPILATION_TIME().getCount() - before
+
+    assert compilations(4, 0) >= compilations(14, 4)
+    assert sorted(column(table.ledger(), "batch_no")) == list(range(1, 19))
+
+
 def test_one_long_file_lands_in_full_batches_and_resumes_after_a_stop(spark, tmp_path, monkeypatch):
     source = Snapshot(spark, sample_folder("sf0.01"))
     topic, table = source.topic(INSPECTION_FEED), LandedTable(spark, str(tmp_path), INSPECTION_FEED)
