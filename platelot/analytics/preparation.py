@@ -11,7 +11,7 @@ from platelot.functions.categories import critical_indicator, score_category
 from platelot.functions.dates import building_age
 from platelot.functions.text import trimmed_lower, trimmed_upper
 from platelot.operators.ordered import number_rows
-from platelot.operators.rows import ascending, first_per_key, one_of_each
+from platelot.operators.rows import DIGEST, ascending, first_per_key, one_of_each, row_digest
 from platelot.operators.skew import balanced_join
 from platelot.schemas import ANALYSIS, INSPECTIONS
 from platelot.sources.scratch import materialize, release
@@ -24,6 +24,8 @@ VISIT = ["camis", "inspection_date"]
 # An inspection row without one of these cannot be analysed.
 REQUIRED = ["camis", "dba", "inspection_date", "score"]
 
+_DEAL_BY = [*VISIT, "property_value"]
+
 
 class Grain(StrEnum):
     """What one row of the analysis stands for, and so what its reports count."""
@@ -140,17 +142,44 @@ def attach_buildings(
     An inspection appears once for each row of its lot, or once without lot data. Borough and zip
     code are the inspection's. ``lot_numbers`` is a cheap frame to look for crowded lots in.
     """
-    buildings = cleaned_lots.select(
+    recent, buildings = cleaned.where(in_period(since)), _buildings(cleaned_lots)
+    joined = balanced_join(recent, buildings, ["bbl"], "left", lot_numbers, _DEAL_BY)
+    return _analysis_columns(joined, keep)
+
+
+def analyse_landed(
+    inspections: DataFrame,
+    cleaned_lots: DataFrame,
+    since: date = FIRST_DAY,
+    keep: Sequence[str] = (),
+    how: str = "left",
+) -> DataFrame:
+    """``attach_buildings`` for the distinct landed rows, cleaned, with one shuffle of them.
+
+    ``keep`` may name the ``DIGEST`` of the landed row. If ``how`` is ``inner``, only inspections
+    on the given lots are analysed.
+    """
+    usable = inspections.where(is_complete() & in_period(since))
+    joined = balanced_join(
+        usable, _buildings(cleaned_lots), ["bbl"], how, deal_by=_DEAL_BY, distinct_left=True
+    )
+    return _analysis_columns(clean_inspections(joined.withColumn(DIGEST, row_digest(usable))), keep)
+
+
+def _buildings(cleaned_lots: DataFrame) -> DataFrame:
+    return cleaned_lots.select(
         "bbl",
         F.col("assesstot").alias("property_value"),
         F.col("yearbuilt").alias("year_built"),
         "retailarea",
         "policeprct",
     )
-    recent, day = cleaned.where(in_period(since)), F.col("inspection_date")
+
+
+def _analysis_columns(joined: DataFrame, keep: Sequence[str]) -> DataFrame:
+    day = F.col("inspection_date")
     return (
-        balanced_join(recent, buildings, ["bbl"], "left", lot_numbers, [*VISIT, "property_value"])
-        .withColumnsRenamed({"dba": "restaurant_name", "boro": "borough"})
+        joined.withColumnsRenamed({"dba": "restaurant_name", "boro": "borough"})
         .withColumns(
             {
                 "inspection_year": F.year(day).cast("long"),

@@ -1,6 +1,7 @@
 """Finding hot keys, and joining and spreading rows in spite of them."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,11 @@ from platelot.sources.scratch import materialize, release
 HOT_KEY_ROWS_SETTING = "spark.platelot.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
+# The most whole rows that a task should have to hold while it sorts or groups them.
+TASK_ROWS_SETTING = "spark.platelot.taskRows"
+DEFAULT_TASK_ROWS = 250_000
+_SAMPLED_PER_TASK = 100
+
 # Pieces land on tasks by hash, so it takes many pieces per task to load them evenly.
 PIECES_PER_TASK = 16
 
@@ -43,6 +49,28 @@ def spread_if_small(rows: DataFrame, key: str, size: int | None = None) -> DataF
     return rows.repartition(cores, key)
 
 
+def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], num_rows: int) -> DataFrame:
+    """Shuffle about ``num_rows`` rows by ``keys``, into more tasks the more rows there are.
+
+    A grouping, window or join on those keys then needs no shuffle of its own.
+    """
+    spark = rows.sparkSession
+    tasks = math.ceil(num_rows / _task_rows(spark))
+    if tasks <= 1:
+        return rows.repartition(*keys)
+    busy = min(shuffle_tasks(spark), spark.sparkContext.defaultParallelism)
+    return rows.repartition(max(tasks, busy), *keys)
+
+
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """``rows.distinct()`` in bounded memory, for stored rows of which most are no copies.
+
+    ``distinct`` first gathers each input split in memory, at many times its size on disk.
+    """
+    num_rows = rows.count()
+    return in_bounded_tasks(_fold_hot_copies(rows, num_rows), rows.columns, num_rows).distinct()
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A struct ``hot_key`` for every key that holds more than its share of the rows."""
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_work"))
@@ -56,6 +84,7 @@ def balanced_join(
     how: str = "inner",
     left_keys: DataFrame | None = None,
     deal_by: Sequence[str] = (),
+    distinct_left: bool = False,
 ) -> DataFrame:
     """``left.join(right, keys, how)`` without any task receiving the whole of a hot key.
 
@@ -67,12 +96,19 @@ def balanced_join(
     cheaper frame with about the same keys. ``deal_by`` names narrow columns, of either side, that
     tell most rows of a key apart. A side without any is dealt by all of its columns, which keeps
     Spark from pruning them.
+
+    With ``distinct_left``, a stored left side loses its exact copies in the join's own shuffle.
     """
     keys = list(keys)
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type: {how}")
     if fits_broadcast(right):
-        return left.join(right, keys, how)
+        return (distinct_rows(left) if distinct_left else left).join(right, keys, how)
+    num_rows = left.count() if distinct_left else 0
+    left = _fold_hot_copies(left, num_rows)
+
+    def gather(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        return in_bounded_tasks(rows, by, num_rows).distinct() if distinct_left else rows
 
     for key in keys:
         right = right.where(F.col(key).isNotNull())
@@ -81,8 +117,10 @@ def balanced_join(
     grid = materialize(plan_grid(left if left_keys is None else left_keys, right, keys))
     if grid.isEmpty():
         release(grid)
-        return left.join(right, keys, how)
-    return grid_join(left, right, keys, grid, how, deal_by)
+        return gather(left, keys).join(right, keys, how)
+    if distinct_left:
+        deal_by = [name for name in dict.fromkeys([*left.columns, *deal_by]) if name not in keys]
+    return grid_join(left, right, keys, grid, how, deal_by, gather)
 
 
 def plan_grid(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -115,23 +153,45 @@ def grid_join(
     grid: DataFrame,
     how: str = "inner",
     deal_by: Sequence[str] = (),
+    gather: Callable[[DataFrame, Sequence[str]], DataFrame] = lambda rows, by: rows,
 ) -> DataFrame:
     """Join, spreading the keys of a stored ``plan_grid`` over many tasks.
 
     A hot key's left rows are dealt over the lines of its grid and copied along them, and its right
     rows likewise over the columns, so that every pair meets in exactly one cell. Other keys are
-    not copied.
+    not copied. ``gather`` may shuffle the placed left rows itself, by the columns that it is given.
     """
     left = _place_in_grid(left, keys, grid, deal_by, dealt="_line", copied="_column")
     right = _place_in_grid(right, keys, grid, deal_by, dealt="_column", copied="_line")
     right = right.drop("_lines", "_columns").withColumn("_matched", F.lit(True))
-    joined = left.join(right, [*keys, "_line", "_column"], how)
+    cell = [*keys, "_line", "_column"]
+    joined = gather(left, cell).join(right, cell, how)
     if how == "left":
         # A key that is split on the right has matches, even if one of its cells is empty.
         joined = joined.where(F.col("_matched") | (F.col("_columns") == 1))
     return joined.drop("_line", "_lines", "_column", "_columns", "_matched")
 
 
+def _task_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
+
+def _fold_hot_copies(rows: DataFrame, num_rows: int) -> DataFrame:
+    """Reduce, before any shuffle, the groups of copies that would fill half a task or more.
+
+    A sample finds them, and there are at most two for each task. Other copies stay.
+    """
+    task_rows = _task_rows(rows.sparkSession)
+    if num_rows <= task_rows:
+        return rows
+    fraction, code = min(_SAMPLED_PER_TASK / task_rows, 1.0), F.xxhash64(*rows.columns)
+    sampled = rows.sample(fraction, seed=0).groupBy(code).count()
+    hot = [row[0] for row in sampled.where(F.col("count") > fraction * task_rows / 2).collect()]
+    if not hot:
+        return rows
+    return rows.where(~code.isin(hot)).union(rows.where(code.isin(hot)).distinct())
+
+
 def _beyond_one_piece(sizes: DataFrame) -> DataFrame:
     """The keys whose ``_work`` fills several ``_pieces``.
 

@@ -3,15 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platelot.analytics.preparation import (
-    VISIT,
-    attach_buildings,
-    clean_inspections,
-    clean_lots,
-    in_period,
-)
+from platelot.analytics.preparation import VISIT, analyse_landed, clean_lots, in_period
 from platelot.operators.rows import stack_named
-from platelot.operators.skew import balanced_join
+from platelot.operators.sieve import sieve
+from platelot.operators.skew import balanced_join, in_bounded_tasks
 from platelot.plans.incremental import UpsertedLots
 from platelot.schemas import ANALYSIS, LONG, schema_of
 from platelot.sources.folders import VersionedFolder
@@ -38,7 +33,7 @@ class RevisedAnalysis:
     def build(self, lots: DataFrame) -> None:
         """Start over, storing ``lots`` and the whole analysis table."""
         self.lots.start_from(lots)
-        rows = self._derive(self.inspections, self.lots.table.read())
+        rows = self._derive(self.inspections, self.lots.table.read(), "left")
         self._store(rows, small_frame(self.spark, [], _APPLIED), delta=False)
 
     def analysis(self) -> DataFrame:
@@ -50,10 +45,11 @@ class RevisedAnalysis:
 
         Each distinct row whose number changes comes with ``copies_before`` and ``copies_after``.
         """
-        before, (revised, applied) = self._stored(), self._revisions()
+        built, (revised, applied) = self._built(), self._revisions()
         sent = self.lots.apply(messages).where(F.col("msg_offset").isNotNull())
         due = materialize(sent.join(applied, _APPLIED.names, "left_anti"))
-        added = materialize(self._derive(_by_lot(self.inspections, due, "left_semi"), due))
+        on_due_lots, _ = sieve(self.inspections, due, ["bbl"])
+        added = materialize(self._derive(on_due_lots, due, "inner"))
 
         def updated(rows: DataFrame) -> DataFrame:
             return _by_lot(rows, due, "left_anti").unionByName(added)
@@ -62,25 +58,27 @@ class RevisedAnalysis:
             now_applied = applied.join(due, "bbl", "left_anti").union(due.select(*_APPLIED.names))
             self._store(updated(revised), now_applied, delta=True)
 
-        # An untouched lot can give an equal row, but only within the same visit.
+        # An untouched lot can give an equal row, but only within the same visit. The rows of
+        # other visits that pass the sieve are the same on both sides, and cancel out.
         visits = materialize(added.select(*VISIT).distinct())
-        concerned = materialize(balanced_join(before, visits, VISIT, "left_semi"))
-        return _net_changes(concerned, updated(concerned))
+        built, revised = (sieve(rows, visits, VISIT)[0] for rows in (built, revised))
+        concerned = materialize(_by_lot(built, applied, "left_anti").unionByName(revised))
+        return _net_changes(concerned, updated(concerned), 2 * concerned.count())
 
-    def _derive(self, inspections: DataFrame, lots: DataFrame) -> DataFrame:
-        cleaned = clean_inspections(inspections.distinct())
-        buildings = clean_lots(lots, self.as_of_year)
-        return attach_buildings(cleaned, buildings, lot_numbers=inspections, keep=["bbl"])
+    def _derive(self, inspections: DataFrame, lots: DataFrame, how: str) -> DataFrame:
+        return analyse_landed(inspections, clean_lots(lots, self.as_of_year), keep=["bbl"], how=how)
 
     def _store(self, rows: DataFrame, applied: DataFrame, delta: bool) -> None:
         with self.versions.next_version(delta) as version:
             rows.write.parquet(f"{version}/rows")
             applied.write.parquet(f"{version}/applied")
 
+    def _built(self) -> DataFrame:
+        return self.spark.read.schema(_ROWS).parquet(f"{self.versions.required()[0]}/rows")
+
     def _stored(self) -> DataFrame:
-        built = self.spark.read.schema(_ROWS).parquet(f"{self.versions.required()[0]}/rows")
         revised, applied = self._revisions()
-        return _by_lot(built, applied, "left_anti").unionByName(revised)
+        return _by_lot(self._built(), applied, "left_anti").unionByName(revised)
 
     def _revisions(self) -> tuple[DataFrame, DataFrame]:
         """The rows derived since the build, and the lots and messages that they stand for."""
@@ -94,8 +92,9 @@ def _by_lot(rows: DataFrame, lots: DataFrame, how: str) -> DataFrame:
     return balanced_join(rows, lots.select("bbl"), ["bbl"], how)
 
 
-def _net_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+def _net_changes(before: DataFrame, after: DataFrame, num_rows: int) -> DataFrame:
     sides = {"copies_before": before, "copies_after": after}
     copies = (F.count_if(F.col("side") == side).alias(side) for side in sides)
-    counted = stack_named("side", sides).groupBy(*ANALYSIS.names).agg(*copies)
+    both = in_bounded_tasks(stack_named("side", sides), ANALYSIS.names, num_rows)
+    counted = both.groupBy(*ANALYSIS.names).agg(*copies)
     return counted.where(F.col("copies_before") != F.col("copies_after"))
