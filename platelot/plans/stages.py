@@ -38,9 +38,13 @@ def stage(name: str) -> Iterator[None]:
 
 
 def store(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> Stored:
-    """Store ``rows`` as the table ``name`` in ``folder``, replacing an earlier one."""
+    """Store ``rows`` as the table ``name`` in ``folder``, replacing an earlier one.
+
+    The rows are not shuffled, so the columns ``partition_by`` should have few values.
+    """
     with stage(f"store {name}"):
-        table = Table(rows.sparkSession, f"{folder}/{name}", rows.schema, partition_by)
+        path = f"{folder}/{name}"
+        table = Table(rows.sparkSession, path, rows.schema, partition_by, rebalance=False)
         stored = table.replace(rows)
         num_rows = stored.count()
     log.info("%s has %d rows", name, num_rows)

@@ -17,6 +17,7 @@ class _StoredRows:
     """What both kinds of table share. Without a schema, that of the stored files is used.
 
     A filter on the columns ``partition_by``, which need a schema, reads only their folders.
+    Rows are shuffled into few files for each. Without ``rebalance``, every task writes its own.
     """
 
     def __init__(
@@ -25,9 +26,11 @@ class _StoredRows:
         path: str,
         schema: StructType | None = None,
         partition_by: Sequence[str] = (),
+        rebalance: bool = True,
     ):
         self.spark = spark
         self.partition_by = list(partition_by)
+        self.rebalance = rebalance
         self.path = path
         self.schema = schema
         self.versions = VersionedFolder(spark, path)
@@ -44,7 +47,7 @@ class _StoredRows:
         self.schema = self.schema or rows.schema
         with self.versions.next_version(delta) as folder:
             rows = rows.select(*self.schema.names, *extra)
-            if self.partition_by:
+            if self.partition_by and self.rebalance:
                 rows = rows.hint("rebalance", *self.partition_by)
             rows.write.parquet(folder, partitionBy=self.partition_by or None)
         return self._scan([folder])

@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 
 from platelot.operators.skew import HOT_KEY_ROWS_SETTING, TASK_ROWS_SETTING, balanced_join
+from platelot.plans.stages import store
 from platelot.queries import sql, tables
 from tests.odd_tables import write_tables
 from tests.support import (
@@ -68,3 +69,11 @@ def test_a_join_drops_the_copies_of_its_left_side_only(spark):
 
 def test_lot_changes_do_not_shuffle_the_rows_of_other_lots_again(spark, folder):
     assert text_shuffles(spark, tables.propagate_lot_changes, folder) < 1.8
+
+
+def test_storing_by_year_shuffles_no_rows(spark, tmp_path):
+    rows = spark.range(NUM_ROWS).selectExpr("id", "2020 + id % 3 as year")
+    with stages_run(spark) as stages:
+        stored = store(rows, str(tmp_path), "by_year", ["year"])
+    assert tuples(stored.rows) == tuples(rows)
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < NUM_ROWS
