@@ -12,7 +12,7 @@ from platelot.functions.dates import building_age
 from platelot.functions.text import trimmed_lower, trimmed_upper
 from platelot.operators.ordered import number_rows
 from platelot.operators.rows import DIGEST, ascending, first_per_key, one_of_each, row_digest
-from platelot.operators.skew import balanced_join
+from platelot.operators.skew import balanced_join, distinct_rows
 from platelot.schemas import ANALYSIS, INSPECTIONS
 from platelot.sources.scratch import materialize, release
 
@@ -127,7 +127,11 @@ def clean_at_grain(inspections: DataFrame, grain: Grain, deduplicated: bool = Fa
     """Landed inspections, cleaned. If they hold no copies, ``deduplicated`` saves a shuffle."""
     if Grain(grain) is Grain.VISIT:
         return clean_visits(inspections)
-    return clean_inspections(inspections if deduplicated else inspections.distinct())
+    if deduplicated:
+        return clean_inspections(inspections)
+    # Equal texts side by side compress well, both in storage and in any later shuffle.
+    alike = F.xxhash64("violation_description")
+    return clean_inspections(distinct_rows(inspections)).sortWithinPartitions(alike)
 
 
 def attach_buildings(

@@ -242,6 +242,27 @@ def ranked_violations(analysis: DataFrame, limit: int = LISTED_VIOLATIONS) -> Da
     return ranked.orderBy("row_no").select("row_no", label, *cited.columns[1:])
 
 
+def ranked_stored_violations(analysis: DataFrame, limit: int = LISTED_VIOLATIONS) -> DataFrame:
+    """``ranked_violations`` for a table that is cheap to read twice.
+
+    Restaurants are counted only for the listed violations, and by their place. So a text is not
+    shuffled once for every restaurant that it was cited at.
+    """
+    text = "violation_description"
+    cited = (
+        analysis.where(F.col(text).isNotNull())
+        .groupBy(text)
+        .agg(F.count("*").alias("frequency"), critical_rate().alias("is_critical_rate"))
+    )
+    listed = F.broadcast(materialize(top(cited, [F.desc("frequency"), text], limit, "row_no")))
+    citations = analysis.join(listed, text).select("row_no", "camis")
+    affected = citations.groupBy("row_no").agg(restaurant_count().alias("restaurants_affected"))
+    label = F.substring(text, 1, VIOLATION_LABEL_LENGTH).alias("violation_category")
+    # The limit cuts nothing. It spares the sampling pass of a full sort.
+    ranked = affected.join(listed, "row_no").orderBy("row_no").limit(limit)
+    return ranked.select("row_no", label, "frequency", "restaurants_affected", "is_critical_rate")
+
+
 def violation_frequency(analysis: DataFrame, limit: int = LISTED_VIOLATIONS) -> DataFrame:
     """The most cited violations. Whole texts are counted, and only the label shown is cut."""
     return ranked_violations(analysis, limit).drop("row_no")

@@ -30,6 +30,11 @@ class Export:
     compute: Callable[[DataFrame], DataFrame]
 
 
+def violation_frequency(analysis: DataFrame) -> DataFrame:
+    """The violation report of a stored analysis table."""
+    return reports.ranked_stored_violations(analysis).drop("row_no")
+
+
 # The reports by their short names, with the file names under which other tools expect them.
 REPORTS = {
     "cuisine": Export("cuisine_analysis.csv", schemas.CUISINE_REPORT, reports.cuisine_performance),
@@ -39,9 +44,7 @@ REPORTS = {
     "property": Export(
         "property_value_analysis.csv", schemas.VALUE_BAND_REPORT, reports.property_value_bands
     ),
-    "violations": Export(
-        "violation_frequency.csv", schemas.VIOLATION_REPORT, reports.violation_frequency
-    ),
+    "violations": Export("violation_frequency.csv", schemas.VIOLATION_REPORT, violation_frequency),
 }
 ANALYSIS_EXPORT = Export("analysis_data.csv", schemas.ANALYSIS, lambda analysis: analysis)
 _ALL_EXPORTS = [ANALYSIS_EXPORT, *REPORTS.values()]

@@ -7,7 +7,7 @@ import pytest
 
 from platelot.operators.skew import HOT_KEY_ROWS_SETTING, TASK_ROWS_SETTING, balanced_join
 from platelot.plans.stages import store
-from platelot.queries import sql, tables
+from platelot.queries import reports, sql, tables
 from tests.odd_tables import write_tables
 from tests.support import (
     assert_matches_sql,
@@ -77,3 +77,7 @@ def test_storing_by_year_shuffles_no_rows(spark, tmp_path):
         stored = store(rows, str(tmp_path), "by_year", ["year"])
     assert tuples(stored.rows) == tuples(rows)
     assert sum(stage.shuffleWriteRecords() for stage in stages) < NUM_ROWS
+
+
+def test_the_analysis_shuffles_texts_only_to_clean_and_to_join(spark, folder):
+    assert text_shuffles(spark, reports.run_analysis, folder) < 3.5
