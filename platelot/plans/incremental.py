@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platelot.analytics.preparation import (
-    attach_buildings,
-    clean_inspections,
+    analyse_landed,
     clean_lots,
     has_lot_number,
     in_period,
@@ -20,8 +19,8 @@ from platelot.analytics.preparation import (
 )
 from platelot.analytics.reports import monthly_trends
 from platelot.functions.dates import month_label
-from platelot.operators.rows import DIGEST, first_per_key, union_all, unseen_rows, with_digest
-from platelot.operators.skew import balanced_join, spread_if_small
+from platelot.operators.rows import DIGEST, first_per_key, union_all, unseen_rows
+from platelot.operators.skew import balanced_join, distinct_rows, spread_if_small
 from platelot.schemas import (
     ANALYSIS,
     BYTES,
@@ -43,7 +42,7 @@ from platelot.sources.messages import (
     drop_accepted_payloads,
     rejected_messages,
 )
-from platelot.sources.scratch import materialize
+from platelot.sources.scratch import materialize, release
 from platelot.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -187,11 +186,11 @@ class MonthlyAnalysis:
         return union_all(map(self._stored_in, self.versions.required()))
 
     def _store_analysis(self, inspections: DataFrame, lots: DataFrame, version: str) -> DataFrame:
-        cleaned = clean_inspections(with_digest(inspections.distinct()))
-        buildings = clean_lots(lots.distinct(), self.as_of_year)
-        rows = attach_buildings(cleaned, buildings, lot_numbers=inspections, keep=[DIGEST])
+        buildings = materialize(clean_lots(distinct_rows(lots), self.as_of_year))
+        rows = analyse_landed(inspections, buildings, keep=[DIGEST])
         # Rebalancing gives a small month one file and splits a large one between tasks.
         rows.hint("rebalance", *_MONTH).write.partitionBy(*_MONTH).parquet(f"{version}/analysis")
+        release(buildings)
         return self._stored_in(version).drop(DIGEST)
 
     def _stored_in(self, version: str) -> DataFrame:

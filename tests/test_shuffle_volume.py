@@ -81,3 +81,7 @@ def test_storing_by_year_shuffles_no_rows(spark, tmp_path):
 
 def test_the_analysis_shuffles_texts_only_to_clean_and_to_join(spark, folder):
     assert text_shuffles(spark, reports.run_analysis, folder) < 3.5
+
+
+def test_the_monthly_table_shuffles_texts_only_to_join_and_to_store(spark, folder):
+    assert text_shuffles(spark, tables.refresh_monthly_trends, folder) < 2.5
