@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platelot.analytics import linkage, preparation
 from platelot.analytics.preparation import Grain
-from platelot.operators.skew import spread_if_small
+from platelot.operators.skew import distinct_rows, spread_if_small
 from platelot.plans.incremental import MergedInspections, MonthlyAnalysis, UpsertedLots
 from platelot.plans.lot_changes import RevisedAnalysis
 from platelot.plans.prepare import deduplicate_table, prepare
@@ -47,7 +47,7 @@ def assessed_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the inspections, keeping one row per violation."""
-    distinct = Snapshot(spark, data_dir).inspections().distinct()
+    distinct = distinct_rows(Snapshot(spark, data_dir).inspections())
     return _stored(preparation.clean_inspections(distinct), "clean_inspections")
 
 

@@ -5,7 +5,12 @@ from datetime import date
 
 import pytest
 
-from platelot.operators.skew import HOT_KEY_ROWS_SETTING, TASK_ROWS_SETTING, balanced_join
+from platelot.operators.skew import (
+    HOT_KEY_ROWS_SETTING,
+    TASK_ROWS_SETTING,
+    balanced_join,
+    distinct_rows,
+)
 from platelot.plans.stages import store
 from platelot.queries import reports, sql, tables
 from tests.odd_tables import write_tables
@@ -57,6 +62,14 @@ def text_shuffles(spark, query, folder) -> float:
     return sum(stage.shuffleWriteBytes() for stage in stages) / (NUM_ROWS * TEXT_BYTES)
 
 
+def rows_per_task(spark, query, folder) -> float:
+    """The most shuffled rows that the tasks of one of a query's stages read on average."""
+    with settings(spark, LARGE), stages_run(spark) as stages:
+        assert len(query(spark, folder).collect()) == NUM_ROWS
+    whole = [stage for stage in stages if stage.shuffleReadBytes() > NUM_ROWS * TEXT_BYTES / 2]
+    return max(stage.shuffleReadRecords() / stage.numTasks() for stage in whole)
+
+
 @pytest.mark.usefixtures("any_size")
 def test_a_join_drops_the_copies_of_its_left_side_only(spark):
     values = [(key, n) for key in (1, 2, 3, None) for n in (*range(6), None)]
@@ -85,3 +98,14 @@ def test_the_analysis_shuffles_texts_only_to_clean_and_to_join(spark, folder):
 
 def test_the_monthly_table_shuffles_texts_only_to_join_and_to_store(spark, folder):
     assert text_shuffles(spark, tables.refresh_monthly_trends, folder) < 2.5
+
+
+def test_cleaning_takes_more_tasks_for_more_rows(spark, folder):
+    assert rows_per_task(spark, tables.clean_inspections, folder) <= TASK_ROWS
+
+
+def test_a_large_group_of_copies_is_reduced_before_it_is_shuffled(spark):
+    rows = spark.range(0, 2000, 1, 4).selectExpr("least(id, 100) as n")
+    with settings(spark, {TASK_ROWS_SETTING: "200"}), stages_run(spark) as stages:
+        assert tuples(distinct_rows(rows)) == [(n,) for n in range(101)]
+    assert max(stage.shuffleReadRecords() for stage in stages) < 200
