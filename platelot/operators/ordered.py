@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from platelot.operators.rows import Order
-from platelot.operators.skew import hot_keys
+from platelot.operators.skew import hot_keys, in_bounded_tasks
 from platelot.sources.scratch import materialize
 
 _SLICE = "_slice"
@@ -117,11 +117,13 @@ def number_rows(
     in ``row_keys`` if given: any frame with about the same keys that is cheaper than ``rows``.
     """
     plain = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long")
-    hot = materialize(hot_keys(rows if row_keys is None else row_keys, keys))
+    row_keys = rows if row_keys is None else row_keys
+    hot, num_rows = materialize(hot_keys(row_keys, keys)), row_keys.count()
     if hot.isEmpty():
-        return rows.withColumn(name, plain)
+        return in_bounded_tasks(rows, keys, num_rows).withColumn(name, plain)
     is_hot = F.struct(*keys) == F.col("hot_key")
-    ordinary = rows.join(F.broadcast(hot), is_hot, "left_anti").withColumn(name, plain)
+    small = rows.join(F.broadcast(hot), is_hot, "left_anti")
+    ordinary = in_bounded_tasks(small, keys, num_rows).withColumn(name, plain)
     large = rows.join(F.broadcast(hot), is_hot, "left_semi")
     untied = large.withColumn("_tie", F.xxhash64(*rows.columns))
     numbered = SlicedRows.sort(untied, *keys, *order, "_tie").running_sums(keys, **{name: F.lit(1)})

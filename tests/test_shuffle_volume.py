@@ -109,3 +109,7 @@ def test_a_large_group_of_copies_is_reduced_before_it_is_shuffled(spark):
     with settings(spark, {TASK_ROWS_SETTING: "200"}), stages_run(spark) as stages:
         assert tuples(distinct_rows(rows)) == [(n,) for n in range(101)]
     assert max(stage.shuffleReadRecords() for stage in stages) < 200
+
+
+def test_ranking_takes_more_tasks_for_more_rows(spark, folder):
+    assert rows_per_task(spark, tables.ranked_visit_rows, folder) <= TASK_ROWS
