@@ -218,11 +218,14 @@ def analysis_data(
     """The table behind every report, straight from the landed tables.
 
     Copies are found by a digest, so that a report shuffles only the columns that it reads. Say
-    ``whole_rows`` if nearly all will be read: the result is the same, and the digest is saved.
+    ``whole_rows`` if nearly all will be read: the result is the same, for one shuffle less.
     """
     usable = inspections.where(is_complete() & in_period(since))
-    if whole_rows or Grain(grain) is Grain.VISIT:
-        cleaned = clean_at_grain(usable, grain)
+    if Grain(grain) is Grain.VISIT:
+        cleaned = clean_visits(usable)
+    elif whole_rows:
+        cleaned_lots = materialize(clean_lots(distinct_rows(lots), as_of_year))
+        return analyse_landed(inspections, cleaned_lots, since)
     else:
         cleaned = clean_inspections(one_of_each(usable))
     return attach_buildings(cleaned, clean_lots(lots.distinct(), as_of_year), since, inspections)

@@ -113,3 +113,7 @@ def test_a_large_group_of_copies_is_reduced_before_it_is_shuffled(spark):
 
 def test_ranking_takes_more_tasks_for_more_rows(spark, folder):
     assert rows_per_task(spark, tables.ranked_visit_rows, folder) <= TASK_ROWS
+
+
+def test_the_csv_export_shuffles_texts_once(spark, folder):
+    assert text_shuffles(spark, tables.analysis_csv_round_trip, folder) < 1.5
