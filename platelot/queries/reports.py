@@ -115,7 +115,7 @@ def key_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     by_restaurant = {
         "cuisine": reports.cuisine_performance(rows),
         "anomalies": reports.restaurant_anomalies(rows),
-        "violations": reports.ranked_violations(rows),
+        "violations": reports.ranked_stored_violations(rows),
     }
     return findings.key_findings(reports.brief_reports(rows) | by_restaurant)
 

@@ -1,6 +1,7 @@
 """How often whole inspection rows are shuffled, and how many of them one task holds."""
 
 import random
+import re
 from datetime import date
 
 import pytest
@@ -24,6 +25,7 @@ from tests.support import (
     stages_run,
     tuples,
 )
+from tests.test_query_plans import plan_of
 
 NUM_ROWS, TEXT_BYTES, TASK_ROWS = 800, 4_000, 50
 LARGE = {
@@ -117,3 +119,10 @@ def test_ranking_takes_more_tasks_for_more_rows(spark, folder):
 
 def test_the_csv_export_shuffles_texts_once(spark, folder):
     assert text_shuffles(spark, tables.analysis_csv_round_trip, folder) < 1.5
+
+
+def test_findings_do_not_group_by_text_and_restaurant(spark, folder):
+    with settings(spark, LARGE):
+        findings = reports.key_findings(spark, folder)
+        assert not re.search(r"Keys .*violation_description.*camis", plan_of(findings))
+        assert_matches_sql(findings, sql.statement("key_findings"), folder)
