@@ -20,7 +20,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from platelot.llm.batches import slices
@@ -33,6 +33,8 @@ from platelot.sources.shipping import ship_package
 _SHINGLES_PER_SKIP = 64
 # One task counts about this many shingles in memory.
 _SHINGLES_PER_BUCKET = 1_500_000
+# These scramble ids without overflowing a long.
+_PRIME, _MULTIPLIER = 2**31 - 1, 950_706_376
 
 
 @dataclass(frozen=True)
@@ -161,17 +163,8 @@ def _bucketed_postings(
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, sets in similarity.hashed_sets(batches):
             sets = sets.where(common.value.index.get_indexer(sets.values.view("i8")) < 0)
-            bucket = ((sets.values >> 32) % buckets).astype(np.min_scalar_type(buckets))
-            order = np.argsort(bucket, kind="stable")
-            filled, sizes = np.unique(bucket[order], return_counts=True)
-            holders = Ragged(ids.to_numpy()[sets.owners[order]], sizes)
-            steps = np.diff(holders.values, prepend=0)
-            steps[holders.starts] = holders.values[holders.starts]
-            keys = sets.values[order].astype(np.int32)
-            yield pa.record_batch(
-                [filled.astype(np.int32), _as_lists(keys, sizes), _as_lists(steps, sizes)],
-                ["bucket", "keys", "steps"],
-            )
+            bucket, holders = (sets.values >> 32) % buckets, ids.to_numpy()[sets.owners]
+            yield _list_by_bucket(bucket, holders, keys=sets.values.astype(np.int32))
 
     return texts.mapInArrow(deal, "bucket int, keys array<int>, steps array<long>")
 
@@ -179,46 +172,88 @@ def _bucketed_postings(
 def _uncommon_hits(postings: DataFrame, outlines: DataFrame, buckets: int) -> DataFrame:
     """The ``hits`` of each prefix in the cells of uncommon shingles, from a ``position`` on.
 
-    The order is by number of holders and then by cell. Shingles that nobody else has come first
-    and are not listed, so positions are counted from the end. Rows that share an id pool their
-    hits, which can only lengthen their prefixes.
+    A document's shingles lie in ever more buckets as the corpus grows, so hits are not counted
+    there. Each shared posting goes back once, to its document's home bucket, and only what falls
+    within the prefix becomes a row.
     """
-    shared = (
-        postings.repartitionById(buckets, "bucket")
-        .groupBy("bucket")
-        .applyInArrow(_count_holders, "id long, holders long, cell long, hits long")
-        .repartition(buckets, "id")
-        .groupBy("id", "holders", "cell")
-        .agg(F.sum("hits").alias("hits"))
+
+    def count_holders(bucket: pa.Table) -> pa.Table:
+        return _count_holders(bucket, buckets)
+
+    def by_bucket(rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(buckets, "bucket").groupBy("bucket")
+
+    shared = by_bucket(postings).applyInArrow(
+        count_holders, "bucket int, holders array<int>, cells array<long>, steps array<long>"
     )
-    lengths = outlines.drop("common_prefix").distinct()
-    from_end = Window.partitionBy(*lengths.columns).orderBy(F.desc("holders"), F.desc("cell"))
-    position, prefix = F.col("position"), F.col("prefix")
+    home = _home(F.col("id"), buckets).cast("int")
     return (
-        shared.join(lengths.hint("shuffle_hash"), "id")
-        .withColumn("position", F.col("uncommon") - F.sum("hits").over(from_end))
-        .where(position < prefix)
-        .withColumn("hits", F.least("hits", prefix - position))
-        .select("id", "size", "cell", F.greatest(position, F.lit(0)).alias("position"), "hits")
+        by_bucket(shared)
+        .cogroup(by_bucket(outlines.drop("common_prefix").withColumn("bucket", home)))
+        .applyInArrow(_cut_prefixes, "id long, size long, cell long, position long, hits long")
     )
 
 
-def _count_holders(bucket: pa.Table) -> pa.Table:
-    """Each document's shared shingles in a bucket, counted by their ``holders`` and ``cell``."""
-    steps = pc.list_flatten(bucket["steps"]).to_numpy()
-    sums = Ragged(np.cumsum(steps), pc.list_value_length(bucket["steps"]).to_numpy())
-    ids = sums.values - np.repeat(sums.values[sums.starts] - steps[sums.starts], sums.sizes)
-    keys = pc.list_flatten(bucket["keys"]).to_numpy()
+def _count_holders(bucket: pa.Table, buckets: int) -> pa.Table:
+    """The ``holders`` and ``cells`` of a bucket's shared postings, listed by their ids' homes."""
+    ids, keys = _listed_ids(bucket), pc.list_flatten(bucket["keys"]).to_numpy()
     # Sorting each key together with its place is several times faster than argsort.
     placed = np.sort(keys.astype(np.int64) << 32 | np.arange(len(keys)))
     starts = np.flatnonzero(np.append(True, np.diff(placed >> 32) != 0))
     counts = np.diff(starts, append=len(keys))
-    shared = Ragged(ids[placed[np.repeat(counts > 1, counts)] & 0xFFFFFFFF], counts[counts > 1])
-    first = np.minimum.reduceat(shared.values, shared.starts)
+    shared = Ragged(placed[np.repeat(counts > 1, counts)] & 0xFFFFFFFF, counts[counts > 1])
+    first = np.minimum.reduceat(ids[shared.values], shared.starts)
+    # In their first order a document's postings are neighbours, which compress well.
+    restored = np.sort(shared.values << 32 | shared.owners)
+    ids, shingles = ids[restored >> 32], restored & 0xFFFFFFFF
+    found = {"holders": shared.sizes.astype(np.int32)[shingles], "cells": first[shingles]}
+    return pa.table(_list_by_bucket(_home(ids, buckets), ids, **found))
+
+
+def _cut_prefixes(shared: pa.Table, lengths: pa.Table) -> pa.Table:
+    """Count the shared shingles of whole documents by cell, and keep those within the prefixes.
+
+    The order is by number of holders and then by cell. Shingles that nobody else has come first
+    and are not listed, so positions are counted from the end. Rows that share an id pool their
+    hits, which can only lengthen their prefixes.
+    """
     names = ["id", "holders", "cell"]
-    hits = pa.table([shared.values, shared.sizes[shared.owners], first[shared.owners]], names)
-    counted = hits.group_by(names, use_threads=False).aggregate([([], "count_all")])
-    return counted.select([*names, "count_all"]).rename_columns([*names, "hits"])
+    holders, cells = pc.list_flatten(shared["holders"]), pc.list_flatten(shared["cells"])
+    postings = pa.table([_listed_ids(shared), holders, cells], names)
+    counted = postings.group_by(names, use_threads=False).aggregate([([], "count_all")])
+    met = counted.to_pandas(use_threads=False).sort_values(["holders", "cell"], ascending=False)
+    met["from_end"] = met.groupby("id")["count_all"].cumsum()
+    met = met.merge(lengths.to_pandas(use_threads=False).drop_duplicates(), on="id")
+    position = met["uncommon"] - met["from_end"]
+    met["position"] = np.maximum(position, 0)
+    met["hits"] = np.minimum(met["count_all"], met["prefix"] - position)
+    within = met[met["hits"] > 0]
+    return pa.table({name: within[name] for name in ("id", "size", "cell", "position", "hits")})
+
+
+def _home(ids: np.ndarray | Column, buckets: int) -> np.ndarray | Column:
+    """The bucket that gathers each document's postings, the same for arrays and Spark columns."""
+    return (ids % _PRIME + _PRIME) * _MULTIPLIER % _PRIME % buckets
+
+
+def _list_by_bucket(bucket: np.ndarray, ids: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """A row for each ``bucket``, with lists of its ``columns`` and of the ``steps`` between ids."""
+    bucket = bucket.astype(np.min_scalar_type(bucket.max(initial=0)))
+    order = np.argsort(bucket, kind="stable")
+    filled, sizes = np.unique(bucket[order], return_counts=True)
+    holders = Ragged(ids[order], sizes)
+    steps = np.diff(holders.values, prepend=0)
+    steps[holders.starts] = holders.values[holders.starts]
+    lists = {name: _as_lists(values[order], sizes) for name, values in columns.items()}
+    lists["steps"] = _as_lists(steps, sizes)
+    return pa.record_batch({"bucket": filled.astype(np.int32), **lists})
+
+
+def _listed_ids(rows: pa.Table) -> np.ndarray:
+    """The ids that lists of ``steps`` stand for, laid end to end."""
+    steps = pc.list_flatten(rows["steps"]).to_numpy()
+    sums = Ragged(np.cumsum(steps), pc.list_value_length(rows["steps"]).to_numpy())
+    return sums.values - np.repeat(sums.values[sums.starts] - steps[sums.starts], sums.sizes)
 
 
 def _as_lists(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.ListArray:

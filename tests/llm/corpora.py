@@ -45,6 +45,12 @@ def edited(chance: random.Random, text: str, edits: int) -> str:
     return " ".join(words)
 
 
+def near_pairs(chance: random.Random, pairs: int) -> list[str]:
+    """Unrelated texts, each followed by a copy with one more word."""
+    originals = [prose(chance, 100) for _ in range(pairs)]
+    return [text for original in originals for text in (original, f"{original} more")]
+
+
 def shingle_set(text: str | None, width: int = 5) -> set[tuple]:
     """The shingles of a text, straight from their definition."""
     words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())

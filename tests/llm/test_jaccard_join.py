@@ -9,7 +9,7 @@ from platelot.llm.cells import Similarity, route
 from platelot.llm.count_tree import CountTree
 from platelot.llm.jaccard_join import drop_near_copies, similar_pairs, similarity_classes
 from platelot.llm.words import shingle_hashes, shingle_numbers
-from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, shingle_set
+from tests.llm.corpora import ODD_TEXTS, documents, edited, near_pairs, prose, shingle_set
 from tests.support import frame, settings, stages_run, tuples
 
 
@@ -94,6 +94,18 @@ def test_phrases_that_recur_outside_the_sample_seat_only_the_near_copies(spark):
     assert {seat.id for seat in seats.collect()} == {7, 200}
 
 
+def test_rows_shuffled_for_a_document_do_not_grow_with_the_corpus(spark):
+    def shuffled_for_each(pairs: int, tasks: int) -> float:
+        texts = documents(spark, near_pairs(random.Random(9), pairs)).toDF("id", "text")
+        scaled = {"spark.sql.shuffle.partitions": str(tasks)}
+        with settings(spark, scaled), stages_run(spark) as stages:
+            _, seats = route(texts, Similarity(sample_documents=0))
+        assert tuples(seats, "id", "cell") == [(n, n - n % 2) for n in range(2 * pairs)]
+        return sum(stage.shuffleWriteRecords() for stage in stages) / pairs
+
+    assert shuffled_for_each(1000, tasks=10) < 1.1 * shuffled_for_each(200, tasks=2)
+
+
 def test_classes_hold_for_ids_of_any_size_and_for_repeated_rows(spark):
     texts, chance = families(7), random.Random(7)
     ids = sorted(chance.randrange(-(2**63), 2**63) for _ in texts)
