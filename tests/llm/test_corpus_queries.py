@@ -13,9 +13,17 @@ import corpus_pipeline
 from platelot.llm import queries, sql
 from platelot.llm.corpus import Corpus
 from platelot.session import map_concurrently
-from tests.llm.corpora import ODD_TEXTS, prose
+from tests.llm.corpora import ODD_TEXTS, documents, near_pairs, prose
 from tests.llm.test_tokens import library_encoder
-from tests.support import assert_same_rows, frame, sample_folder, source_database, tuples
+from tests.support import (
+    assert_same_rows,
+    frame,
+    sample_folder,
+    settings,
+    source_database,
+    stages_run,
+    tuples,
+)
 from tests.test_query_plans import plan_of
 
 DOCUMENT_QUERIES = [
@@ -119,3 +127,16 @@ def test_each_stage_of_the_pipeline_removes_its_own_kind_of_document(spark, tmp_
     encode = library_encoder(queries.ENCODING_VOCABULARY)
     encoded = ((n, encode(texts[n])) for n in [*range(1, 40), 80])
     assert tuples(corpus_pipeline.run(spark, folder)) == [(n, len(ids), ids) for n, ids in encoded]
+
+
+def test_removing_near_copies_shuffles_no_row_for_each_document_and_task(spark, tmp_path):
+    texts = near_pairs(random.Random(1), 1000)
+
+    def shuffled_rows(tasks: int) -> int:
+        scaled = {"spark.sql.shuffle.partitions": str(tasks)}
+        with settings(spark, scaled), stages_run(spark) as stages:
+            kept = corpus_pipeline.remove_near_copies(spark, documents(spark, texts), str(tmp_path))
+        assert tuples(kept) == list(enumerate(texts))[::2]
+        return sum(stage.shuffleWriteRecords() for stage in stages)
+
+    assert shuffled_rows(tasks=10) - shuffled_rows(tasks=2) < len(texts)
